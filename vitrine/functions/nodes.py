@@ -15,12 +15,18 @@ the position of its first occurrence.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# The walk runs in Python workers; ship this module's code with the task so executors need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NODE_FIELDS = [
     T.StructField("node_pos", T.IntegerType(), False),
     T.StructField("parent_pos", T.IntegerType(), True),
