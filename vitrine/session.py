@@ -15,10 +15,11 @@ REQUIRED_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings every job needs.  Idempotent."""
+    """Apply the runtime settings every job needs and find the checkpoint folder.  Idempotent."""
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    checkpoint_root(spark)
     return spark
 
 
