@@ -242,3 +242,69 @@ def build_image_urls(spark: SparkSession, tables: str, base: str = C.DEFAULT_IMA
         "seq", "id", n.cast("int").alias("photo_count"),
         C.image_urls(F.col("id"), n, base).alias("image_urls"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of some results above, over the landed tables registered as views
+# under their own names.  Tests run them with DuckDB and compare with the Spark queries.
+
+_WS = r"[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+TRIMMED_LINES_SQL = rf"""
+SELECT seq, list_name, line,
+       regexp_replace(regexp_replace(line, '^{_WS}+', ''), '{_WS}+$', '') AS s
+FROM ref_lines
+"""
+
+RESOLVED_IDS_SQL = rf"""
+WITH t AS ({TRIMMED_LINES_SQL})
+SELECT seq, line,
+       CASE WHEN regexp_full_match(s, '[0-9]+')
+            THEN CASE WHEN TRY_CAST(s AS BIGINT) > 0 THEN TRY_CAST(s AS BIGINT) END
+            ELSE TRY_CAST(NULLIF(regexp_extract(s, '[0-9]+', 0), '') AS BIGINT) END AS id
+FROM t
+"""
+
+ID_LIST_SQL = rf"""
+WITH t AS ({TRIMMED_LINES_SQL})
+SELECT seq, list_name,
+       CASE WHEN regexp_full_match(s, '[+-]?[0-9]+') THEN TRY_CAST(s AS BIGINT) END AS id,
+       CASE WHEN regexp_full_match(s, '[+-]?[0-9]+') AND TRY_CAST(s AS BIGINT) IS NOT NULL
+            THEN 'ok' ELSE 'not_integer' END AS status
+FROM t WHERE s <> ''
+"""
+
+DUPLICATE_REFS_SQL = rf"""
+WITH r AS ({RESOLVED_IDS_SQL.replace('SELECT seq, line,', 'SELECT seq, line, list_name,')})
+SELECT id, count(*) AS lines, min(seq) AS first_seq, max(seq) AS last_seq,
+       count(DISTINCT list_name) AS lists
+FROM r WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2
+"""
+
+_HOST_BOUNDS = ", ".join(str(b) for b in refs.HOST_VOLUME_BOUNDS)
+
+HOSTS_SQL = rf"""
+WITH r AS ({RESOLVED_IDS_SQL}),
+v AS (SELECT DISTINCT id, id // 100000 AS vol, id // 1000 AS part FROM r WHERE id IS NOT NULL),
+p AS (SELECT id, vol, part,
+             CAST(1 + len(list_filter([{_HOST_BOUNDS}], lambda b: b < vol)) AS INTEGER) AS prim,
+             CAST(greatest(1, (vol + 159) // 160) AS INTEGER) AS base
+      FROM v)
+SELECT id, vol, part,
+       CASE WHEN vol < 0 THEN 9 ELSE prim END AS primary_host,
+       CASE WHEN vol < 0 THEN [9, 1, 2]
+            ELSE list_concat([prim], list_filter([base, base - 1, base + 1, base - 2, base + 2],
+                                                 lambda h: h BETWEEN 1 AND 32 AND h <> prim))
+       END AS hosts
+FROM p
+"""
+
+REQUESTS_PER_HOST_SQL = rf"""
+WITH r AS ({RESOLVED_IDS_SQL}),
+h AS (SELECT r.seq, r.id, hp.hosts FROM r JOIN ({HOSTS_SQL}) hp ON hp.id = r.id),
+a AS (SELECT seq, id, hosts[i] AS host, i AS attempt
+      FROM h, range(1, least(4, len(hosts)) + 1) t(i))
+SELECT host, count(*) AS requests, count(DISTINCT id) AS ids,
+       count(*) FILTER (WHERE attempt = 1) AS primary_requests
+FROM a GROUP BY host
+"""

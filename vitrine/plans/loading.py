@@ -452,3 +452,8 @@ def resume_load_after_crash(spark: SparkSession, tables: str) -> DataFrame:
             raise
     ingest_stream(spark, tables, ds, base + "/checkpoint")
     return read_dataset(spark, ds.path, LITE_WITH_BATCH)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LEDGER_IDS_SQL = "SELECT DISTINCT id FROM loaded_ids WHERE id IS NOT NULL"
