@@ -106,17 +106,19 @@ def exact_neighbours(vectors: DataFrame, k: int = 5, tile: int = DEFAULT_TILE) -
 
 
 def approximate_neighbours(vectors: DataFrame, k: int = 5, clusters: int | None = None,
-                           probes: int | None = None, tile: int = DEFAULT_TILE,
+                           probes: int | None = None, homes: int = 2, tile: int = DEFAULT_TILE,
                            seed: int = 7) -> DataFrame:
     """Approximately the ``k`` most similar ids, searching the ``probes`` nearest clusters.
 
-    Similarities are exact for the pairs returned.  Defaults: about sqrt(n)/2 clusters and a
-    quarter of them probed, at least three.
+    Each candidate is stored in its ``homes`` nearest clusters and each query probes its
+    ``probes`` nearest ones.  Similarities are exact for the pairs returned.  Defaults: about
+    sqrt(n)/2 clusters, a third of them probed (at least three).
     """
     spark = vectors.sparkSession
     n = vectors.count()
     c = clusters or max(1, int(math.sqrt(max(n, 1)) / 2))
-    p = min(c, probes or max(3, math.ceil(c / 4)))
+    p = min(c, probes or max(3, math.ceil(c / 3)))
+    hcount = min(c, homes)
     data = vectors.withColumn("features", array_to_vector("vec"))
     model = KMeans(k=c, seed=seed, featuresCol="features", predictionCol="cluster",
                    distanceMeasure="cosine").fit(data)
@@ -125,11 +127,13 @@ def approximate_neighbours(vectors: DataFrame, k: int = 5, clusters: int | None
     dots = F.transform(centre_arr, lambda cv, i: F.struct(
         (-F.aggregate(F.zip_with(cv, F.col("vec"), lambda a, b2: a * b2), F.lit(0.0),
                       lambda acc, x: acc + x)).alias("d"), i.alias("c")))
-    nearest = F.slice(F.array_sort(dots), 1, p)
-    placed = data.select("id", "vec", F.get(nearest, 0)["c"].alias("home"),
-                         F.transform(nearest, lambda e: e["c"]).alias("probe"))
+    ranked = F.array_sort(dots)
+    placed = data.select("id", "vec",
+                         F.transform(F.slice(ranked, 1, hcount), lambda e: e["c"]).alias("home"),
+                         F.transform(F.slice(ranked, 1, p), lambda e: e["c"]).alias("probe"))
     placed = placed.checkpoint()
-    sizes = {r["home"]: r["count"] for r in placed.groupBy("home").count().collect()}
+    sizes = {r["c"]: r["count"] for r in
+             placed.select(F.explode("home").alias("c")).groupBy("c").count().collect()}
     probes_n = {r["c"]: r["count"] for r in
                 placed.select(F.explode("probe").alias("c")).groupBy("c").count().collect()}
     ctiles = {cl: max(1, math.ceil(sizes.get(cl, 0) / tile)) for cl in range(c)}
@@ -142,7 +146,7 @@ def approximate_neighbours(vectors: DataFrame, k: int = 5, clusters: int | None
     q = q.select("id", "vec", "c", F.pmod(h, F.col("qt")).alias("qtile"),
                  F.explode(F.sequence(F.lit(0), F.col("ct") - 1)).alias("ctile"),
                  F.lit(0).alias("_side"))
-    d = placed.select("id", "vec", F.col("home").alias("c")).join(tiles_df, "c")
+    d = placed.select("id", "vec", F.explode("home").alias("c")).join(tiles_df, "c")
     d = d.select("id", "vec", "c", F.explode(F.sequence(F.lit(0), F.col("qt") - 1)).alias("qtile"),
                  F.pmod(h, F.col("ct")).alias("ctile"), F.lit(1).alias("_side"))
     found = q.unionByName(d).groupBy("c", "qtile", "ctile").applyInPandas(_kernel(k), NEIGHBOUR_SCHEMA)
