@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.text import parse_ascii_int, parse_decimal, trim_ws
 
-NUMBER_KINDS = ("integer", "decimal", "double")
+# JSON kinds as ``kind`` reports them (the leading word of ``schema_of_variant``).
+OBJECT, ARRAY, STRING, BOOLEAN, NULL = "OBJECT", "ARRAY", "STRING", "BOOLEAN", "VOID"
+NUMBER_KINDS = ("BIGINT", "DECIMAL", "DOUBLE", "FLOAT")
 
 
 def _col(c: Column | str) -> Column:
@@ -56,33 +58,21 @@ def get(v: Column | str, path: str) -> Column:
 
 
 def kind(v: Column | str) -> Column:
-    """JSON type of a variant: object, array, string, integer, decimal, double, boolean, null.
-
-    SQL null (a missing value) stays null.
+    """JSON kind of a variant: OBJECT, ARRAY, STRING, BIGINT, DECIMAL, DOUBLE, BOOLEAN or VOID
+    (JSON null).  SQL null (a missing value) stays null.
     """
-    v = _col(v)
-    head = F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
-    named = (
-        F.when(head == "OBJECT", "object")
-        .when(head == "ARRAY", "array")
-        .when(head == "STRING", "string")
-        .when(head == "BIGINT", "integer")
-        .when(head == "DECIMAL", "decimal")
-        .when(head.isin("DOUBLE", "FLOAT"), "double")
-        .when(head == "BOOLEAN", "boolean")
-        .otherwise(F.lower(head))
-    )
-    return F.when(v.isNull(), F.lit(None)).when(F.is_variant_null(v), "null").otherwise(named)
+    schema = F.schema_of_variant(_col(v))
+    return F.substring_index(F.substring_index(schema, "<", 1), "(", 1)
 
 
 def is_object(v: Column | str) -> Column:
-    return F.coalesce(kind(v) == "object", F.lit(False))
+    return F.coalesce(kind(v) == OBJECT, F.lit(False))
 
 
 def as_string(v: Column | str) -> Column:
     """The value of a JSON string; null for any other kind."""
     v = _col(v)
-    return F.when(kind(v) == "string", F.try_variant_get(v, "$", "string"))
+    return F.when(kind(v) == STRING, F.try_variant_get(v, "$", "string"))
 
 
 def as_array(v: Column | str, path: str = "$") -> Column:
@@ -99,7 +89,7 @@ def loose_int(v: Column | str) -> Column:
     k = kind(v)
     return (
         F.when(k.isin(*NUMBER_KINDS), F.try_variant_get(v, "$", "bigint"))
-        .when(k == "string", parse_ascii_int(trim_ws(F.try_variant_get(v, "$", "string"))))
+        .when(k == STRING, parse_ascii_int(trim_ws(F.try_variant_get(v, "$", "string"))))
     )
 
 
@@ -109,7 +99,7 @@ def loose_double(v: Column | str) -> Column:
     k = kind(v)
     return (
         F.when(k.isin(*NUMBER_KINDS), F.try_variant_get(v, "$", "double"))
-        .when(k == "string", parse_decimal(F.try_variant_get(v, "$", "string")))
+        .when(k == STRING, parse_decimal(F.try_variant_get(v, "$", "string")))
     )
 
 
@@ -119,8 +109,8 @@ def loose_text(v: Column | str) -> Column:
     k = kind(v)
     s = trim_ws(F.try_variant_get(v, "$", "string"))
     return (
-        F.when(k == "string", F.when(s != F.lit(""), s))
-        .when(k == "null", F.lit(None))
+        F.when(k == STRING, F.when(s != F.lit(""), s))
+        .when(k == NULL, F.lit(None))
         .when(k.isNotNull(), F.to_json(v))
     )
 
@@ -135,7 +125,7 @@ def truncating_number(v: Column | str) -> Column:
     as_double = parse_decimal(F.try_variant_get(v, "$", "string"))
     return (
         F.when(k.isin(*NUMBER_KINDS), F.try_variant_get(v, "$", "bigint"))
-        .when(k == "string", as_double.try_cast("bigint"))
+        .when(k == STRING, as_double.try_cast("bigint"))
     )
 
 
@@ -148,11 +138,11 @@ def is_falsy(v: Column | str) -> Column:
     k = kind(v)
     return (
         F.when(v.isNull(), True)
-        .when(k == "null", True)
+        .when(k == NULL, True)
         .when(k.isin(*NUMBER_KINDS), F.try_variant_get(v, "$", "double") == F.lit(0.0))
-        .when(k == "boolean", ~F.try_variant_get(v, "$", "boolean"))
-        .when(k == "string", F.try_variant_get(v, "$", "string") == F.lit(""))
-        .when(k == "array", F.size(F.try_variant_get(v, "$", "array<variant>")) == 0)
-        .when(k == "object", F.to_json(v) == F.lit("{}"))
+        .when(k == BOOLEAN, ~F.try_variant_get(v, "$", "boolean"))
+        .when(k == STRING, F.try_variant_get(v, "$", "string") == F.lit(""))
+        .when(k == ARRAY, F.size(F.try_variant_get(v, "$", "array<variant>")) == 0)
+        .when(k == OBJECT, F.to_json(v) == F.lit("{}"))
         .otherwise(False)
     )

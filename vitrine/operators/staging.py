@@ -78,7 +78,7 @@ def parse_staged(lines: DataFrame, line_col: str = "line") -> DataFrame:
         cols[c] = parse_ascii_int(trim_ws(F.col(f"_f.{c}")))
     for c in TEXT_FIELDS:
         k = J.kind(J.get("_v", f"$.{c}"))
-        cols[c] = F.when(~k.isin("object", "array"), F.col(f"_f.{c}"))
+        cols[c] = F.when(~k.isin(J.OBJECT, J.ARRAY), F.col(f"_f.{c}"))
     cols["rating"] = parse_decimal(F.col("_f.rating"))
     cols[PAYLOAD_KEY] = F.col(f"_f.{PAYLOAD_KEY}")
     parsed = parsed.withColumns(cols)

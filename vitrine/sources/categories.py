@@ -45,7 +45,7 @@ def read_category_file(spark: SparkSession, path: str) -> DataFrame:
     verdict = doc.select(J.kind(J.strict_json(F.col("text"))).alias("k")).first()
     if verdict is None or verdict["k"] is None:
         raise CategoryFileError(f"category file is not valid JSON: {path}")
-    if verdict["k"] != "array":
+    if verdict["k"] != J.ARRAY:
         raise CategoryFileError(f"category file is not a JSON list: {path}")
     # from_json renders string elements without their quotes, so the element kinds come from
     # the parsed document and only objects keep their text.
@@ -54,6 +54,6 @@ def read_category_file(spark: SparkSession, path: str) -> DataFrame:
     entries = doc.select(F.posexplode(F.arrays_zip(texts.alias("t"), kinds.alias("k"))).alias("pos", "e"))
     entries = entries.select(
         F.col("pos").cast("int").alias("pos"),
-        F.when(F.col("e.k") == "object", F.col("e.t")).otherwise(F.lit("null")).alias("entry"),
+        F.when(F.col("e.k") == J.OBJECT, F.col("e.t")).otherwise(F.lit("null")).alias("entry"),
     )
     return scan_category_entries(entries)
