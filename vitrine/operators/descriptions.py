@@ -55,8 +55,11 @@ def info_description(resolved: DataFrame) -> DataFrame:
     return search_first(info, "request_seq", INFO_KEYS).withColumnRenamed("text", "description")
 
 
-def resolve_descriptions(resolved: DataFrame) -> DataFrame:
-    """Per request_seq of the resolved responses: description and the tier that supplied it."""
+def description_tiers(resolved: DataFrame) -> DataFrame:
+    """Per request_seq with any description candidate: the winning description and tier.
+
+    ``info_description`` is the tier-1 result alone (null when the info payload has none).
+    """
     docs = resolved.filter(
         F.col("source").isin("info_card_json", "content_v2") & (F.col("body") != F.lit("{}"))
     ).select("request_seq", "source", "body")
@@ -89,5 +92,10 @@ def resolve_descriptions(resolved: DataFrame) -> DataFrame:
         tier.cast("int").alias("tier"),
         F.col("t1").alias("info_description"),
     )
+    return found
+
+
+def resolve_descriptions(resolved: DataFrame) -> DataFrame:
+    """Per request_seq of the resolved responses: description and the tier that supplied it."""
     seqs = resolved.select("request_seq").distinct()
-    return seqs.join(found, "request_seq", "left")
+    return seqs.join(description_tiers(resolved), "request_seq", "left")

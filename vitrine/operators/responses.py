@@ -51,6 +51,36 @@ def resolve_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def winners_by_request(responses: DataFrame) -> DataFrame:
+    """One row per request_seq with each source's winning body, in a single aggregation.
+
+    A source with landed rows but no success gets ``'{}'``; a source without rows gets null.
+    Equivalent to ``bodies_by_request(resolve_responses(...))`` with one shuffle instead of two.
+    """
+    flagged = responses.withColumn("_ok", J.evaluated_once(succeeded()))
+    aggs = []
+    for s in SOURCES:
+        mine = F.col("source") == s
+        aggs.append(F.min(F.when(mine & F.col("_ok"), F.struct("attempt", "fetched_at", "body")))
+                    .alias(f"_w_{s}"))
+        aggs.append(F.max(mine).alias(f"_has_{s}"))
+    agg = flagged.groupBy("request_seq").agg(*aggs)
+    return agg.select("request_seq", *[
+        F.when(F.col(f"_has_{s}"), F.coalesce(object_text(F.col(f"_w_{s}.body")),
+                                               F.lit(EMPTY_OBJECT))).alias(f"{s}_body")
+        for s in SOURCES])
+
+
+def stacked_bodies(wide: DataFrame, sources=SOURCES) -> DataFrame:
+    """(request_seq, source, body) rows of a ``winners_by_request`` table (no shuffle)."""
+    parts = [wide.filter(F.col(f"{s}_body").isNotNull()).select(
+        "request_seq", F.lit(s).alias("source"), F.col(f"{s}_body").alias("body")) for s in sources]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def bodies_by_request(resolved: DataFrame) -> DataFrame:
     """One row per request_seq with the winning body of each source (null when absent)."""
     return resolved.groupBy("request_seq").agg(

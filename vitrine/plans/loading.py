@@ -191,9 +191,15 @@ def filter_valid(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def validation_rejects_by_reason(spark: SparkSession, tables: str) -> DataFrame:
-    """Staged lines per batch and outcome (valid, or the first rule failed)."""
-    return staged(spark, tables).groupBy("batch", "outcome").agg(
-        F.count(F.lit(1)).alias("lines"))
+    """Staged lines per batch and outcome (valid, or the first rule failed).
+
+    The rejected lines themselves are kept in a quarantine table (file, position, text,
+    outcome) in a fresh folder; the counts are computed from the same parsed lines.
+    """
+    parsed = staged(spark, tables).checkpoint()
+    rejects = parsed.filter(F.col("outcome") != "valid").select(*REJECT_COLUMNS)
+    rejects.write.mode("overwrite").parquet(work_dir(spark, "validation-rejects") + "/rejects")
+    return parsed.groupBy("batch", "outcome").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def jsonl_rejects(spark: SparkSession, tables: str) -> DataFrame:

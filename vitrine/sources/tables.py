@@ -76,9 +76,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry raw payload text; parsing them is the CPU-heavy part of most jobs.
+PAYLOAD_TABLES = ("fetch_responses", "staged_records", "catalog_pages", "category_list")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one landed table from ``folder`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read one landed table from ``folder`` with its declared schema.
+
+    A payload table stored in fewer read splits than the cluster has cores (a few small
+    files) is spread round-robin over the cores, so its JSON parsing runs in parallel.  Large
+    tables arrive in many splits and are left as read, with no extra shuffle.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    if name in PAYLOAD_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_stream_table(spark: SparkSession, folder: str, name: str, **options: str) -> DataFrame:
