@@ -32,7 +32,8 @@ ID_SCHEMA = T.StructType([
 ])
 
 
-def run_stream_discovery(spark: SparkSession, tables: str, folder: str) -> UpsertTable:
+def run_stream_discovery(spark: SparkSession, tables: str, folder: str,
+                         **source_options: str) -> UpsertTable:
     configure(spark)
     pages = UpsertTable(spark, f"{folder}/pages", ["category_id", "page"], PAGE_SCHEMA)
     ids = UpsertTable(spark, f"{folder}/ids", ["id"], ID_SCHEMA)
@@ -51,7 +52,7 @@ def run_stream_discovery(spark: SparkSession, tables: str, folder: str) -> Upser
             "id", "first_seen", F.col("first_seen").isNotNull().alias("listed"))
         ids.write(update, epoch)
 
-    stream = resolve_pages(page_outcomes(read_stream_table(spark, tables, "catalog_pages")))
+    stream = resolve_pages(page_outcomes(read_stream_table(spark, tables, "catalog_pages", **source_options)))
     query = (stream.writeStream.outputMode("update").foreachBatch(apply)
              .option("checkpointLocation", f"{folder}/checkpoint")
              .trigger(availableNow=True).start())

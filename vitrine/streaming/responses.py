@@ -36,11 +36,12 @@ def winners_stream(responses: DataFrame) -> DataFrame:
         F.coalesce(object_text(F.col("_w.body")), F.lit(EMPTY_OBJECT)).alias("body"))
 
 
-def run_stream_resolution(spark: SparkSession, tables: str, folder: str) -> UpsertTable:
+def run_stream_resolution(spark: SparkSession, tables: str, folder: str,
+                          **source_options: str) -> UpsertTable:
     """Resolve the responses available now into ``folder``; restartable from its checkpoint."""
     configure(spark)
     table = UpsertTable(spark, f"{folder}/winners", ["request_seq", "source"], WINNER_SCHEMA)
-    stream = winners_stream(read_stream_table(spark, tables, "fetch_responses"))
+    stream = winners_stream(read_stream_table(spark, tables, "fetch_responses", **source_options))
     query = (stream.writeStream.outputMode("update")
              .foreachBatch(lambda df, epoch: table.write(df, epoch))
              .option("checkpointLocation", f"{folder}/checkpoint")
