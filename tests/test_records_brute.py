@@ -1,0 +1,79 @@
+"""Product records and staged validation agree with plain-Python rule statements."""
+
+import json
+
+from vitrine.plans import fetching, loading
+from vitrine.session import configure
+from vitrine.sources.tables import read_table
+
+from . import brute as B
+
+
+def test_winners_and_records_match_rules(spark, tables):
+    configure(spark)
+    rows = [r.asDict() for r in read_table(spark, tables, "fetch_responses").collect()]
+    win = B.winners(rows)
+    got_win = {(r.request_seq, r.source): r.body for r in fetching.resolve_responses(spark, tables).collect()}
+    assert got_win == win
+    recs = {r.seq: r for r in fetching.assemble_products(spark, tables).collect()}
+    lines = {r.seq: r for r in fetching.resolve_ids(spark, tables).collect()}
+    assert set(recs) == {s for s, r in lines.items() if r.id is not None}
+    for seq, rec in recs.items():
+        card = B.loads_strict(win.get((seq, "card_api"), "{}"))[0]
+        info = B.loads_strict(win.get((seq, "info_card_json"), "{}"))[0]
+        content = B.loads_strict(win.get((seq, "content_v2"), "{}"))[0]
+        p = B.primary(card)
+        want_id = B.loose_int(p.get("id")) if p is not None else None
+        assert rec.id == (want_id if want_id is not None else lines[seq].id)
+        desc, tier = B.description(info, content)
+        assert rec.description == desc
+        if p is None:
+            assert (rec.price, rec.sale_price, rec.name) == (None, None, None)
+        else:
+            assert (rec.price, rec.sale_price) == B.prices(p)
+            name = B.loose_text(p.get("name"))
+            if name != "container" and not isinstance(p.get("name"), B.Num):
+                assert rec.name == name
+        want_content = "{}" if tier == 1 else win.get((seq, "content_v2"), "{}")
+        assert rec.sources.content_v2 == want_content
+
+
+def _staged_valid(line):
+    t = line.strip(B.WS)
+    if not t:
+        return None
+    doc, ok = B.loads_strict(t)
+    if not ok or not isinstance(doc, dict):
+        return None
+
+    def as_int(v):
+        if isinstance(v, B.Num):
+            return B.int_text(str.__str__(v))
+        return B.int_text(v) if isinstance(v, str) else None
+
+    def as_text(v):
+        if isinstance(v, (dict, list)) or v is None:
+            return None
+        if v is True or v is False:
+            return "true" if v else "false"
+        return str.__str__(v) if isinstance(v, B.Num) else v
+
+    id_, price = as_int(doc.get("id")), as_int(doc.get("price"))
+    name, desc = as_text(doc.get("name")), as_text(doc.get("description"))
+    if id_ in (None, 0) or price in (None, 0) or name is None or len(name) < 3 \
+            or desc is None or len(desc) < 10:
+        return None
+    return id_, price, name, desc
+
+
+def test_filter_valid_matches_rules(spark, tables):
+    configure(spark)
+    staged = read_table(spark, tables, "staged_records").collect()
+    want = {}
+    for r in staged:
+        v = _staged_valid(r.line)
+        if v is not None:
+            want[r.line_seq] = v
+    got = {r.line_seq: (r.id, r.price, r.name, r.description)
+           for r in loading.filter_valid(spark, tables).collect()}
+    assert got == want
