@@ -57,7 +57,9 @@ def winners_by_request(responses: DataFrame) -> DataFrame:
     A source with landed rows but no success gets ``'{}'``; a source without rows gets null.
     Equivalent to ``bodies_by_request(resolve_responses(...))`` with one shuffle instead of two.
     """
-    flagged = responses.withColumn("_ok", J.evaluated_once(succeeded()))
+    # No evaluated_once here: nothing filters on the flag, and a deterministic plan lets
+    # Spark reuse this shuffle wherever the winners are read more than once.
+    flagged = responses.withColumn("_ok", succeeded())
     aggs = []
     for s in SOURCES:
         mine = F.col("source") == s
