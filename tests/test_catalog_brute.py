@@ -1,0 +1,50 @@
+"""Catalog page results, categories and lookups agree with plain-Python rule statements."""
+
+from vitrine.plans import discovery
+import os
+
+import pytest
+
+from vitrine.session import configure
+from vitrine.sources.tables import read_table
+
+from . import brute as B
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_pages_match_rules(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    configure(spark)
+    rows = [r.asDict() for r in read_table(spark, tables, "catalog_pages").collect()]
+    want = B.resolve_pages(rows)
+    got = {(r.category_id, r.page): (list(r.ids), r.success, r.region_rank)
+           for r in discovery.resolve_catalog_pages(spark, tables).collect()}
+    assert got == {k: (list(v[0]), v[1], v[2]) for k, v in want.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_categories_and_lookups_match_rules(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    configure(spark)
+    entries = read_table(spark, tables, "category_list").collect()
+    cats = []
+    for r in sorted(entries, key=lambda r: r.pos):
+        c = B.category_entry(r.entry)
+        if c is not None:
+            cats.append((r.pos,) + c)
+    got = [(r.pos, r.id, r.name, r.shard) for r in discovery.scan_categories(spark, tables).collect()]
+    assert got == cats
+    want = {}
+    for lk in read_table(spark, tables, "category_lookups").collect():
+        if lk.category_id is not None:
+            cand = [c for c in cats if c[1] == lk.category_id]
+        elif lk.name:
+            cand = [c for c in cats if c[2].lower() == lk.name.lower()]
+        else:
+            want[lk.lookup_id] = ("no_criterion", 0, None)
+            continue
+        status = "not_found" if not cand else "ok" if len(cand) == 1 else "ambiguous"
+        want[lk.lookup_id] = (status, len(cand), min(cand)[1] if cand else None)
+    got = {r.lookup_id: (r.status, r.matches, r.category_id)
+           for r in discovery.match_categories(spark, tables).collect()}
+    assert got == want

@@ -3,13 +3,19 @@
 import json
 
 from vitrine.plans import fetching, loading
+import os
+
+import pytest
+
 from vitrine.session import configure
 from vitrine.sources.tables import read_table
 
 from . import brute as B
 
 
-def test_winners_and_records_match_rules(spark, tables):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_winners_and_records_match_rules(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     configure(spark)
     rows = [r.asDict() for r in read_table(spark, tables, "fetch_responses").collect()]
     win = B.winners(rows)
@@ -66,7 +72,9 @@ def _staged_valid(line):
     return id_, price, name, desc
 
 
-def test_filter_valid_matches_rules(spark, tables):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_filter_valid_matches_rules(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     configure(spark)
     staged = read_table(spark, tables, "staged_records").collect()
     want = {}
