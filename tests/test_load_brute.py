@@ -1,0 +1,47 @@
+"""Load results agree with a plain-Python statement of the run rules."""
+
+import os
+
+import pytest
+
+from vitrine.plans import loading
+from vitrine.session import configure
+from vitrine.sources.tables import read_table
+
+from .test_records_brute import _staged_valid
+
+
+def _runs(rows, ledger):
+    """Sequential append runs by batch: returns {id: (batch, shard, line_seq)}."""
+    loaded = set(ledger)
+    out = {}
+    for b in sorted({r.batch for r in rows}):
+        valid = [(r.line_seq, _staged_valid(r.line)) for r in sorted(rows, key=lambda r: r.line_seq)
+                 if r.batch == b]
+        valid = [(s, v) for s, v in valid if v is not None]
+        last = {}
+        for pos, (s, v) in enumerate(valid):
+            last[v[0]] = (b, pos % 10, s)
+        for id_, val in last.items():
+            if str(id_) not in loaded:
+                out[id_] = val
+        loaded |= {str(i) for i in last}
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_first_lite_load_and_runs_match_rules(spark, folder):
+    configure(spark)
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    rows = read_table(spark, tables, "staged_records").collect()
+    valid = [(r.line_seq, _staged_valid(r.line)) for r in sorted(rows, key=lambda r: r.line_seq)]
+    valid = [(s, v) for s, v in valid if v is not None]
+    want = {}
+    for pos, (s, v) in enumerate(valid):
+        want[v[0]] = (pos % 10, v[1])
+    got = {r.id: (r.shard, r.price) for r in loading.first_lite_load(spark, tables).collect()}
+    assert got == want
+    ledger = [r.id for r in read_table(spark, tables, "loaded_ids").collect() if r.id is not None]
+    expected = _runs(rows, ledger)
+    streamed = {r.id: (r.batch, r.shard) for r in loading.stream_ingest_products(spark, tables).collect()}
+    assert streamed == {k: v[:2] for k, v in expected.items()}
