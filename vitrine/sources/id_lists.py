@@ -62,3 +62,20 @@ def generate_candidate_ids(spark: SparkSession, n: int, seed: int,
 def write_id_list(ids: DataFrame, path: str) -> None:
     """Write ids one per line (replacing earlier output)."""
     ids.select(F.col("id").cast("string").alias("value")).write.mode("overwrite").text(path)
+
+
+def read_jsonl_lines(spark: SparkSession, folder: str, batch: int = 1) -> DataFrame:
+    """Staged JSONL files as ``(line_seq, batch, file_name, line)`` rows, in file order.
+
+    ``line_seq`` orders lines by file name, then position within the file, so the rows feed
+    ``operators.staging.parse_staged`` and the load runs directly.
+    """
+    lines = read_id_list_lines(spark, folder)
+    names = sorted(r["list_name"] for r in lines.select("list_name").distinct().collect())
+    rank = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i))])
+    return lines.select(
+        (rank[F.col("list_name")].cast("bigint") * F.lit(1 << 40) + F.col("seq")).alias("line_seq"),
+        F.lit(batch).cast("int").alias("batch"),
+        F.col("list_name").alias("file_name"),
+        "line",
+    )
