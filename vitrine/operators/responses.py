@@ -55,7 +55,8 @@ def winners_by_request(responses: DataFrame) -> DataFrame:
     """One row per request_seq with each source's winning body, in a single aggregation.
 
     A source with landed rows but no success gets ``'{}'``; a source without rows gets null.
-    Equivalent to ``bodies_by_request(resolve_responses(...))`` with one shuffle instead of two.
+    Gives the same bodies as ``resolve_responses`` with one shuffle keyed by request instead
+    of one per (request, source) followed by another per request.
     """
     # No evaluated_once here: nothing filters on the flag, and a deterministic plan lets
     # Spark reuse this shuffle wherever the winners are read more than once.
@@ -83,13 +84,6 @@ def stacked_bodies(wide: DataFrame, sources=SOURCES) -> DataFrame:
     return out
 
 
-def bodies_by_request(resolved: DataFrame) -> DataFrame:
-    """One row per request_seq with the winning body of each source (null when absent)."""
-    return resolved.groupBy("request_seq").agg(
-        *[F.max(F.when(F.col("source") == s, F.col("body"))).alias(f"{s}_body") for s in SOURCES]
-    )
-
-
 def distinct_attempts(responses: DataFrame) -> DataFrame:
     """Landed rows with exact repeats removed.
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions import json as J
 from vitrine.functions.nodes import explode_nodes
 from vitrine.functions.text import is_blank, parse_ascii_int, trim_ws
 from vitrine.operators import cards as C
