@@ -130,9 +130,9 @@ def truncating_number(v: Column | str) -> Column:
 
 
 def is_falsy(v: Column | str) -> Column:
-    """True for a value that would not select itself in an either-or choice.
+    """True for a value that does not count as given in an either-or choice.
 
-    Missing, JSON null, numeric zero, false, the empty string and empty containers.
+    Missing, JSON null, numeric zero, false and the empty string.
     """
     v = _col(v)
     k = kind(v)
@@ -142,7 +142,5 @@ def is_falsy(v: Column | str) -> Column:
         .when(k.isin(*NUMBER_KINDS), F.try_variant_get(v, "$", "double") == F.lit(0.0))
         .when(k == BOOLEAN, ~F.try_variant_get(v, "$", "boolean"))
         .when(k == STRING, F.try_variant_get(v, "$", "string") == F.lit(""))
-        .when(k == ARRAY, F.size(F.try_variant_get(v, "$", "array<variant>")) == 0)
-        .when(k == OBJECT, F.to_json(v) == F.lit("{}"))
         .otherwise(False)
     )

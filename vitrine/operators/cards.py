@@ -77,7 +77,7 @@ def size_prices(product: Column) -> Column:
     """``struct<b, t>`` from the first size entry with a usable list or sale price, or null.
 
     List price comes from ``price.basic``; sale price from ``price.product``, or from
-    ``price.total`` when ``product`` is missing, null, zero, false or empty.
+    ``price.total`` when ``product`` is missing, null, zero, false or the empty string.
     """
     entries = F.transform(J.as_array(product, "$.sizes"), _size_price)
     usable = F.filter(entries, lambda e: e.isNotNull() & (e["b"].isNotNull() | e["t"].isNotNull()))
