@@ -33,9 +33,18 @@ def resolve_ids(spark: SparkSession, tables: str) -> DataFrame:
     return R.resolved_lines(lines).select("seq", "line", "id")
 
 
+class EmptyIdList(ValueError):
+    """The id list holds no lines."""
+
+
 def scan_id_list(spark: SparkSession, tables: str) -> DataFrame:
-    """Non-blank id-list lines in file order: the integer read, or status ``not_integer``."""
+    """Non-blank id-list lines in file order: the integer read, or status ``not_integer``.
+
+    An id list without any line is an error, as a missing one is.
+    """
     (lines,) = _tables(spark, tables, "ref_lines")
+    if lines.limit(1).count() == 0:
+        raise EmptyIdList(f"the id list in {tables} holds no lines")
     return id_list_rows(lines).orderBy("seq")
 
 
