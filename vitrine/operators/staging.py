@@ -54,16 +54,17 @@ OUTCOMES = ("blank", "bad_json", "not_object", "bad_id", "bad_price", "short_nam
             "short_description", "valid")
 
 
-def _field_text_schema() -> str:
-    names = list(RECORD_COLUMNS) + [PAYLOAD_KEY]
+def _field_text_schema(with_payloads: bool) -> str:
+    names = list(RECORD_COLUMNS) + ([PAYLOAD_KEY] if with_payloads else [])
     return "struct<" + ", ".join(f"`{n}`: string" for n in names) + ">"
 
 
-def parse_staged(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_staged(lines: DataFrame, line_col: str = "line", with_payloads: bool = False) -> DataFrame:
     """Type every staged line and give it an outcome.
 
-    Adds the typed record columns, ``sources`` (JSON text of the payloads, or null),
-    ``_object`` (the trimmed object text, null for non-objects) and ``outcome``.
+    Adds the typed record columns, ``_object`` (the trimmed object text, null for non-objects)
+    and ``outcome``.  ``with_payloads`` also adds ``sources``, the JSON text of the embedded
+    payloads; loads never read them, so by default they are not re-serialised.
     """
     text = trim_ws(F.col(line_col))
     parsed = lines.withColumn("_text", J.evaluated_once(text))
@@ -71,7 +72,7 @@ def parse_staged(lines: DataFrame, line_col: str = "line") -> DataFrame:
     is_obj = F.col("_v").isNotNull() & F.col("_text").startswith("{")
     parsed = parsed.withColumn("_object", F.when(is_obj, F.col("_text")))
     parsed = parsed.withColumn(
-        "_f", J.evaluated_once(F.from_json(F.col("_object"), _field_text_schema()))
+        "_f", J.evaluated_once(F.from_json(F.col("_object"), _field_text_schema(with_payloads)))
     )
     cols: dict[str, Column] = {}
     for c in INT_FIELDS:
@@ -80,7 +81,8 @@ def parse_staged(lines: DataFrame, line_col: str = "line") -> DataFrame:
         k = J.kind(J.get("_v", f"$.{c}"))
         cols[c] = F.when(~k.isin(J.OBJECT, J.ARRAY), F.col(f"_f.{c}"))
     cols["rating"] = parse_decimal(F.col("_f.rating"))
-    cols[PAYLOAD_KEY] = F.col(f"_f.{PAYLOAD_KEY}")
+    if with_payloads:
+        cols[PAYLOAD_KEY] = F.col(f"_f.{PAYLOAD_KEY}")
     parsed = parsed.withColumns(cols)
     outcome = (
         F.when(F.col("_text") == F.lit(""), "blank")

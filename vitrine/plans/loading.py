@@ -50,13 +50,14 @@ def raw_schema(extra_keys: Sequence[str], partition_by: Sequence[str] = ()) -> T
 
 # ---------------------------------------------------------------- building rows
 
-def staged(spark: SparkSession, tables: str, batch: int | None = None) -> DataFrame:
+def staged(spark: SparkSession, tables: str, batch: int | None = None,
+           with_payloads: bool = False) -> DataFrame:
     """Parsed staged lines, optionally of one batch (filtered before parsing)."""
     configure(spark)
     lines = read_table(spark, tables, "staged_records")
     if batch is not None:
         lines = lines.filter(F.col("batch") == batch)
-    return S.parse_staged(lines)
+    return S.parse_staged(lines, with_payloads=with_payloads)
 
 
 def run_rows(parsed: DataFrame, mode: str = "lite", extra_keys: Sequence[str] = (),
@@ -123,7 +124,10 @@ def ingest_run(
     checkpoint_root(spark)
     if append and run in done_runs(dataset):
         return None
-    parsed = S.parse_staged(lines).checkpoint()
+    parsed = S.parse_staged(lines)
+    if mode == "lite":
+        parsed = parsed.drop("_object")  # unknown keys are only read in raw mode
+    parsed = parsed.checkpoint()
     if mode == "raw" and extra_keys is None:
         extra_keys = S.discover_extra_keys(S.valid_rows(parsed))
     extra_keys = list(extra_keys or [])
@@ -210,7 +214,7 @@ def jsonl_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 def scan_jsonl(spark: SparkSession, tables: str) -> DataFrame:
     """Typed records of every staged JSON object line, unvalidated, with unknown keys."""
-    p = staged(spark, tables).filter(F.col("_object").isNotNull())
+    p = staged(spark, tables, with_payloads=True).filter(F.col("_object").isNotNull())
     known = list(S.RECORD_COLUMNS) + [S.PAYLOAD_KEY]
     return p.select(
         "line_seq", "batch", *S.RECORD_COLUMNS, "sources",
