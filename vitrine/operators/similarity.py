@@ -105,6 +105,37 @@ def exact_neighbours(vectors: DataFrame, k: int = 5, tile: int = DEFAULT_TILE) -
     return _best(tiles, k)
 
 
+def _assign_clusters(vectors: DataFrame, centres: np.ndarray, homes: int,
+                     probes: int) -> DataFrame:
+    """Per vector: its ``homes`` and ``probes`` nearest clusters by dot product.
+
+    The centre matrix (clusters x dimensions, a few MB at most) travels with the task; each
+    Arrow batch of vectors is scored against it with one matrix product.
+    """
+    schema = T.StructType([
+        T.StructField("id", T.LongType()),
+        T.StructField("vec", T.ArrayType(T.DoubleType())),
+        T.StructField("home", T.ArrayType(T.IntegerType())),
+        T.StructField("probe", T.ArrayType(T.IntegerType())),
+    ])
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                yield pd.DataFrame({"id": [], "vec": [], "home": [], "probe": []})
+                continue
+            m = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
+            order = np.argsort(-(m @ centres.T), axis=1, kind="stable")
+            yield pd.DataFrame({
+                "id": pdf["id"].to_numpy(),
+                "vec": list(m),
+                "home": [row[:homes].astype(np.int32) for row in order],
+                "probe": [row[:probes].astype(np.int32) for row in order],
+            })
+
+    return vectors.select("id", "vec").mapInPandas(run, schema)
+
+
 def approximate_neighbours(vectors: DataFrame, k: int = 5, clusters: int | None = None,
                            probes: int | None = None, homes: int = 2, tile: int = DEFAULT_TILE,
                            seed: int = 7) -> DataFrame:
@@ -122,15 +153,9 @@ def approximate_neighbours(vectors: DataFrame, k: int = 5, clusters: int | None
     data = vectors.withColumn("features", array_to_vector("vec"))
     model = KMeans(k=c, seed=seed, featuresCol="features", predictionCol="cluster",
                    distanceMeasure="cosine").fit(data)
-    centres = [list(map(float, v)) for v in model.clusterCenters()]
-    centre_arr = F.array(*[F.array(*[F.lit(x) for x in cvec]) for cvec in centres])
-    dots = F.transform(centre_arr, lambda cv, i: F.struct(
-        (-F.aggregate(F.zip_with(cv, F.col("vec"), lambda a, b2: a * b2), F.lit(0.0),
-                      lambda acc, x: acc + x)).alias("d"), i.alias("c")))
-    ranked = F.array_sort(dots)
-    placed = data.select("id", "vec",
-                         F.transform(F.slice(ranked, 1, hcount), lambda e: e["c"]).alias("home"),
-                         F.transform(F.slice(ranked, 1, p), lambda e: e["c"]).alias("probe"))
+    centres = np.array([np.asarray(v, dtype=np.float64) for v in model.clusterCenters()])
+    centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+    placed = _assign_clusters(vectors, centres, hcount, p)
     placed = placed.checkpoint()
     sizes = {r["c"]: r["count"] for r in
              placed.select(F.explode("home").alias("c")).groupBy("c").count().collect()}
