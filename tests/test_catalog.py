@@ -18,6 +18,7 @@ def _pages(spark, rows):
 
 
 def test_catalog_page_outcomes(spark):
+    # Made-up catalog page responses for the test, including error pages and broken JSON.
     j, t = "application/json; charset=utf-8", "2026-01-01 00:00:00"
     body = lambda ids: json.dumps({"data": {"products": [{"id": i} for i in ids]}})
     rows = [

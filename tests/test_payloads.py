@@ -18,6 +18,7 @@ def _card(product):
 
 
 def test_primary_product(spark):
+    # Made-up card payloads for the test.
     bodies = ['{"data":{"products":[1,"x",{"id":7}]}}', '{"data":{"products":[{},{"id":8}]}}',
               '{"data":{"items":[]}}', '{"data":[{"products":[{"id":1}]}]}', "{}"]
     out = _products(spark, bodies).select("k", F.to_json("_product").alias("p")).orderBy("k").collect()

@@ -21,6 +21,7 @@ def _rec(id_, price, **extra):
 
 def test_outcomes_follow_rule_order(spark):
     configure(spark)
+    # Made-up staged lines for the test, including deliberately broken JSON.
     rows = [
         "   ", '{"id": 1, "price":', "[1, 2, 3]", "42", "null", '{"id": 1} trailing',
         _rec(0, 10), _rec(1, 0), _rec(1, None), json.dumps({"id": 1, "price": 5, "name": "ab",
