@@ -316,3 +316,31 @@ SELECT host, count(*) AS requests, count(DISTINCT id) AS ids,
        count(*) FILTER (WHERE attempt = 1) AS primary_requests
 FROM a GROUP BY host
 """
+
+REQUEST_PLAN_SQL = rf"""
+WITH r AS ({RESOLVED_IDS_SQL}),
+h AS (SELECT r.seq, r.id, hp.hosts FROM r JOIN ({HOSTS_SQL}) hp ON hp.id = r.id)
+SELECT seq AS request_seq, id AS requested_id, 'card_api' AS source, CAST(a AS INTEGER) AS attempt,
+       CAST(NULL AS INTEGER) AS host, 1 AS endpoint
+FROM h, range(1, 5) t(a)
+UNION ALL
+SELECT seq, id, 'info_card_json', CAST(a AS INTEGER), hosts[a], 1
+FROM h, range(1, least(4, len(hosts)) + 1) t(a)
+UNION ALL
+SELECT seq, id, 'content_v2', CAST(a AS INTEGER), CAST(NULL AS INTEGER),
+       CASE WHEN a % 2 = 1 THEN 1 ELSE 2 END
+FROM h, range(1, 9) t(a)
+"""
+
+SUCCESS_BY_ATTEMPT_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM fetch_responses),
+f AS (SELECT source, attempt, status,
+             coalesce(status BETWEEN 200 AND 299
+                      AND json_type(CASE WHEN json_valid(body) THEN body END) <> 'NULL',
+                      false) AS ok
+      FROM d)
+SELECT source, attempt, count(*) AS attempts, count(*) FILTER (WHERE ok) AS successes,
+       count(*) FILTER (WHERE ok) / count(*) AS success_rate,
+       count(*) FILTER (WHERE status IS NULL) AS transport_errors
+FROM f GROUP BY source, attempt
+"""
