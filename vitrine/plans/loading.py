@@ -467,3 +467,81 @@ def resume_load_after_crash(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 LEDGER_IDS_SQL = "SELECT DISTINCT id FROM loaded_ids WHERE id IS NOT NULL"
+
+_WS = r"[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _trim_sql(expr: str) -> str:
+    return f"regexp_replace(regexp_replace({expr}, '^{_WS}+', ''), '{_WS}+$', '')"
+
+
+def _int_sql(field: str) -> str:
+    j = f"json_extract(t, '$.{field}')"
+    s = _trim_sql(f"json_extract_string(t, '$.{field}')")
+    return (f"CASE WHEN json_type({j}) IN ('UBIGINT', 'BIGINT') THEN TRY_CAST({j}::VARCHAR AS BIGINT) "
+            f"WHEN json_type({j}) = 'VARCHAR' AND regexp_full_match({s}, '[+-]?[0-9]+') "
+            f"THEN TRY_CAST({s} AS BIGINT) END")
+
+
+def _text_sql(field: str) -> str:
+    j = f"json_extract(t, '$.{field}')"
+    return (f"CASE WHEN json_type({j}) = 'VARCHAR' THEN json_extract_string(t, '$.{field}') "
+            f"WHEN json_type({j}) IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'BOOLEAN') THEN {j}::VARCHAR END")
+
+
+def _double_sql(field: str) -> str:
+    j = f"json_extract(t, '$.{field}')"
+    s = _trim_sql(f"json_extract_string(t, '$.{field}')")
+    return (f"CASE WHEN json_type({j}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST({j}::VARCHAR AS DOUBLE) "
+            f"WHEN json_type({j}) = 'VARCHAR' AND regexp_full_match({s}, "
+            rf"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST({s} AS DOUBLE) END")
+
+
+VALID_ROWS_SQL = f"""
+WITH l AS (SELECT line_seq, batch, {_trim_sql('line')} AS t FROM staged_records),
+o AS (SELECT line_seq, batch, t FROM l
+      WHERE t <> '' AND json_valid(t)
+        AND json_type(CASE WHEN json_valid(t) THEN t END) = 'OBJECT'),
+typed AS (
+  SELECT line_seq, batch,
+         {_int_sql('id')} AS id, {_text_sql('name')} AS name, {_text_sql('brand')} AS brand,
+         {_text_sql('supplier')} AS supplier, {_text_sql('description')} AS description,
+         {_int_sql('price')} AS price, {_int_sql('sale_price')} AS sale_price,
+         {_double_sql('rating')} AS rating, {_int_sql('feedbacks')} AS feedbacks,
+         {_int_sql('category_id')} AS category_id,
+         {_int_sql('category_parent_id')} AS category_parent_id,
+         {_int_sql('root')} AS root, {_int_sql('kind_id')} AS kind_id
+  FROM o)
+SELECT * FROM typed
+WHERE coalesce(id, 0) <> 0 AND coalesce(price, 0) <> 0
+  AND length(coalesce(name, '')) >= 3 AND name IS NOT NULL
+  AND description IS NOT NULL AND length(description) >= 10
+"""
+
+FIRST_LITE_LOAD_SQL = f"""
+WITH v AS ({VALID_ROWS_SQL}),
+s AS (SELECT *, CAST((row_number() OVER (ORDER BY line_seq) - 1) % 10 AS INTEGER) AS shard FROM v),
+k AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY line_seq DESC) AS r FROM s)
+SELECT id, name, brand, supplier, description, price, sale_price, rating, feedbacks,
+       category_id, category_parent_id, shard
+FROM k WHERE r = 1
+"""
+
+SHARD_BALANCE_SQL = f"""
+SELECT shard, count(*) AS rows FROM ({FIRST_LITE_LOAD_SQL}) GROUP BY shard
+"""
+
+ASSIGN_SHARDS_SQL = f"""
+SELECT line_seq, batch, id,
+       CAST((row_number() OVER (PARTITION BY batch ORDER BY line_seq) - 1) % 10 AS INTEGER) AS shard
+FROM ({VALID_ROWS_SQL})
+"""
+
+DEDUP_KEEP_LAST_SQL = f"""
+SELECT batch, id, max(line_seq) AS line_seq FROM ({VALID_ROWS_SQL}) GROUP BY batch, id
+"""
+
+FILTER_UNSEEN_SQL = f"""
+SELECT d.batch, d.id, d.line_seq FROM ({DEDUP_KEEP_LAST_SQL}) d
+WHERE CAST(d.id AS VARCHAR) NOT IN (SELECT id FROM loaded_ids WHERE id IS NOT NULL)
+"""
