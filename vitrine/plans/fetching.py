@@ -344,3 +344,26 @@ SELECT source, attempt, count(*) AS attempts, count(*) FILTER (WHERE ok) AS succ
        count(*) FILTER (WHERE status IS NULL) AS transport_errors
 FROM f GROUP BY source, attempt
 """
+
+RESPONSE_WINNERS_SQL = r"""
+WITH f AS (
+  SELECT *, coalesce(status BETWEEN 200 AND 299
+                     AND json_type(CASE WHEN json_valid(body) THEN body END) <> 'NULL', false) AS ok
+  FROM fetch_responses),
+g AS (
+  SELECT request_seq, source, min(requested_id) AS requested_id,
+         arg_min(struct_pack(attempt := attempt, body := body), (attempt, fetched_at, body))
+           FILTER (WHERE ok) AS w
+  FROM f GROUP BY request_seq, source)
+SELECT request_seq, source, requested_id, w.attempt AS attempt,
+       CASE WHEN w.body IS NOT NULL AND json_type(w.body) = 'OBJECT' THEN w.body ELSE '{}' END AS body
+FROM g
+"""
+
+LANDED_RESPONSES_SQL = r"""
+SELECT DISTINCT request_seq, requested_id, source, attempt, status, body,
+       fetched_at AT TIME ZONE 'UTC' AS fetched_at,
+       coalesce(source IN ('card_api', 'info_card_json', 'content_v2') AND attempt >= 1,
+                false) AS usable
+FROM fetch_responses
+"""
