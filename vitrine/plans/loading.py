@@ -475,17 +475,17 @@ def _trim_sql(expr: str) -> str:
     return f"regexp_replace(regexp_replace({expr}, '^{_WS}+', ''), '{_WS}+$', '')"
 
 
-def _int_sql(field: str) -> str:
-    j = f"json_extract(t, '$.{field}')"
-    s = _trim_sql(f"json_extract_string(t, '$.{field}')")
+def _int_sql(field: str, t: str = "t") -> str:
+    j = f"json_extract({t}, '$.{field}')"
+    s = _trim_sql(f"json_extract_string({t}, '$.{field}')")
     return (f"CASE WHEN json_type({j}) IN ('UBIGINT', 'BIGINT') THEN TRY_CAST({j}::VARCHAR AS BIGINT) "
             f"WHEN json_type({j}) = 'VARCHAR' AND regexp_full_match({s}, '[+-]?[0-9]+') "
             f"THEN TRY_CAST({s} AS BIGINT) END")
 
 
-def _text_sql(field: str) -> str:
-    j = f"json_extract(t, '$.{field}')"
-    return (f"CASE WHEN json_type({j}) = 'VARCHAR' THEN json_extract_string(t, '$.{field}') "
+def _text_sql(field: str, t: str = "t") -> str:
+    j = f"json_extract({t}, '$.{field}')"
+    return (f"CASE WHEN json_type({j}) = 'VARCHAR' THEN json_extract_string({t}, '$.{field}') "
             f"WHEN json_type({j}) IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'BOOLEAN') THEN {j}::VARCHAR END")
 
 
@@ -545,3 +545,84 @@ FILTER_UNSEEN_SQL = f"""
 SELECT d.batch, d.id, d.line_seq FROM ({DEDUP_KEEP_LAST_SQL}) d
 WHERE CAST(d.id AS VARCHAR) NOT IN (SELECT id FROM loaded_ids WHERE id IS NOT NULL)
 """
+
+STAGED_OUTCOMES_SQL = f"""
+WITH l AS (SELECT line_seq, batch, file_name, line, {_trim_sql('line')} AS t FROM staged_records),
+c AS (SELECT *, json_valid(t) AS ok,
+             json_type(CASE WHEN t <> '' AND json_valid(t) THEN t END) AS jt FROM l),
+cj AS (SELECT *, CASE WHEN jt = 'OBJECT' THEN t END AS tj FROM c),
+typed AS (
+  SELECT line_seq, batch, file_name, line, t, ok, jt,
+         {_int_sql('id', 'tj')} AS id, {_text_sql('name', 'tj')} AS name,
+         {_text_sql('description', 'tj')} AS description, {_int_sql('price', 'tj')} AS price
+  FROM cj)
+SELECT line_seq, batch, file_name, line,
+       CASE WHEN t = '' THEN 'blank' WHEN NOT ok THEN 'bad_json' WHEN jt <> 'OBJECT' THEN 'not_object'
+            WHEN coalesce(id, 0) = 0 THEN 'bad_id' WHEN coalesce(price, 0) = 0 THEN 'bad_price'
+            WHEN name IS NULL OR length(name) < 3 THEN 'short_name'
+            WHEN description IS NULL OR length(description) < 10 THEN 'short_description'
+            ELSE 'valid' END AS outcome
+FROM typed
+"""
+
+REJECTS_BY_REASON_SQL = f"""
+SELECT batch, outcome, count(*) AS lines FROM ({STAGED_OUTCOMES_SQL}) GROUP BY batch, outcome
+"""
+
+JSONL_REJECTS_SQL = f"""
+SELECT line_seq, file_name, line, outcome AS reason FROM ({STAGED_OUTCOMES_SQL})
+WHERE outcome IN ('bad_json', 'not_object')
+"""
+
+PROJECT_LITE_SQL = f"""
+SELECT line_seq, id, name, brand, supplier, description, price, sale_price, rating, feedbacks,
+       category_id, category_parent_id,
+       CAST((row_number() OVER (PARTITION BY batch ORDER BY line_seq) - 1) % 10 AS INTEGER) AS shard
+FROM ({VALID_ROWS_SQL})
+"""
+
+# Rows each run appends: the last valid row per id of its batch (shard by position in the
+# batch), when the id is neither in the starting ledger nor in an earlier batch.
+RUN_APPENDS_SQL = f"""
+WITH s AS (SELECT * FROM ({PROJECT_LITE_SQL}) p JOIN (SELECT line_seq, batch FROM ({VALID_ROWS_SQL})) b
+           USING (line_seq)),
+k AS (SELECT *, row_number() OVER (PARTITION BY batch, id ORDER BY line_seq DESC) AS r FROM s),
+d AS (SELECT * FROM k WHERE r = 1),
+f AS (SELECT *, min(batch) OVER (PARTITION BY id) AS first_batch FROM d)
+SELECT id, name, brand, supplier, description, price, sale_price, rating, feedbacks,
+       category_id, category_parent_id, shard, batch
+FROM f
+WHERE batch = first_batch
+  AND CAST(id AS VARCHAR) NOT IN (SELECT id FROM loaded_ids WHERE id IS NOT NULL)
+"""
+
+LEDGER_AFTER_RUNS_SQL = f"""
+SELECT DISTINCT id FROM (
+  SELECT id FROM loaded_ids WHERE id IS NOT NULL
+  UNION ALL SELECT CAST(id AS VARCHAR) FROM ({RUN_APPENDS_SQL}))
+"""
+
+INGEST_REPORT_SQL = f"""
+WITH o AS ({STAGED_OUTCOMES_SQL}),
+c AS (SELECT batch, count(*) FILTER (WHERE outcome <> 'blank') AS lines,
+             count(*) FILTER (WHERE outcome NOT IN ('blank', 'valid')) AS rejected,
+             count(*) FILTER (WHERE outcome = 'valid') AS valid
+      FROM o GROUP BY batch),
+a AS (SELECT batch, count(*) AS appended FROM ({RUN_APPENDS_SQL}) GROUP BY batch)
+SELECT c.batch, lines, rejected, valid, coalesce(appended, 0) AS appended,
+       valid - coalesce(appended, 0) AS skipped
+FROM c LEFT JOIN a USING (batch)
+"""
+
+def _unknown_categories_sql() -> str:
+    from vitrine.plans.discovery import CATEGORIES_SQL
+
+    return f"""
+WITH v AS ({VALID_ROWS_SQL})
+SELECT category_id, count(*) AS records, count(DISTINCT id) AS products FROM v
+WHERE category_id IS NOT NULL AND category_id NOT IN (SELECT id FROM ({CATEGORIES_SQL}))
+GROUP BY category_id
+"""
+
+
+UNKNOWN_CATEGORIES_SQL = _unknown_categories_sql()
