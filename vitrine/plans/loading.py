@@ -626,3 +626,24 @@ GROUP BY category_id
 
 
 UNKNOWN_CATEGORIES_SQL = _unknown_categories_sql()
+
+
+def _batch_load_sql(batch: int) -> str:
+    return f"""
+WITH v AS (SELECT * FROM ({VALID_ROWS_SQL}) WHERE batch = {batch}),
+s AS (SELECT *, CAST((row_number() OVER (ORDER BY line_seq) - 1) % 10 AS INTEGER) AS shard FROM v),
+k AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY line_seq DESC) AS r FROM s)
+SELECT id, name, brand, supplier, description, price, sale_price, rating, feedbacks,
+       category_id, category_parent_id, shard
+FROM k WHERE r = 1
+"""
+
+
+OVERWRITE_LOAD_SQL = _batch_load_sql(1)
+
+APPEND_LOAD_SQL = f"""
+SELECT * FROM ({_batch_load_sql(2)})
+WHERE CAST(id AS VARCHAR) NOT IN (SELECT id FROM loaded_ids WHERE id IS NOT NULL)
+"""
+
+REBUILT_LEDGER_SQL = f"SELECT DISTINCT CAST(id AS VARCHAR) AS id FROM ({FIRST_LITE_LOAD_SQL})"
