@@ -647,3 +647,44 @@ WHERE CAST(id AS VARCHAR) NOT IN (SELECT id FROM loaded_ids WHERE id IS NOT NULL
 """
 
 REBUILT_LEDGER_SQL = f"SELECT DISTINCT CAST(id AS VARCHAR) AS id FROM ({FIRST_LITE_LOAD_SQL})"
+
+
+def _clean_sql(expr: str) -> str:
+    collapsed = f"regexp_replace(regexp_replace({expr}, '<[^>]*>', '', 'g'), '{_WS}+', ' ', 'g')"
+    return f"nullif({_trim_sql(collapsed)}, '')"
+
+
+def _normalized_sql() -> str:
+    from vitrine.plans.discovery import CATEGORIES_SQL
+
+    return f"""
+WITH f AS ({FIRST_LITE_LOAD_SQL}),
+c AS (SELECT id, arg_min(name, pos) AS category FROM ({CATEGORIES_SQL}) GROUP BY id),
+n AS (SELECT f.id, {_clean_sql('f.name')} AS title, {_clean_sql('f.description')} AS description,
+             {_clean_sql('f.brand')} AS brand, {_trim_sql('c.category')} AS category,
+             CAST(f.price AS DOUBLE) AS price, f.rating, f.feedbacks
+      FROM f LEFT JOIN c ON c.id = f.category_id)
+SELECT * FROM n WHERE title IS NOT NULL AND description IS NOT NULL
+"""
+
+
+NORMALIZED_PRODUCTS_SQL = _normalized_sql()
+
+STALE_PRODUCTS_SQL = f"""
+WITH v AS ({VALID_ROWS_SQL}),
+k AS (SELECT *, row_number() OVER (PARTITION BY batch, id ORDER BY line_seq DESC) AS r FROM v),
+d AS (SELECT batch, id, name, description, price, sale_price FROM k WHERE r = 1),
+loaded AS (SELECT * FROM d WHERE CAST(id AS VARCHAR) NOT IN
+             (SELECT id FROM loaded_ids WHERE id IS NOT NULL)),
+first AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch) AS r FROM loaded),
+latest AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch DESC) AS r FROM d),
+p AS (SELECT a.id, a.batch AS loaded_batch, b.batch AS latest_batch, a.price AS loaded_price,
+             b.price AS latest_price,
+             list_filter([CASE WHEN a.name IS DISTINCT FROM b.name THEN 'name' END,
+                          CASE WHEN a.description IS DISTINCT FROM b.description THEN 'description' END,
+                          CASE WHEN a.price IS DISTINCT FROM b.price THEN 'price' END,
+                          CASE WHEN a.sale_price IS DISTINCT FROM b.sale_price THEN 'sale_price' END],
+                         lambda x: x IS NOT NULL) AS changed
+      FROM first a JOIN latest b ON a.id = b.id AND a.r = 1 AND b.r = 1 AND b.batch > a.batch)
+SELECT * FROM p WHERE len(changed) > 0
+"""
