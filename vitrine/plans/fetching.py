@@ -367,3 +367,101 @@ SELECT DISTINCT request_seq, requested_id, source, attempt, status, body,
                 false) AS usable
 FROM fetch_responses
 """
+
+
+def _jint(j: str) -> str:
+    s = f"regexp_replace(regexp_replace(({j})->>'$', '^{_WS}+', ''), '{_WS}+$', '')"
+    return (f"CASE WHEN json_type({j}) IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(({j})::VARCHAR AS BIGINT) "
+            f"WHEN json_type({j}) = 'DOUBLE' THEN TRY_CAST(trunc(({j})::VARCHAR::DOUBLE) AS BIGINT) "
+            f"WHEN json_type({j}) = 'VARCHAR' AND regexp_full_match({s}, '[+-]?[0-9]+') "
+            f"THEN TRY_CAST({s} AS BIGINT) END")
+
+
+def _jtext(j: str) -> str:
+    s = f"regexp_replace(regexp_replace(({j})->>'$', '^{_WS}+', ''), '{_WS}+$', '')"
+    return (f"CASE WHEN json_type({j}) = 'VARCHAR' THEN nullif({s}, '') "
+            f"WHEN json_type({j}) IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'BOOLEAN', 'OBJECT', 'ARRAY') "
+            f"THEN ({j})::VARCHAR END")
+
+
+def _jdouble(j: str) -> str:
+    s = f"regexp_replace(regexp_replace(({j})->>'$', '^{_WS}+', ''), '{_WS}+$', '')"
+    return (f"CASE WHEN json_type({j}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN ({j})::VARCHAR::DOUBLE "
+            f"WHEN json_type({j}) = 'VARCHAR' AND regexp_full_match({s}, "
+            rf"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST({s} AS DOUBLE) END")
+
+
+PRIMARY_PRODUCTS_SQL = f"""
+WITH w AS (SELECT request_seq, body FROM ({RESPONSE_WINNERS_SQL}) WHERE source = 'card_api')
+SELECT request_seq,
+       CASE WHEN json_type(body, '$.data.products') = 'ARRAY'
+            THEN list_filter(json_extract(body, '$.data.products[*]'),
+                             lambda x: json_type(x) = 'OBJECT')[1] END AS p
+FROM w
+"""
+
+CARD_FIELDS_SQL = f"""
+SELECT request_seq,
+       {_jint("json_extract(p, '$.id')")} AS id,
+       {_jtext("json_extract(p, '$.name')")} AS name,
+       {_jtext("json_extract(p, '$.brand')")} AS brand,
+       {_jtext("json_extract(p, '$.supplier')")} AS supplier,
+       {_jint("json_extract(p, '$.priceU')")} AS price_u,
+       {_jint("json_extract(p, '$.salePriceU')")} AS sale_price_u,
+       {_jint("json_extract(p, '$.feedbacks')")} AS feedbacks,
+       {_jint("json_extract(p, '$.subjectId')")} AS category_id,
+       {_jint("json_extract(p, '$.subjectParentId')")} AS category_parent_id,
+       {_jint("json_extract(p, '$.root')")} AS root,
+       {_jint("json_extract(p, '$.kindId')")} AS kind_id,
+       {_jint("json_extract(p, '$.pics')")} AS pics,
+       {_jdouble("json_extract(p, '$.reviewRating')")} AS review_rating,
+       {_jdouble("json_extract(p, '$.rating')")} AS rating
+FROM ({PRIMARY_PRODUCTS_SQL}) WHERE p IS NOT NULL
+"""
+
+RATING_SQL = f"""
+SELECT request_seq,
+       CASE WHEN review_rating IS NOT NULL AND review_rating <> 0 THEN review_rating ELSE rating END
+         AS rating
+FROM ({CARD_FIELDS_SQL})
+"""
+
+
+def _jtrunc(j: str) -> str:
+    s = f"regexp_replace(regexp_replace(({j})->>'$', '^{_WS}+', ''), '{_WS}+$', '')"
+    return (f"CASE WHEN json_type({j}) IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(({j})::VARCHAR AS BIGINT) "
+            f"WHEN json_type({j}) = 'DOUBLE' THEN TRY_CAST(trunc(({j})::VARCHAR::DOUBLE) AS BIGINT) "
+            f"WHEN json_type({j}) = 'VARCHAR' AND regexp_full_match({s}, "
+            rf"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST(trunc(TRY_CAST({s} AS DOUBLE)) AS BIGINT) END")
+
+
+def _jfalsy(j: str) -> str:
+    return (f"({j} IS NULL OR json_type({j}) = 'NULL' "
+            f"OR (json_type({j}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND ({j})::VARCHAR::DOUBLE = 0) "
+            f"OR (json_type({j}) = 'BOOLEAN' AND NOT ({j})::VARCHAR::BOOLEAN) "
+            f"OR (json_type({j}) = 'VARCHAR' AND ({j})->>'$' = ''))")
+
+
+PRICES_SQL = f"""
+WITH c AS (SELECT * FROM ({CARD_FIELDS_SQL}) f JOIN ({PRIMARY_PRODUCTS_SQL}) pp USING (request_seq)),
+s AS (
+  SELECT request_seq, price_u, sale_price_u,
+         list_filter(
+           list_transform(
+             CASE WHEN json_type(p, '$.sizes') = 'ARRAY' THEN json_extract(p, '$.sizes[*]') END,
+             lambda e: CASE WHEN json_type(e) = 'OBJECT' AND json_type(e, '$.price') = 'OBJECT' THEN
+               struct_pack(
+                 b := {_jtrunc("json_extract(e, '$.price.basic')")},
+                 t := CASE WHEN {_jfalsy("json_extract(e, '$.price.product')")}
+                           THEN {_jtrunc("json_extract(e, '$.price.total')")}
+                           ELSE {_jtrunc("json_extract(e, '$.price.product')")} END) END),
+           lambda x: x IS NOT NULL AND (x.b IS NOT NULL OR x.t IS NOT NULL))[1] AS z
+  FROM c)
+SELECT request_seq,
+       CASE WHEN price_u IS NOT NULL AND sale_price_u IS NOT NULL THEN price_u
+            WHEN price_u IS NULL OR price_u = 0 THEN z.b ELSE price_u END AS price,
+       CASE WHEN price_u IS NOT NULL AND sale_price_u IS NOT NULL THEN sale_price_u
+            WHEN sale_price_u IS NULL OR sale_price_u = 0 THEN z.t ELSE sale_price_u END AS sale_price
+FROM s
+"""
