@@ -465,3 +465,46 @@ SELECT request_seq,
             WHEN sale_price_u IS NULL OR sale_price_u = 0 THEN z.t ELSE sale_price_u END AS sale_price
 FROM s
 """
+
+PAYLOAD_ID_MISMATCH_SQL = f"""
+WITH r AS ({RESOLVED_IDS_SQL}), c AS ({CARD_FIELDS_SQL})
+SELECT r.seq, r.id AS requested_id, c.id AS product_id
+FROM r JOIN c ON c.request_seq = r.seq
+WHERE r.id IS NOT NULL AND c.id IS NOT NULL AND c.id <> r.id
+"""
+
+VARIANTS_SQL = rf"""
+SELECT request_seq,
+       coalesce(list_filter(list_transform(
+         CASE WHEN json_type(p, '$.colors') = 'ARRAY' THEN json_extract(p, '$.colors[*]') END,
+         lambda e: CASE WHEN json_type(e) = 'OBJECT' AND json_type(e, '$.name') = 'VARCHAR'
+                             AND regexp_matches(e->>'$.name', '[^{_WS[1:-1]}]')
+                        THEN e->>'$.name' END),
+         lambda x: x IS NOT NULL), CAST([] AS VARCHAR[])) AS colors,
+       coalesce(list_filter(list_transform(
+         CASE WHEN json_type(p, '$.sizes') = 'ARRAY' THEN json_extract(p, '$.sizes[*]') END,
+         lambda e: CASE WHEN json_type(e) <> 'OBJECT' THEN NULL
+                        WHEN json_type(e, '$.name') = 'VARCHAR'
+                             AND regexp_matches(e->>'$.name', '[^{_WS[1:-1]}]') THEN e->>'$.name'
+                        WHEN json_type(e, '$.origName') = 'VARCHAR'
+                             AND regexp_matches(e->>'$.origName', '[^{_WS[1:-1]}]')
+                        THEN e->>'$.origName' END),
+         lambda x: x IS NOT NULL), CAST([] AS VARCHAR[])) AS sizes
+FROM ({PRIMARY_PRODUCTS_SQL})
+"""
+
+IMAGE_URLS_SQL = f"""
+WITH r AS (SELECT seq, id AS v FROM ({RESOLVED_IDS_SQL}) WHERE id IS NOT NULL),
+pp AS ({PRIMARY_PRODUCTS_SQL}),
+c AS (SELECT request_seq, id, pics FROM ({CARD_FIELDS_SQL})),
+i AS (SELECT request_seq, {_jint("json_extract(body, '$.media.photo_count')")} AS photo
+      FROM ({RESPONSE_WINNERS_SQL}) WHERE source = 'info_card_json'),
+a AS (SELECT r.seq, coalesce(c.id, r.v) AS id, CAST(coalesce(i.photo, c.pics, 0) AS INTEGER) AS n
+      FROM r LEFT JOIN c ON c.request_seq = r.seq LEFT JOIN i ON i.request_seq = r.seq)
+SELECT seq, id, n AS photo_count,
+       CASE WHEN n > 0 THEN list_transform(range(1, n + 1), lambda k:
+         '{C.DEFAULT_IMAGE_BASE}/' || CAST(floor(id / 100000) AS BIGINT) || '/'
+         || CAST(floor(id / 1000) AS BIGINT) || '/' || id || '-' || k || '.jpg')
+       ELSE CAST([] AS VARCHAR[]) END AS image_urls
+FROM a
+"""
