@@ -508,3 +508,99 @@ SELECT seq, id, n AS photo_count,
        ELSE CAST([] AS VARCHAR[]) END AS image_urls
 FROM a
 """
+
+# Description candidates from DuckDB's json_tree, whose node ids are pre-order positions.
+_K_RANK = ("CASE key WHEN 'description' THEN 1 WHEN 'descriptionText' THEN 2 "
+           "WHEN 'description_html' THEN 3 WHEN 'text' THEN 4 END")
+
+DESCRIPTIONS_SQL = rf"""
+WITH w AS (SELECT request_seq, source, body FROM ({RESPONSE_WINNERS_SQL})
+           WHERE source IN ('info_card_json', 'content_v2') AND body <> '{{}}'),
+n AS (SELECT w.request_seq, w.source, t.id, t.parent, t.key, t.type, t.fullkey,
+             t.value->>'$' AS text
+      FROM w, json_tree(w.body) t),
+c AS (SELECT *, {_K_RANK} AS kr FROM n
+      WHERE type = 'VARCHAR' AND key IN ('description', 'descriptionText', 'description_html', 'text')
+        AND regexp_matches(text, '[^{_WS[1:-1]}]')),
+e AS (SELECT c.*, regexp_extract(fullkey, '^\$\.data\.(products|cards|list)\[[0-9]+\]', 0) AS entry,
+             regexp_extract(fullkey, '^\$\.data\.(products|cards|list)\[', 1) AS list
+      FROM c),
+ent AS (SELECT request_seq, fullkey, type FROM n WHERE source = 'content_v2'),
+t AS (
+  SELECT e.request_seq,
+    arg_min(text, (parent, kr)) FILTER (WHERE e.source = 'info_card_json' AND key = 'description') AS t1,
+    arg_min(text, (parent, kr)) FILTER (WHERE e.source = 'content_v2' AND parent = 0
+                                        AND key = 'description') AS t2,
+    arg_min(text, (CASE list WHEN 'products' THEN 1 WHEN 'cards' THEN 2 ELSE 3 END, parent, kr))
+      FILTER (WHERE source = 'content_v2' AND entry <> '' AND ent.type = 'OBJECT'
+              AND length(e.fullkey) > length(entry)) AS t3,
+    arg_min(text, (parent, kr)) FILTER (WHERE source = 'content_v2'
+                                        AND starts_with(e.fullkey, '$.data.')) AS t4,
+    arg_min(text, (parent, kr)) FILTER (WHERE source = 'content_v2') AS t5
+  FROM e LEFT JOIN ent ON ent.request_seq = e.request_seq AND ent.fullkey = e.entry
+  GROUP BY e.request_seq),
+seqs AS (SELECT DISTINCT request_seq FROM fetch_responses)
+SELECT s.request_seq, coalesce(t1, t2, t3, t4, t5) AS description,
+       CASE WHEN t1 IS NOT NULL THEN 1 WHEN t2 IS NOT NULL THEN 2 WHEN t3 IS NOT NULL THEN 3
+            WHEN t4 IS NOT NULL THEN 4 WHEN t5 IS NOT NULL THEN 5 END AS tier
+FROM seqs s LEFT JOIN t USING (request_seq)
+"""
+
+NESTED_TEXT_SQL = rf"""
+WITH w AS (SELECT request_seq, body FROM ({RESPONSE_WINNERS_SQL}) WHERE source = 'content_v2'),
+n AS (SELECT w.request_seq, t.parent, t.key, t.type, t.value->>'$' AS text
+      FROM w, json_tree(w.body) t),
+c AS (SELECT *, {_K_RANK} AS kr FROM n
+      WHERE type = 'VARCHAR' AND key IN ('description', 'descriptionText', 'description_html', 'text')
+        AND regexp_matches(text, '[^{_WS[1:-1]}]'))
+SELECT w.request_seq, arg_min(c.text, (c.parent, c.kr)) AS text
+FROM w LEFT JOIN c USING (request_seq) GROUP BY w.request_seq
+"""
+
+_RECORD_SELECT = """
+  coalesce(f.id, r.v) AS id, f.name, f.brand, f.supplier, d.description, pr.price, pr.sale_price,
+  rt.rating, f.feedbacks, f.category_id, f.category_parent_id, f.root, f.kind_id,
+  struct_pack(card_api := coalesce(w.card, '{}'), info_card_json := coalesce(w.info, '{}'),
+              content_v2 := CASE WHEN d.tier = 1 THEN '{}' ELSE coalesce(w.content, '{}') END)
+    AS sources"""
+
+_RECORD_SOURCES = f"""
+w AS (SELECT request_seq,
+             max(CASE WHEN source = 'card_api' THEN body END) AS card,
+             max(CASE WHEN source = 'info_card_json' THEN body END) AS info,
+             max(CASE WHEN source = 'content_v2' THEN body END) AS content
+      FROM ({RESPONSE_WINNERS_SQL}) GROUP BY request_seq),
+f AS ({CARD_FIELDS_SQL}), pr AS ({PRICES_SQL}), rt AS ({RATING_SQL}), d AS ({DESCRIPTIONS_SQL})"""
+
+_RECORD_JOINS = """
+  LEFT JOIN w ON w.request_seq = r.seq LEFT JOIN f ON f.request_seq = r.seq
+  LEFT JOIN pr ON pr.request_seq = r.seq LEFT JOIN rt ON rt.request_seq = r.seq
+  LEFT JOIN d ON d.request_seq = r.seq"""
+
+ASSEMBLED_SQL = f"""
+WITH r AS (SELECT seq, id AS v FROM ({RESOLVED_IDS_SQL}) WHERE id IS NOT NULL),{_RECORD_SOURCES}
+SELECT r.seq,{_RECORD_SELECT}
+FROM r{_RECORD_JOINS}
+"""
+
+RECORDS_FROM_REFS_SQL = f"""
+WITH a AS ({ASSEMBLED_SQL}), l AS (SELECT seq FROM ref_lines)
+SELECT l.seq, a.id, a.name, a.brand, a.supplier, a.description, a.price, a.sale_price, a.rating,
+       a.feedbacks, a.category_id, a.category_parent_id, a.root, a.kind_id,
+       coalesce(a.sources, struct_pack(card_api := '{{}}', info_card_json := '{{}}',
+                                       content_v2 := '{{}}')) AS sources
+FROM l LEFT JOIN a USING (seq)
+"""
+
+DESCRIPTION_MIX_SQL = f"""
+WITH r AS (SELECT seq FROM ({RESOLVED_IDS_SQL}) WHERE id IS NOT NULL),
+d AS ({DESCRIPTIONS_SQL})
+SELECT d.tier, count(*) AS records FROM r LEFT JOIN d ON d.request_seq = r.seq GROUP BY d.tier
+"""
+
+FALLBACK_REQUESTS_SQL = f"""
+WITH r AS (SELECT seq, id FROM ({RESOLVED_IDS_SQL}) WHERE id IS NOT NULL),
+d AS ({DESCRIPTIONS_SQL})
+SELECT r.seq AS request_seq, r.id AS requested_id FROM r LEFT JOIN d ON d.request_seq = r.seq
+WHERE d.tier IS DISTINCT FROM 1
+"""
