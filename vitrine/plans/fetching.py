@@ -604,3 +604,38 @@ d AS ({DESCRIPTIONS_SQL})
 SELECT r.seq AS request_seq, r.id AS requested_id FROM r LEFT JOIN d ON d.request_seq = r.seq
 WHERE d.tier IS DISTINCT FROM 1
 """
+
+_ID_LINES = f"""
+SELECT seq, CASE WHEN regexp_full_match(s, '[+-]?[0-9]+') THEN TRY_CAST(s AS BIGINT) END AS value
+FROM ({TRIMMED_LINES_SQL}) WHERE s <> ''
+"""
+
+EXTRACTED_RECORDS_SQL = f"""
+WITH v AS ({_ID_LINES}), a AS ({ASSEMBLED_SQL})
+SELECT v.seq,
+       CASE WHEN value > 0 THEN a.id END AS id, CASE WHEN value > 0 THEN a.name END AS name,
+       CASE WHEN value > 0 THEN a.brand END AS brand, CASE WHEN value > 0 THEN a.supplier END AS supplier,
+       CASE WHEN value > 0 THEN a.description END AS description,
+       CASE WHEN value > 0 THEN a.price END AS price, CASE WHEN value > 0 THEN a.sale_price END AS sale_price,
+       CASE WHEN value > 0 THEN a.rating END AS rating, CASE WHEN value > 0 THEN a.feedbacks END AS feedbacks,
+       CASE WHEN value > 0 THEN a.category_id END AS category_id,
+       CASE WHEN value > 0 THEN a.category_parent_id END AS category_parent_id,
+       CASE WHEN value > 0 THEN a.root END AS root, CASE WHEN value > 0 THEN a.kind_id END AS kind_id,
+       CASE WHEN value > 0 THEN a.sources
+            ELSE struct_pack(card_api := '{{}}', info_card_json := '{{}}', content_v2 := '{{}}') END
+         AS sources
+FROM v LEFT JOIN a USING (seq) WHERE value IS NOT NULL
+"""
+
+EXTRACTION_REPORT_SQL = f"""
+WITH v AS ({_ID_LINES}), a AS ({ASSEMBLED_SQL}), pp AS ({PRIMARY_PRODUCTS_SQL}),
+j AS (SELECT v.seq, v.value, a.description, a.sources.card_api AS card, pp.p
+      FROM v LEFT JOIN a USING (seq) LEFT JOIN pp ON pp.request_seq = v.seq)
+SELECT count(*) AS lines, count(*) FILTER (WHERE value IS NULL) AS rejected,
+       count(*) FILTER (WHERE value IS NOT NULL) AS written,
+       count(*) FILTER (WHERE value <= 0) AS invalid_ids,
+       count(*) FILTER (WHERE value > 0 AND json_type(card) = 'OBJECT' AND len(json_keys(card)) > 0
+                        AND p IS NULL) AS no_product,
+       count(*) FILTER (WHERE value > 0 AND description IS NULL) AS no_description
+FROM j
+"""
