@@ -639,3 +639,39 @@ SELECT count(*) AS lines, count(*) FILTER (WHERE value IS NULL) AS rejected,
        count(*) FILTER (WHERE value > 0 AND description IS NULL) AS no_description
 FROM j
 """
+
+BACKFILL_AUDIT_SQL = f"""
+WITH r AS (SELECT seq FROM ({RESOLVED_IDS_SQL}) WHERE id IS NOT NULL),
+pp AS ({PRIMARY_PRODUCTS_SQL}), f AS ({CARD_FIELDS_SQL}), pr AS ({PRICES_SQL}),
+z AS (
+  SELECT request_seq,
+         list_filter(
+           list_transform(
+             CASE WHEN json_type(p, '$.sizes') = 'ARRAY' THEN json_extract(p, '$.sizes[*]') END,
+             lambda e: CASE WHEN json_type(e) = 'OBJECT' AND json_type(e, '$.price') = 'OBJECT' THEN
+               struct_pack(
+                 b := {_jtrunc("json_extract(e, '$.price.basic')")},
+                 t := CASE WHEN {_jfalsy("json_extract(e, '$.price.product')")}
+                           THEN {_jtrunc("json_extract(e, '$.price.total')")}
+                           ELSE {_jtrunc("json_extract(e, '$.price.product')")} END) END),
+           lambda x: x IS NOT NULL AND (x.b IS NOT NULL OR x.t IS NOT NULL))[1] AS z
+  FROM pp WHERE p IS NOT NULL)
+SELECT r.seq, f.price_u, f.sale_price_u, z.z.b AS size_price, z.z.t AS size_sale,
+       pr.price, pr.sale_price
+FROM r JOIN f ON f.request_seq = r.seq JOIN z ON z.request_seq = r.seq
+JOIN pr ON pr.request_seq = r.seq
+WHERE f.price_u IS NULL OR f.sale_price_u IS NULL
+"""
+
+_SCHEMA_TYPE = ("CASE type WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' "
+                "WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' "
+                "ELSE 'number' END")
+
+PAYLOAD_SCHEMA_SQL = f"""
+WITH w AS ({RESPONSE_WINNERS_SQL}),
+n AS (SELECT w.request_seq, w.source, regexp_replace(t.fullkey, '\\[[0-9]+\\]', '[]', 'g') AS path,
+             {_SCHEMA_TYPE} AS json_type
+      FROM w, json_tree(w.body) t)
+SELECT source, path, json_type, count(DISTINCT request_seq) AS documents
+FROM n GROUP BY source, path, json_type
+"""

@@ -688,3 +688,28 @@ p AS (SELECT a.id, a.batch AS loaded_batch, b.batch AS latest_batch, a.price AS
       FROM first a JOIN latest b ON a.id = b.id AND a.r = 1 AND b.r = 1 AND b.batch > a.batch)
 SELECT * FROM p WHERE len(changed) > 0
 """
+
+
+def _extra_text_sql(key: str, t: str = "tj") -> str:
+    j = f"json_extract({t}, '$.{key}')"
+    return (f"CASE WHEN json_type({j}) = 'VARCHAR' THEN json_extract_string({t}, '$.{key}') "
+            f"WHEN json_type({j}) IS NOT NULL AND json_type({j}) <> 'NULL' THEN {j}::VARCHAR END")
+
+
+PROJECT_RAW_SQL = f"""
+WITH v AS ({VALID_ROWS_SQL}),
+x AS (SELECT line_seq, {_trim_sql('line')} AS tj FROM staged_records)
+SELECT v.line_seq, id, name, brand, supplier, description, price, sale_price, rating, feedbacks,
+       category_id, category_parent_id, root, kind_id, {_extra_text_sql('promo_label')} AS promo_label,
+       CAST((row_number() OVER (PARTITION BY batch ORDER BY v.line_seq) - 1) % 10 AS INTEGER) AS shard
+FROM v JOIN x USING (line_seq)
+"""
+
+RAW_LOAD_SQL = f"""
+WITH p AS (SELECT * FROM ({PROJECT_RAW_SQL}) WHERE line_seq IN
+             (SELECT line_seq FROM staged_records WHERE batch = 1)),
+k AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY line_seq DESC) AS r FROM p)
+SELECT id, name, brand, supplier, description, price, sale_price, rating, feedbacks, category_id,
+       category_parent_id, root, kind_id, promo_label, shard
+FROM k WHERE r = 1
+"""
