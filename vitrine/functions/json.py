@@ -66,7 +66,12 @@ def kind(v: Column | str) -> Column:
 
 
 def is_object(v: Column | str) -> Column:
-    return F.coalesce(kind(v) == OBJECT, F.lit(False))
+    """True for a JSON object.
+
+    Reads only the top-level keys (a cast to ``map<string,variant>``), where ``kind`` would
+    describe the whole nested value.
+    """
+    return F.try_variant_get(_col(v), "$", "map<string,variant>").isNotNull()
 
 
 def as_string(v: Column | str) -> Column:

@@ -36,7 +36,7 @@ CARD_COLUMNS = ("id", "name", "brand", "supplier", "price_u", "sale_price_u", "f
 def primary_product(body: Column) -> Column:
     """First JSON object in ``data.products`` of a card body, as a variant; else null."""
     products = J.as_array(J.strict_json(body), "$.data.products")
-    objects = F.filter(products, lambda x: J.kind(x) == J.OBJECT)
+    objects = F.filter(products, lambda x: J.is_object(x))
     return F.get(objects, 0)
 
 
@@ -65,7 +65,7 @@ def resolved_rating(review_rating: Column, rating: Column) -> Column:
 
 def _size_price(entry: Column) -> Column:
     price = J.get(entry, "$.price")
-    qualifies = (J.kind(entry) == J.OBJECT) & (J.kind(price) == J.OBJECT)
+    qualifies = J.is_object(entry) & J.is_object(price)
     product = J.get(price, "$.product")
     basic = J.truncating_number(J.get(price, "$.basic"))
     sale = F.when(J.is_falsy(product), J.truncating_number(J.get(price, "$.total"))) \
@@ -99,7 +99,7 @@ def resolved_prices(price_u: Column, sale_price_u: Column, sizes: Column) -> tup
 def color_names(product: Column) -> Column:
     """Names of object entries of ``colors`` with a non-blank string name, in order."""
     entries = F.coalesce(J.as_array(product, "$.colors"), F.array())
-    names = F.transform(entries, lambda e: F.when(J.kind(e) == J.OBJECT,
+    names = F.transform(entries, lambda e: F.when(J.is_object(e),
                                                    J.as_string(J.get(e, "$.name"))))
     return F.filter(names, lambda n: has_text(n))
 
@@ -112,7 +112,7 @@ def size_labels(product: Column) -> Column:
         name = J.as_string(J.get(e, "$.name"))
         orig = J.as_string(J.get(e, "$.origName"))
         chosen = F.when(has_text(name), name).when(has_text(orig), orig)
-        return F.when(J.kind(e) == J.OBJECT, chosen)
+        return F.when(J.is_object(e), chosen)
 
     return F.filter(F.transform(entries, label), lambda n: n.isNotNull())
 
