@@ -222,9 +222,21 @@ def scan_jsonl(spark: SparkSession, tables: str) -> DataFrame:
     ).orderBy("line_seq")
 
 
+def valid_lines(spark: SparkSession, tables: str, keep_object: bool = False) -> DataFrame:
+    """Valid staged rows, parsed once and checkpointed.
+
+    Numbering positions reads its input three times (range bounds, range counts, rows); the
+    checkpoint holds the small typed rows so the JSON lines are parsed only once.
+    """
+    valid = S.valid_rows(staged(spark, tables))
+    if not keep_object:
+        valid = valid.drop("_object", "line")
+    return valid.checkpoint()
+
+
 def assign_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Round-robin shard of each valid row within its batch, by file position."""
-    valid = S.valid_rows(staged(spark, tables))
+    valid = valid_lines(spark, tables)
     return S.assign_shards(valid).select("line_seq", "batch", "id", "shard")
 
 
@@ -235,7 +247,7 @@ def dedup_keep_last(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def first_lite_rows(spark: SparkSession, tables: str) -> DataFrame:
-    return run_rows(staged(spark, tables), "lite", by=())
+    return run_rows(valid_lines(spark, tables), "lite", by=())
 
 
 def first_lite_load(spark: SparkSession, tables: str) -> DataFrame:
@@ -245,13 +257,13 @@ def first_lite_load(spark: SparkSession, tables: str) -> DataFrame:
 
 def project_mode_lite(spark: SparkSession, tables: str) -> DataFrame:
     """Lite projection of every valid row, with its shard."""
-    sharded = S.assign_shards(S.valid_rows(staged(spark, tables)))
+    sharded = S.assign_shards(valid_lines(spark, tables))
     return S.project_lite(sharded, leading=("line_seq",))
 
 
 def project_mode_raw(spark: SparkSession, tables: str) -> DataFrame:
     """Raw projection of every valid row: typed columns, unknown keys as text, shard."""
-    valid = S.valid_rows(staged(spark, tables))
+    valid = valid_lines(spark, tables, keep_object=True)
     keys = S.discover_extra_keys(valid)
     return S.project_raw(S.assign_shards(valid), keys, leading=("line_seq",))
 
