@@ -6,7 +6,7 @@ matrix product with NumPy (``applyInPandas``, Arrow batches) and emits only its
 neighbours per query.  A final window keeps the best ``k`` over all tiles.  No group holds more
 than two tiles of vectors, whatever the data, and no pair list is ever materialised.
 
-* ``exact_neighbours`` pairs every query tile with every candidate tile.
+* ``exact_neighbours`` compares every pair of tiles once; a tile answers both of its sides.
 * ``approximate_neighbours`` first clusters the vectors (Spark ML k-means); a query is compared
   only with the candidates of its ``probes`` nearest clusters.
 """
@@ -53,32 +53,57 @@ def unit_vectors(embeddings: DataFrame, id_col: str = "id", vec_col: str = "embe
     return out.select("id", F.transform("v", lambda x: x / F.col("n")).alias("vec"))
 
 
+def _top(sims: np.ndarray, qid: np.ndarray, cid: np.ndarray, k: int, out: list) -> None:
+    """Append (query, neighbour, similarity) for each query's best ``k`` candidates.
+
+    Candidates are sorted by id first, so among equal similarities the smaller id wins.
+    """
+    order = np.argsort(cid, kind="stable")
+    sims, cid = sims[:, order], cid[order]
+    kk = min(k, len(cid))
+    for i in range(len(qid)):
+        row = sims[i]
+        for j in np.argsort(-row, kind="stable")[:kk]:
+            if np.isfinite(row[j]):
+                out.append((qid[i], cid[j], float(row[j])))
+
+
 def _kernel(k: int):
+    def run(key, pdf):
+        q = pdf[pdf["_side"] == 0]
+        c = pdf[pdf["_side"] == 1]
+        rows: list = []
+        if not q.empty and not c.empty:
+            qv = np.stack(q["vec"].to_numpy()).astype(np.float64)
+            cv = np.stack(c["vec"].to_numpy()).astype(np.float64)
+            qid = q["id"].to_numpy(dtype=np.int64)
+            cid = c["id"].to_numpy(dtype=np.int64)
+            sims = qv @ cv.T
+            sims[qid[:, None] == cid[None, :]] = -np.inf
+            _top(sims, qid, cid, k, rows)
+            if key[0] != key[1]:
+                # An off-diagonal tile also answers the candidates' side: (a, b) covers (b, a).
+                _top(sims.T.copy(), cid, qid, k, rows)
+        return pd.DataFrame(rows, columns=["id", "neighbor_id", "similarity"])
+
+    return run
+
+
+def _one_sided(k: int):
+    """Tile kernel answering only the query side (query and candidate sets differ)."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         q = pdf[pdf["_side"] == 0]
         c = pdf[pdf["_side"] == 1]
-        if q.empty or c.empty:
-            return pd.DataFrame({"id": [], "neighbor_id": [], "similarity": []})
-        qv = np.stack(q["vec"].to_numpy()).astype(np.float64)
-        cv = np.stack(c["vec"].to_numpy()).astype(np.float64)
-        qid = q["id"].to_numpy(dtype=np.int64)
-        cid = c["id"].to_numpy(dtype=np.int64)
-        sims = qv @ cv.T
-        sims[qid[:, None] == cid[None, :]] = -np.inf
-        kk = min(k, len(cid))
-        out_q, out_c, out_s = [], [], []
-        # Sort candidates by id so that, among equal similarities, the smaller id comes first.
-        order = np.argsort(cid, kind="stable")
-        sims, cid = sims[:, order], cid[order]
-        for i in range(len(qid)):
-            row = sims[i]
-            top = np.argsort(-row, kind="stable")[:kk]
-            for j in top:
-                if np.isfinite(row[j]):
-                    out_q.append(qid[i])
-                    out_c.append(cid[j])
-                    out_s.append(float(row[j]))
-        return pd.DataFrame({"id": out_q, "neighbor_id": out_c, "similarity": out_s})
+        rows: list = []
+        if not q.empty and not c.empty:
+            qv = np.stack(q["vec"].to_numpy()).astype(np.float64)
+            cv = np.stack(c["vec"].to_numpy()).astype(np.float64)
+            qid = q["id"].to_numpy(dtype=np.int64)
+            cid = c["id"].to_numpy(dtype=np.int64)
+            sims = qv @ cv.T
+            sims[qid[:, None] == cid[None, :]] = -np.inf
+            _top(sims, qid, cid, k, rows)
+        return pd.DataFrame(rows, columns=["id", "neighbor_id", "similarity"])
 
     return run
 
@@ -96,11 +121,12 @@ def exact_neighbours(vectors: DataFrame, k: int = 5, tile: int = DEFAULT_TILE) -
     n = vectors.count()
     blocks = max(1, math.ceil(n / tile))
     b = F.pmod(F.xxhash64("id"), F.lit(blocks))
-    every = F.sequence(F.lit(0), F.lit(blocks - 1))
-    queries = vectors.select("id", "vec", b.alias("qb"), F.explode(every).alias("cb"),
+    # Only tiles (qb <= cb) are computed; each answers both of its sides.
+    queries = vectors.select("id", "vec", b.alias("qb"),
+                             F.explode(F.sequence(b, F.lit(blocks - 1))).alias("cb"),
                              F.lit(0).alias("_side"))
-    cands = vectors.select("id", "vec", F.explode(every).alias("qb"), b.alias("cb"),
-                           F.lit(1).alias("_side"))
+    cands = vectors.select("id", "vec", F.explode(F.sequence(F.lit(0), b)).alias("qb"),
+                           b.alias("cb"), F.lit(1).alias("_side"))
     tiles = queries.unionByName(cands).groupBy("qb", "cb").applyInPandas(_kernel(k), NEIGHBOUR_SCHEMA)
     return _best(tiles, k)
 
@@ -174,5 +200,6 @@ def approximate_neighbours(vectors: DataFrame, k: int = 5, clusters: int | None
     d = placed.select("id", "vec", F.explode("home").alias("c")).join(tiles_df, "c")
     d = d.select("id", "vec", "c", F.explode(F.sequence(F.lit(0), F.col("qt") - 1)).alias("qtile"),
                  F.pmod(h, F.col("ct")).alias("ctile"), F.lit(1).alias("_side"))
-    found = q.unionByName(d).groupBy("c", "qtile", "ctile").applyInPandas(_kernel(k), NEIGHBOUR_SCHEMA)
+    found = q.unionByName(d).groupBy("c", "qtile", "ctile").applyInPandas(
+        _one_sided(k), NEIGHBOUR_SCHEMA)
     return _best(found, k)
