@@ -80,3 +80,25 @@ def approx_nearest_index_docs(spark: SparkSession, tables: str) -> DataFrame:
     configure(spark)
     vecs = SIM.unit_vectors(read_table(spark, tables, "item_embeddings")).checkpoint()
     return SIM.approximate_neighbours(vecs, k=5)
+
+
+def _index_docs_sql() -> str:
+    from vitrine.plans.discovery import CATEGORIES_SQL
+    from vitrine.plans.fetching import ASSEMBLED_SQL
+
+    return f"""
+WITH a AS ({ASSEMBLED_SQL}),
+l AS (SELECT id, arg_max(struct_pack(name := name, brand := brand, supplier := supplier,
+                                     description := description, price := price, rating := rating,
+                                     feedbacks := feedbacks, category_id := category_id), seq) AS r
+      FROM a WHERE id IS NOT NULL GROUP BY id),
+c AS (SELECT id, arg_min(name, pos) AS category FROM ({CATEGORIES_SQL}) GROUP BY id),
+e AS (SELECT id, max(embedding) AS embedding FROM item_embeddings WHERE embedding IS NOT NULL
+      GROUP BY id)
+SELECT l.id, concat_ws(chr(10), r.name, r.brand, r.supplier, r.description) AS text_index,
+       r.brand, c.category, CAST(r.price AS DOUBLE) AS price, r.rating, r.feedbacks, e.embedding
+FROM l LEFT JOIN c ON c.id = r.category_id LEFT JOIN e ON e.id = l.id
+"""
+
+
+INDEX_DOCS_SQL = _index_docs_sql()
