@@ -26,3 +26,27 @@ def test_no_row_udfs_and_no_single_partition_window(spark, tables, query):
         if "Window [" in line:
             below = "\n".join(lines[i:i + 4])
             assert "SinglePartition" not in below
+
+
+HOT_KEY_QUERIES = [
+    (loading.dedup_keep_last, "partial_max"),
+    (fetching.resolve_responses, "partial_min"),
+    (fetching.duplicate_refs, "partial_count"),
+    (discovery.collect_catalog_ids, "partial_count"),
+]
+
+
+@pytest.mark.parametrize("query,partial", HOT_KEY_QUERIES, ids=[q[0].__name__ for q in HOT_KEY_QUERIES])
+def test_per_key_rules_combine_before_the_shuffle(spark, tables, query, partial):
+    """A product id holding a large share of rows is reduced on the map side."""
+    assert partial in _plan(query(spark, tables))
+
+
+def test_hot_id_keep_last_is_exact(spark):
+    from vitrine.operators.staging import keep_last
+
+    # Made-up rows: one id holds most of them.
+    rows = [(1, 100, i, f"v{i}") for i in range(3000)] + [(1, i, 5000 + i, "x") for i in range(20)]
+    df = spark.createDataFrame(rows, "batch int, id long, line_seq long, v string").repartition(8)
+    got = {(r.id, r.line_seq, r.v) for r in keep_last(df).collect()}
+    assert got == {(100, 2999, "v2999")} | {(i, 5000 + i, "x") for i in range(20)}
