@@ -83,3 +83,21 @@ def test_match_categories(spark):
     out = {r.lookup_id: (r.status, r.matches, r.category_id) for r in K.match_categories(lookups, cats).collect()}
     assert out == {1: ("ok", 1, 2), 2: ("ambiguous", 2, 1), 3: ("not_found", 0, None),
                    4: ("no_criterion", 0, None), 5: ("no_criterion", 0, None), 6: ("ok", 1, 2)}
+
+
+def test_approximate_distinct_ids_within_bound(spark, tables):
+    from vitrine.plans import discovery
+
+    configure(spark)
+    est = {r.category_id: r.ids_estimate for r in
+           discovery.approx_distinct_ids_per_category(spark, tables).collect()}
+    results = discovery.resolve_catalog_pages(spark, tables).filter("success").collect()
+    exact = {}
+    for r in results:
+        exact.setdefault(r.category_id, set()).update(r.ids)
+    assert set(est) == set(exact)
+    for cat, ids in exact.items():
+        if not ids:
+            assert est[cat] == 0
+        else:
+            assert abs(est[cat] - len(ids)) <= 0.05 * len(ids)
