@@ -5,12 +5,16 @@ Every function takes ``(spark, folder)`` and returns one row per document or pag
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vitrine.llm import pieces, simhash, token_files, url_filter
 from vitrine.llm import quality_rules as rules
-from vitrine.llm import url_filter
 from vitrine.llm.text import documents
 from vitrine.llm.url_filter import ALLOW, BLOCK, UrlRule
+from vitrine.session import work_dir
 
 URL_RULES = (
     UrlRule("org", "/", ALLOW),
@@ -32,3 +36,34 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to crawl or skip each page, by host and path rules, else by the URL model."""
     pages = spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet")
     return url_filter.judge_urls(pages, url_filter.train(spark), URL_RULES)
+
+
+def tokenizer_file(name: str) -> bytes:
+    """A vocabulary file (a few MB) from the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place and checksum in binary token files, as read back from them."""
+    path = work_dir(spark, "token-files")
+    token_files.write_tokens(
+        documents(spark, folder), path, tokenizer_file("byte_bpe_50k.json").decode(), end_id=2)
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", F.expr("cast(length(ids) div 4 as long)").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Length and digests of every document's SentencePiece ids and of what they decode to."""
+    found = pieces.encode_documents(documents(spark, folder), tokenizer_file("piece_bpe_32k.model"))
+    return found.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of near duplicates."""
+    return simhash.near_duplicates(documents(spark, folder), size=3).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

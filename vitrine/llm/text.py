@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.session import checkpoint_root
+
 #: Words are maximal runs of characters other than space, tab, line feed, vertical tab, form
 #: feed and carriage return.
 SPACES = " \t\n\x0b\x0c\r"
@@ -31,3 +33,10 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 def texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text`` (null: empty), whatever other columns ``docs`` has."""
     return docs.select("doc_id", F.coalesce(docs["text"], F.lit("")).alias("text"))
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, so that later steps reread it instead of
+    computing it again, also after executors are lost."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
