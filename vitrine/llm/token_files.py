@@ -47,16 +47,25 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.words = Memo(lambda word: self.encode_words([word])[0])
+        self.words = Memo(self.encode_word, limit=1 << 20)
+        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
+
+    def encode_word(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
 
     def encode_words(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(x.ids, self.kind).tobytes() for x in found]
+        """Ids of words that hold no line end, all in one call with each on a line of its own."""
+        ids = np.array(self.tokenizer.encode("\n".join(words), add_special_tokens=False).ids, self.kind)
+        ends = np.flatnonzero(ids == self.line_end[0]) * self.kind.itemsize
+        data, gap = ids.tobytes(), self.kind.itemsize
+        starts = [0, *(ends + gap).tolist()]
+        return [data[a:b] for a, b in zip(starts, [*ends.tolist(), len(data)])]
 
     def encode(self, text: str) -> bytes:
         words = WORDS.findall(text)
-        new = [word for word in set(words) if word not in self.words]
-        self.words.update(zip(new, self.encode_words(new)))
+        new = [word for word in set(words) if word not in self.words and not word.isspace()]
+        if new and len(self.line_end) == 1:
+            self.words.update(zip(new, self.encode_words(new), strict=True))
         ids = b"".join(map(self.words.__getitem__, words))
         self.words.trim()
         return ids
