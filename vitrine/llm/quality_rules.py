@@ -14,20 +14,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.text import once, words
+from vitrine.llm.text import FUNCTION_WORDS, once, words
 
 SYMBOLS = "[#*$%&|<>]"
 
-#: Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "a", "and", "are", "as", "at", "be", "by", "for", "from", "in", "is", "it", "of", "on", "or",
-    "that", "the", "this", "to", "was", "with",
-    "auf", "das", "dem", "den", "der", "des", "die", "ein", "eine", "für", "ist", "mit", "nicht",
-    "sich", "und", "von", "zu",
-    "au", "avec", "dans", "de", "du", "elle", "en", "est", "et", "la", "le", "les", "par", "pas",
-    "pour", "que", "qui", "sur", "un", "une",
-    "al", "con", "del", "el", "los", "las", "no", "para", "por", "se", "su", "y",
-)
+STOP_WORDS = sorted(set().union(*FUNCTION_WORDS.values()))
 
 
 class Rule(NamedTuple):

@@ -10,8 +10,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import pieces, simhash, token_files, url_filter
+from vitrine.llm import decontamination, licences, line_dedup, pieces, simhash, token_files, url_filter
 from vitrine.llm import quality_rules as rules
+from vitrine.llm import quality_classifier as quality
+from vitrine.llm import toxicity as toxic
+from vitrine.llm.labels import fold, labelled_texts
 from vitrine.llm.text import documents
 from vitrine.llm.url_filter import ALLOW, BLOCK, UrlRule
 from vitrine.session import work_dir
@@ -32,10 +35,13 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
         "base_failed", "kept", "broken_rules")
 
 
+def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to crawl or skip each page, by host and path rules, else by the URL model."""
-    pages = spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet")
-    return url_filter.judge_urls(pages, url_filter.train(spark), URL_RULES)
+    return url_filter.judge_urls(_table(spark, folder, "pages"), url_filter.train(spark), URL_RULES)
 
 
 def tokenizer_file(name: str) -> bytes:
@@ -67,3 +73,40 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and its group of near duplicates."""
     return simhash.near_duplicates(documents(spark, folder), size=3).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def leaked_test_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a test item of the benchmark, with the item."""
+    return decontamination.leaked_items(documents(spark, folder), _table(spark, folder, "benchmark"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without runs of lines that occurred before in the corpus."""
+    return line_dedup.without_repeated_runs(documents(spark, folder)).select("doc_id", "text")
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that documents name."""
+    return licences.licence_notices(documents(spark, folder))
+
+
+def _predicted(scores: DataFrame, folds: int, held_out: int) -> DataFrame:
+    return scores.select(
+        "doc_id", (fold(F.col("doc_id"), folds) == held_out).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality; a fifth of the labels is kept for tests."""
+    docs = documents(spark, folder)
+    sample = labelled_texts(docs, _table(spark, folder, "labels"), "quality",
+                            fold(F.col("doc_id"), 5) != 0, quality.PER_CLASS)
+    return _predicted(quality.score_quality(docs, sample), 5, 0)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic; a quarter of the labels is kept for tests."""
+    docs = documents(spark, folder)
+    sample = labelled_texts(docs, _table(spark, folder, "labels"), "toxic",
+                            fold(F.col("doc_id"), 4) != 2, toxic.PER_CLASS)
+    return _predicted(toxic.score_toxicity(docs, sample), 4, 2)

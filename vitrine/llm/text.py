@@ -14,6 +14,18 @@ from vitrine.session import checkpoint_root
 SPACES = " \t\n\x0b\x0c\r"
 WORD_BREAK = "[ \\t-\\r]+"
 
+#: Frequent function words by language.
+FUNCTION_WORDS = {
+    "en": ("a", "and", "are", "as", "at", "be", "by", "for", "from", "in", "is", "it", "of", "on",
+           "or", "that", "the", "this", "to", "was", "with"),
+    "de": ("auf", "das", "dem", "den", "der", "des", "die", "ein", "eine", "für", "ist", "mit",
+           "nicht", "sich", "und", "von", "zu"),
+    "fr": ("au", "avec", "dans", "de", "du", "elle", "en", "est", "et", "la", "le", "les", "par",
+           "pas", "pour", "que", "qui", "sur", "un", "une"),
+    "es": ("al", "con", "de", "del", "el", "en", "la", "las", "los", "no", "para", "por", "que",
+           "se", "su", "una", "y"),
+}
+
 
 def once(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated a single time per row, however often it is used."""
