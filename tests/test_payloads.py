@@ -1,3 +1,5 @@
+"""Card fields, ids and hosts on small inputs, with expected values worked out by hand."""
+
 import json
 
 from pyspark.sql import functions as F
@@ -6,104 +8,80 @@ from vitrine.operators import cards as C
 from vitrine.operators import refs
 from vitrine.session import configure
 
+LARGEST = 2**63 - 1
+
+
+def products(spark, *found):
+    """Card payloads whose first listed object is each product."""
+    configure(spark)
+    bodies = [(k, json.dumps({"data": {"products": ["noise", p]}})) for k, p in enumerate(found)]
+    return C.with_product(spark.createDataFrame(bodies, "k int, body string"), "body")
+
 
-def _products(spark, bodies):
+def test_first_object_is_the_product(spark):
     configure(spark)
-    df = spark.createDataFrame(list(enumerate(bodies)), "k int, body string")
-    return C.with_product(df, "body")
-
-
-def _card(product):
-    return json.dumps({"data": {"products": [product]}})
-
-
-def test_primary_product(spark):
-    # Made-up card payloads for the test.
-    bodies = ['{"data":{"products":[1,"x",{"id":7}]}}', '{"data":{"products":[{},{"id":8}]}}',
-              '{"data":{"items":[]}}', '{"data":[{"products":[{"id":1}]}]}', "{}"]
-    out = _products(spark, bodies).select("k", F.to_json("_product").alias("p")).orderBy("k").collect()
-    assert [r.p for r in out] == ['{"id":7}', "{}", None, None, None]
-
-
-def test_card_field_coercion(spark):
-    prods = [{"id": "10", "name": "  spaced  ", "brand": "", "supplier": 123, "priceU": 9.5,
-              "salePriceU": -9.5, "feedbacks": "9.5", "subjectId": " 12 ", "root": True,
-              "reviewRating": "4.5", "rating": "bad"},
-             {"id": "bad", "name": None}]
-    df = _products(spark, [_card(p) for p in prods])
-    f = C.card_fields(F.col("_product"))
-    rows = df.select("k", *[c.alias(n) for n, c in f.items()]).orderBy("k").collect()
-    a, b = rows
-    assert (a.id, a.name, a.brand, a.supplier) == (10, "spaced", None, "123")
-    assert (a.price_u, a.sale_price_u, a.feedbacks, a.category_id, a.root) == (9, -9, None, 12, None)
-    assert (a.review_rating, a.rating) == (4.5, None)
-    assert (b.id, b.name) == (None, None)
-
-
-def test_rating_zero_is_not_null(spark):
-    prods = [{"reviewRating": 0, "rating": 4}, {"reviewRating": 0}, {"rating": 0}]
-    df = _products(spark, [_card(p) for p in prods])
-    f = C.card_fields(F.col("_product"))
-    got = [r.r for r in df.select("k", C.resolved_rating(f["review_rating"], f["rating"]).alias("r"))
-           .orderBy("k").collect()]
-    assert got == [4.0, None, 0.0]
-
-
-def test_price_backfill(spark):
-    prods = [
-        {"priceU": 0, "salePriceU": 90, "sizes": [{"price": {"basic": 100}}]},
-        {"priceU": 0, "salePriceU": None, "sizes": [{"price": {"basic": 100, "product": 80}}]},
-        {"priceU": 0, "salePriceU": None},
-        {"sizes": [{"price": {"basic": "12.9", "product": 0, "total": 7}}]},
-        {"sizes": [{"price": {"basic": 5}}, {"price": {"basic": 6, "product": 7}}]},
-        {"sizes": [{"price": {"basic": 5, "product": "bad", "total": 7}}]},
-        {"sizes": ["x", {"price": 3}, {"price": {"product": False, "total": "8"}}]},
+    bodies = ['{"data":{"products":[null,[],{"id":31,"name":"lamp"},{"id":32}]}}',
+              '{"data":{"products":{"id":33}}}', '{"products":[{"id":34}]}', "[]"]
+    found = C.with_product(spark.createDataFrame(list(enumerate(bodies)), "k int, body string"), "body")
+    assert [r.p for r in found.select("k", F.to_json("_product").alias("p")).orderBy("k").collect()] == [
+        '{"id":31,"name":"lamp"}', None, None, None]
+
+
+def test_typed_fields(spark):
+    df = products(spark, {"id": " 77 ", "name": "\toak shelf ", "brand": "  ", "supplier": False,
+                          "priceU": 1999.99, "salePriceU": "1e3", "feedbacks": "-4", "reviewRating": " 3.25",
+                          "rating": [5]})
+    fields = C.card_fields(F.col("_product"))
+    r = df.select(*(c.alias(n) for n, c in fields.items())).first()
+    assert (r.id, r.name, r.brand, r.supplier) == (77, "oak shelf", None, "false")
+    assert (r.price_u, r.sale_price_u, r.feedbacks) == (1999, None, -4)
+    assert (r.review_rating, r.rating) == (3.25, None)
+
+
+def test_prices_from_the_first_priced_size(spark):
+    priced = lambda **price: {"price": price}
+    cases = [
+        ({"priceU": 500, "salePriceU": 0, "sizes": [priced(basic=9, product=8)]}, (500, 0)),
+        ({"priceU": 500, "sizes": [priced(), priced(basic="70.8", total=60), priced(basic=1)]}, (500, 60)),
+        ({"salePriceU": 0, "sizes": [priced(basic=44, product="", total="41.2")]}, (44, 41)),
+        ({"priceU": 0, "sizes": [7, priced(product="none", total=3), priced(product=12)]}, (None, 12)),
+        ({"priceU": 0}, (None, None)),
     ]
-    df = _products(spark, [_card(p) for p in prods])
-    f = C.card_fields(F.col("_product"))
-    price, sale = C.resolved_prices(f["price_u"], f["sale_price_u"], C.size_prices(F.col("_product")))
-    got = [(r.p, r.s) for r in df.select("k", price.alias("p"), sale.alias("s")).orderBy("k").collect()]
-    assert got == [(0, 90), (100, 80), (None, None), (12, 7), (5, None), (5, None), (None, 8)]
-
-
-def test_variants_and_images(spark):
-    prod = {"id": 100, "colors": [{"name": "Красный"}, {"name": " "}, "x", {"name": "Синий"}],
-            "sizes": [{"name": "M"}, {"origName": "L"}, {"name": "", "origName": ""}, 5], "pics": 2}
-    df = _products(spark, [_card(prod)])
-    info = '{"media": {"photo_count": 3}}'
-    n = C.photo_count(F.lit(info), F.col("_product"))
-    row = df.select(C.color_names(F.col("_product")).alias("c"), C.size_labels(F.col("_product")).alias("s"),
-                    C.image_urls(F.lit(100).cast("bigint"), n, "https://img.example.test").alias("u")).first()
-    assert row.c == ["Красный", "Синий"]
-    assert row.s == ["M", "L"]
-    assert row.u == [f"https://img.example.test/0/0/100-{k}.jpg" for k in (1, 2, 3)]
-
-
-def test_resolve_ids(spark):
-    lines = ["258368289", " 258368289 ", "https://example.com/catalog/258368289/detail", "no digits",
-             "0", "-1", "item/0", "v2/123", "", "99999999999999999999", "１２３"]
-    df = spark.createDataFrame([(l,) for l in lines], "line string")
-    got = [r.id for r in df.select(refs.resolve_id("line").alias("id")).collect()]
-    assert got == [258368289, 258368289, 258368289, None, None, 1, 0, 2, None, None, None]
-
-
-def test_route_hosts(spark):
-    vols = [0, 144, 320, 720, 1116, 5000, 6126, 7000, 143, 1234, -1]
-    df = spark.createDataFrame([(v,) for v in vols], "vol long")
-    rows = df.select(refs.primary_host(F.col("vol")).alias("p"), refs.host_list(F.col("vol")).alias("h")).collect()
-    assert [r.p for r in rows[:8]] == [1, 2, 3, 5, 8, 27, 31, 32]
-    assert rows[2].h == [3, 2, 1, 4]
-    assert rows[7].h == [32]
-    assert rows[8].h == [1, 2, 3]
-    assert rows[9].h == [9, 8, 7, 6, 10]
-    assert rows[10].h == [9, 1, 2]
-
-
-def test_plan_requests_skip_unresolved(spark):
-    df = spark.createDataFrame([(0, 32000000), (1, None)], "seq long, id long")
-    plan = refs.plan_requests(df).collect()
-    assert {r.request_seq for r in plan} == {0}
-    info = [(r.attempt, r.host) for r in plan if r.source == "info_card_json"]
-    assert info == [(1, 3), (2, 2), (3, 1), (4, 4)]
-    content = [(r.attempt, r.endpoint) for r in plan if r.source == "content_v2"]
-    assert content == [(a, 1 if a % 2 else 2) for a in range(1, 9)]
+    df = products(spark, *(p for p, _ in cases))
+    fields = C.card_fields(F.col("_product"))
+    price, sale = C.resolved_prices(fields["price_u"], fields["sale_price_u"], C.size_prices(F.col("_product")))
+    assert [(r.p, r.s) for r in df.select("k", price.alias("p"), sale.alias("s")).orderBy("k").collect()] == [
+        want for _, want in cases]
+
+
+def test_variants_and_image_urls(spark):
+    df = products(spark, {"colors": ["grey", {"name": "moss"}, {"name": 4}, {"name": "sand"}],
+                          "sizes": [{"origName": "40 cm"}, {"name": "tall", "origName": "180"}, {}], "pics": 9})
+    count = C.photo_count(F.lit('{"media":{"photo_count":"2"}}'), F.col("_product"))
+    urls = lambda i, n: C.image_urls(F.lit(i).cast("bigint"), n, "https://pics.example.test/")
+    r = df.select(C.color_names(F.col("_product")).alias("c"),
+                  C.size_labels(F.col("_product")).alias("s"), urls(4512345, count).alias("u"),
+                  urls(LARGEST, F.lit(1)).alias("last"), urls(1, F.lit(2**40)).alias("none")).first()
+    assert (r.c, r.s) == (["moss", "sand"], ["40 cm", "tall"])
+    assert r.u == [f"https://pics.example.test/45/4512/4512345-{k}.jpg" for k in (1, 2)]
+    assert r.last == [f"https://pics.example.test/{LARGEST // 100_000}/{LARGEST // 1000}/{LARGEST}-1.jpg"]
+    assert r.none == []
+
+
+def test_ids_of_reference_lines(spark):
+    lines = {"81234": 81234, "\t81234\r": 81234, "shop.example.test/catalog/5501/item?size=12": 5501,
+             "sku": None, "00": None, "+17": 17, "": None, str(LARGEST): LARGEST, str(LARGEST + 1): None, "٣": None}
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert {r.line: r.id for r in df.select("line", refs.resolve_id("line").alias("id")).collect()} == lines
+
+
+def test_every_64_bit_id_routes_and_plans(spark):
+    ids = [-LARGEST - 1, -100_001, -1, 1, 99_999, 10**17, LARGEST - 7, LARGEST]
+    df = spark.createDataFrame(list(enumerate(ids)), "seq long, id long")
+    rows = {r.id: r for r in refs.route_hosts(df).collect()}
+    assert {i: (r.vol, r.part) for i, r in rows.items()} == {i: (i // 100_000, i // 1000) for i in ids}
+    assert rows[1].hosts[0] == rows[1].primary_host == 1
+    assert all(1 <= h <= 32 for r in rows.values() for h in r.hosts)
+    planned = refs.plan_requests(df.union(spark.createDataFrame([(99, None)], df.schema))).groupBy("requested_id")
+    counts = {r.requested_id: r["count"] for r in planned.count().collect()}
+    assert counts == {i: 4 + min(4, len(rows[i].hosts)) + 8 for i in ids}

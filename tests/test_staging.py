@@ -84,12 +84,12 @@ def test_interrupted_run_is_recovered(spark):
     _load(spark, ds, [(1, 10)], "a", False, 0)
     lines = _lines(spark, [_rec(5, 50)], start=10)
     try:
-        ingest_run(lines, ds, "b", append=True, stop_before_ledger=True)
+        ingest_run(lines, ds, "b", append=True, stop_before="ledger")
     except InterruptedRun:
         pass
     assert ds.pending_runs() == ["b"]
     again = ingest_run(lines, ds, "b", append=True)
-    assert again.appended == 0
+    assert again.valid == 1
     ids = sorted(r.id for r in read_dataset(spark, ds.path, S.LITE_SCHEMA).collect())
     assert ids == [1, 5]
     assert sorted(r.id for r in ds.ledger().collect()) == ["1", "5"]

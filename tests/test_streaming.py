@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from vitrine.operators import catalog as K
@@ -11,8 +12,8 @@ from vitrine.plans import loading
 from vitrine.session import configure, work_dir
 from vitrine.sources.dataset import ProductDataset, read_dataset
 from vitrine.sources.tables import read_table, table_path
-from vitrine.streaming.discovery import run_stream_discovery
-from vitrine.streaming.responses import run_stream_resolution
+from vitrine.streaming.discovery import run_stream_discovery, stream_discover_ids
+from vitrine.streaming.responses import run_stream_resolution, stream_resolve_responses
 
 
 def _land_in_parts(tables, name, folder, parts, only=None):
@@ -71,3 +72,58 @@ def test_stream_ingest_equals_sequential_runs(spark, tables):
     assert rows(streamed) == rows(batch) == rows(resumed)
     ids = [r.id for r in streamed.collect()]
     assert len(ids) == len(set(ids))
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()))
+
+
+def test_runs_load_whole_from_a_folder_of_files_after_any_stops(spark, tables, tmp_path):
+    """Every run's lines come in several files and micro-batches, and loads stop twice in a row."""
+    configure(spark)
+    lines = read_table(spark, tables, "staged_records")
+    landing = str(tmp_path / "landing")
+    lines.repartition(5).write.parquet(table_path(landing, "staged_records"))
+    read_table(spark, tables, "loaded_ids").write.parquet(table_path(landing, "loaded_ids"))
+    whole = ProductDataset(spark, work_dir(spark, "test-whole") + "/dataset")
+    loading.sequential_runs(spark, tables, whole)
+    want = _rows(read_dataset(spark, whole.path, loading.LITE_WITH_BATCH))
+    report = lambda ds: _rows(ds.reports().drop("run"))
+    ds = ProductDataset(spark, work_dir(spark, "test-stops") + "/dataset")
+    load = lambda **stop: loading.ingest_stream(
+        spark, landing, ds, str(tmp_path / "checkpoint"), maxFilesPerTrigger="2", **stop)
+    for run, step in ((1, "data"), (1, "data"), (1, "ledger"), (2, "ledger"), (2, "rejects"), (2, "report"),
+                      (3, "data"), (3, "done")):
+        with pytest.raises(loading.InterruptedRun):
+            load(stop_run=run, stop_before=step)
+    load()
+    load()
+    assert _rows(read_dataset(spark, ds.path, loading.LITE_WITH_BATCH)) == want
+    assert report(ds) == report(whole)
+    assert _rows(ds.ledger().distinct()) == _rows(whole.ledger().distinct())
+
+
+def test_run_stopped_before_its_data_loads_after_a_later_run(spark, tables):
+    configure(spark)
+    lines = read_table(spark, tables, "staged_records")
+    ds = ProductDataset(spark, work_dir(spark, "test-order") + "/dataset")
+    load = lambda batch, **stop: loading.ingest_run(
+        lines.filter(F.col("batch") == batch), ds, f"run-{batch}", append=True, keep_batch=True, batch=batch, **stop)
+    with pytest.raises(loading.InterruptedRun):
+        load(2, stop_before="data")
+    load(3)
+    assert ds.pending_runs() == ["run-2"]
+    load(2)
+    valid = loading.filter_valid(spark, tables).filter("batch in (2, 3)").select("id").distinct()
+    assert _rows(read_dataset(spark, ds.path, loading.LITE_WITH_BATCH).select("id")) == _rows(valid)
+    assert ds.pending_runs() == []
+
+
+def test_other_streams_read_a_folder_of_files(spark, tables, tmp_path):
+    configure(spark)
+    landing = str(tmp_path / "landing")
+    for name in ("fetch_responses", "catalog_pages"):
+        read_table(spark, tables, name).repartition(4).write.parquet(table_path(landing, name))
+    for stream in (stream_resolve_responses, stream_discover_ids):
+        found = _rows(stream(spark, landing))
+        assert found and found == _rows(stream(spark, tables))

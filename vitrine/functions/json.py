@@ -42,14 +42,23 @@ def evaluated_once(c: Column) -> Column:
 def strict_json(text: Column | str) -> Column:
     """Parse text holding exactly one JSON value; anything else gives SQL null.
 
-    ``try_parse_json`` ignores trailing text, so the value is wrapped in brackets and the
-    resulting array must hold exactly one element.  Blank text gives an empty array and is
-    rejected as well.  A JSON ``null`` is returned as a variant null, not SQL null.
+    ``try_parse_json`` ignores trailing text, so the value is put in an array before a hash of
+    the text.  Only if the text is one value does the hash come second and last: a bracket in
+    the text that closes the array early leaves it out, and a second value moves it.  Blank
+    text is rejected as well.  A JSON ``null`` is returned as a variant null, not SQL null.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
+    text = _col(text)
+    mark = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
-    return F.when(first.isNotNull() & second.isNull(), first)
+    alone = (F.try_variant_get(wrapped, "$[1]", "bigint") == mark) & F.try_variant_get(
+        wrapped, "$[2]", "variant").isNull()
+    return F.when(first.isNotNull() & alone, first)
+
+
+def opens_object(text: Column | str) -> Column:
+    """Whether valid JSON text is an object: its first character after JSON white space is ``{``."""
+    return F.ltrim(_col(text), F.lit(" \t\r\n")).startswith("{")
 
 
 def get(v: Column | str, path: str) -> Column:

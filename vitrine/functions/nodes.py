@@ -40,6 +40,10 @@ NODE_FIELDS = [
 ]
 
 
+# Nodes held in memory before they are passed on, however many nodes a document has.
+NODES_AT_ONCE = 50_000
+
+
 class _Number(str):
     """Marks a JSON number while keeping its text exactly as written."""
 
@@ -55,6 +59,11 @@ def load_json(text: str):
     )
 
 
+def _plain(value):
+    """Text with half surrogate pairs replaced by ``?``, as the JVM writes them."""
+    return value.encode("utf-8", "replace").decode("utf-8") if isinstance(value, str) else value
+
+
 def _escape(member: str) -> str:
     return member.replace("~", "~0").replace("/", "~1")
 
@@ -128,13 +137,19 @@ def explode_nodes(
                     continue
                 prefix = tuple(col[i] for col in key_values)
                 seen: set[tuple[str, str]] = set()
-                for node in walk(doc, wanted):
+                nodes = walk(doc, wanted)
+                if "\\u" in text:
+                    nodes = (tuple(map(_plain, node)) for node in nodes)
+                for node in nodes:
                     if distinct_paths:
                         sig = (node[5], node[6])
                         if sig in seen:
                             continue
                         seen.add(sig)
                     rows.append(prefix + node)
+                    if len(rows) >= NODES_AT_ONCE:
+                        yield pd.DataFrame.from_records(rows, columns=keys + names)
+                        rows = []
             yield pd.DataFrame.from_records(rows, columns=keys + names)
 
     return df.select(*keys, body).mapInPandas(run, out_schema)

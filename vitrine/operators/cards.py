@@ -131,11 +131,11 @@ DEFAULT_IMAGE_BASE = "https://images.example.test"
 
 
 def image_urls(id_col: Column, n: Column, base: str = DEFAULT_IMAGE_BASE) -> Column:
-    """``<base>/<vol>/<part>/<id>-<k>.jpg`` for k = 1..n; an empty list when n <= 0."""
+    """``<base>/<vol>/<part>/<id>-<k>.jpg`` for k = 1..n; an empty list when n <= 0 or beyond 32 bits."""
     vol = floor_div(id_col, 100_000).cast("bigint").cast("string")
     prt = floor_div(id_col, 1_000).cast("bigint").cast("string")
     prefix = F.concat(F.lit(base.rstrip("/")), F.lit("/"), vol, F.lit("/"), prt, F.lit("/"),
                       id_col.cast("string"), F.lit("-"))
-    urls = F.transform(F.sequence(F.lit(1).cast("bigint"), n.cast("bigint")),
+    urls = F.transform(F.sequence(F.lit(1).cast("bigint"), F.coalesce(n.try_cast("int"), F.lit(0)).cast("bigint")),
                        lambda k: F.concat(prefix, k.cast("string"), F.lit(".jpg")))
-    return F.when(n > 0, urls).otherwise(F.array().cast("array<string>"))
+    return F.when(n.try_cast("int") > 0, urls).otherwise(F.array().cast("array<string>"))

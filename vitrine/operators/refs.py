@@ -50,7 +50,8 @@ def resolve_id(line: Column | str) -> Column:
 
 def floor_div(x: Column, d: int) -> Column:
     """Integer division rounding toward negative infinity, exact for all 64-bit values."""
-    return (x - F.pmod(x, F.lit(d))) / F.lit(d)
+    whole = F.call_function("div", x, F.lit(d))
+    return F.when(x % F.lit(d) < 0, whole - 1).otherwise(whole)
 
 
 def volume(id_col: Column) -> Column:
@@ -80,10 +81,9 @@ def primary_host(vol: Column) -> Column:
 
 def host_list(vol: Column) -> Column:
     """Ordered storage hosts for a volume: the primary host, then nearby guesses in 1..32."""
-    base = F.greatest(F.lit(1), floor_div(vol + F.lit(VOLUMES_PER_HOST_GUESS - 1),
-                                          VOLUMES_PER_HOST_GUESS).cast("int"))
-    guesses = F.array(*[(base + F.lit(o)).cast("int") for o in NEIGHBOUR_OFFSETS])
-    in_range = F.filter(guesses, lambda h: (h >= 1) & (h <= MAX_HOST))
+    base = F.greatest(F.lit(1), floor_div(vol + F.lit(VOLUMES_PER_HOST_GUESS - 1), VOLUMES_PER_HOST_GUESS))
+    guesses = F.array(*[base + F.lit(o) for o in NEIGHBOUR_OFFSETS])
+    in_range = F.filter(guesses, lambda h: (h >= 1) & (h <= MAX_HOST)).cast("array<int>")
     hosts = F.array_distinct(F.concat(F.array(primary_host(vol)), in_range))
     return F.when(vol < 0, F.array(*[F.lit(h) for h in NEGATIVE_VOLUME_HOSTS])).otherwise(hosts)
 

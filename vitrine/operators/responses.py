@@ -27,7 +27,7 @@ def succeeded(status: Column | str = "status", body: Column | str = "body") -> C
 
 def object_text(body: Column) -> Column:
     """The body itself when it is a JSON object, else ``'{}'`` (bodies are valid JSON here)."""
-    return F.when(F.ltrim(body).startswith("{"), body).otherwise(F.lit(EMPTY_OBJECT))
+    return F.when(J.opens_object(body), body).otherwise(F.lit(EMPTY_OBJECT))
 
 
 def resolve_responses(responses: DataFrame) -> DataFrame:
@@ -85,26 +85,24 @@ def stacked_bodies(wide: DataFrame, sources=SOURCES) -> DataFrame:
 
 
 def distinct_attempts(responses: DataFrame) -> DataFrame:
-    """Landed rows with exact repeats removed.
+    """Landed rows with exact repeats removed, and ``ok`` for success in place of the body.
 
-    Rows are compared on every column, with the body represented by its SHA-256 digest and
-    length, so the shuffle carries 40 bytes per body instead of the body text.
+    Success is worked out first, so the shuffle carries a SHA-256 digest and the length of each
+    body instead of its text.
     """
-    keyed = responses.withColumn("_digest", F.sha2(F.col("body"), 256)).withColumn(
-        "_len", F.length("body")
-    )
-    keys = [c for c in responses.columns if c != "body"] + ["_digest", "_len"]
-    return keyed.dropDuplicates(keys).drop("_digest", "_len")
+    light = responses.select(
+        *(c for c in responses.columns if c != "body"), J.evaluated_once(succeeded()).alias("ok"),
+        F.sha2(F.col("body"), 256).alias("_digest"), F.length("body").alias("_len"))
+    return light.dropDuplicates().drop("_digest", "_len")
 
 
 def success_by_attempt(responses: DataFrame) -> DataFrame:
     """Per (source, attempt): attempts, successes, success rate and transport errors."""
     rows = distinct_attempts(responses.select(
         "request_seq", "requested_id", "source", "attempt", "status", "body", "fetched_at"))
-    flagged = rows.withColumn("_ok", J.evaluated_once(succeeded()))
-    agg = flagged.groupBy("source", "attempt").agg(
+    agg = rows.groupBy("source", "attempt").agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.count_if(F.col("_ok")).alias("successes"),
+        F.count_if(F.col("ok")).alias("successes"),
         F.count_if(F.col("status").isNull()).alias("transport_errors"),
     )
     return agg.select(

@@ -247,7 +247,7 @@ def build_image_urls(spark: SparkSession, tables: str, base: str = C.DEFAULT_IMA
     d = _details(spark, tables).filter(F.col("id").isNotNull())
     n = C.photo_count(F.col("info_card_json_body"), F.col("_product"))
     return d.select(
-        "seq", "id", n.cast("int").alias("photo_count"),
+        "seq", "id", n.try_cast("int").alias("photo_count"),
         C.image_urls(F.col("id"), n, base).alias("image_urls"),
     )
 

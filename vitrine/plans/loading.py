@@ -29,14 +29,18 @@ from vitrine.operators.ledger import ledger_ids
 from vitrine.session import checkpoint_root, configure, work_dir
 from vitrine.sources import storage
 from vitrine.sources.dataset import ProductDataset, read_dataset, write_dataset
-from vitrine.sources.tables import read_table, read_stream_table
+from vitrine.sources.tables import SCHEMAS, read_stream_table, read_table, table_path
 
 LITE_WITH_BATCH = T.StructType(S.LITE_SCHEMA.fields + [T.StructField("batch", T.IntegerType())])
 REJECT_COLUMNS = ("line_seq", "batch", "file_name", "line", "outcome")
 
 
 class InterruptedRun(RuntimeError):
-    """Raised by a run asked to stop between its data write and its ledger update."""
+    """Raised by a run that was asked to stop before one of its steps."""
+
+
+#: The steps of an append run that change stored state, in order.
+STEPS = ("data", "ledger", "rejects", "report", "done")
 
 
 def raw_schema(extra_keys: Sequence[str], partition_by: Sequence[str] = ()) -> T.StructType:
@@ -111,15 +115,20 @@ def ingest_run(
     keep_batch: bool = False,
     batch: int | None = None,
     seed_ledger: DataFrame | None = None,
-    stop_before_ledger: bool = False,
+    stop_before: str | None = None,
 ) -> RunReport | None:
     """Load one run of staged lines into ``dataset``; returns its counts.
 
     ``append=False`` replaces the dataset and its ledger.  ``seed_ledger`` supplies ids loaded
     elsewhere when the dataset has no ledger yet.  A run already marked done is skipped, so
-    replaying it adds nothing.  ``stop_before_ledger`` raises ``InterruptedRun`` after the data
-    write, leaving the run pending (used to exercise recovery).
+    replaying it adds nothing; one that stopped is run again and adds what is missing.
+    ``stop_before`` names one of ``STEPS`` and raises ``InterruptedRun`` before it, to exercise
+    that.
     """
+    def reached(step: str) -> None:
+        if step == stop_before:
+            raise InterruptedRun(f"{run} before {step}")
+
     spark = lines.sparkSession
     checkpoint_root(spark)
     if append and run in done_runs(dataset):
@@ -153,19 +162,25 @@ def ingest_run(
         F.count_if(F.col("outcome") == "valid").alias("valid"),
     ).first()
     if append:
+        dataset.mark_pending(run)
+        reached("data")
+        write_dataset(new, dataset.path, append=True, codec=codec, partition_by=partition_by)
+        reached("ledger")
         if appended > 0:
-            dataset.mark_pending(run)
-            write_dataset(new, dataset.path, append=True, codec=codec, partition_by=partition_by)
-            if stop_before_ledger:
-                raise InterruptedRun(run)
             dataset.append_ledger(new.select("id"))
+        if keep_batch and batch is not None:  # with what an interrupted attempt had written
+            stored = read_dataset(spark, dataset.path, schema).filter(F.col("batch") == batch)
+            appended = stored.join(parsed.select("id").distinct(), "id", "left_semi").count()
     else:
         write_dataset(new, dataset.path, append=False, codec=codec, partition_by=partition_by)
         dataset.write_ledger(new.select("id"))
     report = RunReport(run, batch, counts["lines"], counts["rejected"], counts["valid"], appended)
     rejects = parsed.filter(~F.col("outcome").isin("blank", "valid")).select(*REJECT_COLUMNS)
-    dataset.add_rejects(rejects.withColumn("run", F.lit(run)))
-    dataset.add_report(report.as_row())
+    reached("rejects")
+    dataset.set_rejects(run, rejects)
+    reached("report")
+    dataset.set_report(report.as_row())
+    reached("done")
     dataset.mark_done(run)
     return report
 
@@ -336,8 +351,10 @@ def stale_loaded_products(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def scan_ledger(spark: SparkSession, tables: str) -> DataFrame:
-    """The id ledger as a set of text ids."""
+    """The id ledger as a set of text ids; empty if there is no ledger."""
     configure(spark)
+    if not storage.exists(spark, table_path(tables, "loaded_ids")):
+        return spark.createDataFrame([], SCHEMAS["loaded_ids"])
     return ledger_ids(read_table(spark, tables, "loaded_ids"))
 
 
@@ -375,15 +392,18 @@ def load_products_raw(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sequential_runs(spark: SparkSession, tables: str, dataset: ProductDataset,
-                    stop_run: int | None = None) -> None:
-    """Load every staged batch in ascending order as one append run each."""
+                    stop_run: int | None = None, stop_before: str = "ledger") -> None:
+    """Load every staged batch in ascending order as one append run each.
+
+    ``stop_run`` stops that run before one of its steps."""
     configure(spark)
     seed = ledger_ids(read_table(spark, tables, "loaded_ids"))
     lines = read_table(spark, tables, "staged_records")
     batches = [r["batch"] for r in lines.select("batch").distinct().orderBy("batch").collect()]
     for b in batches:
         ingest_run(lines.filter(F.col("batch") == b), dataset, f"batch-{b}", append=True,
-                   keep_batch=True, batch=b, seed_ledger=seed, stop_before_ledger=(b == stop_run))
+                   keep_batch=True, batch=b, seed_ledger=seed,
+                   stop_before=stop_before if b == stop_run else None)
 
 
 def update_ledger(spark: SparkSession, tables: str) -> DataFrame:
@@ -430,29 +450,40 @@ def write_partitioned(spark: SparkSession, tables: str,
 # ---------------------------------------------------------------- streaming load
 
 def ingest_stream(spark: SparkSession, tables: str, dataset: ProductDataset, checkpoint: str,
-                  stop_run: int | None = None) -> None:
+                  stop_run: int | None = None, stop_before: str = "ledger", **source_options: str) -> None:
     """Run the streaming load until the staged lines available now are loaded.
 
-    Each micro-batch's lines are grouped by ``batch`` and loaded run by run in ascending
-    order; a run must land within one micro-batch.  Restarting from ``checkpoint`` replays an
-    unfinished micro-batch; finished runs are skipped and a pending run triggers a ledger
-    rebuild, so a replay never duplicates or loses products.
+    Micro-batches only land their lines, each in a folder of its own that a replay replaces.
+    Then every ``batch`` value with lines that no finished run has read is loaded as one run,
+    in ascending order, however many files and micro-batches its lines came in.  Lines that
+    land after their run was loaded form a further run of that ``batch`` at the next start.
     """
     configure(spark)
     seed = ledger_ids(read_table(spark, tables, "loaded_ids")).checkpoint()
+    landed = f"{dataset.state}/landed"
 
-    def load(micro: DataFrame, epoch: int) -> None:
-        batches = [r["batch"] for r in micro.select("batch").distinct().orderBy("batch").collect()]
-        for b in batches:
-            ingest_run(micro.filter(F.col("batch") == b), dataset, f"batch-{b}", append=True,
-                       keep_batch=True, batch=b, seed_ledger=seed,
-                       stop_before_ledger=(b == stop_run))
+    def land(micro: DataFrame, epoch: int) -> None:
+        micro.write.mode("overwrite").parquet(f"{landed}/epoch={epoch}")
 
-    stream = read_stream_table(spark, tables, "staged_records")
-    query = (stream.writeStream.foreachBatch(load)
+    query = (read_stream_table(spark, tables, "staged_records", **source_options)
+             .writeStream.foreachBatch(land)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    if not storage.has_data(spark, landed):
+        return
+    lines = spark.read.schema(T.StructType(
+        [*SCHEMAS["staged_records"].fields, T.StructField("epoch", T.LongType())])).parquet(landed)
+    loaded: dict[int, int] = {}
+    for run in done_runs(dataset):
+        batch, epoch = map(int, run.removeprefix("batch-").split("-to-"))
+        loaded[batch] = max(epoch, loaded.get(batch, -1))
+    for batch, last in sorted(map(tuple, lines.groupBy("batch").agg(F.max("epoch")).collect())):
+        if last > loaded.get(batch, -1):
+            own = lines.filter((F.col("batch") == batch) & (F.col("epoch") > loaded.get(batch, -1)))
+            ingest_run(own.drop("epoch"), dataset, f"batch-{batch}-to-{last}", append=True,
+                       keep_batch=True, batch=batch, seed_ledger=seed,
+                       stop_before=stop_before if batch == stop_run else None)
 
 
 def stream_ingest_products(spark: SparkSession, tables: str) -> DataFrame:
@@ -469,9 +500,8 @@ def resume_load_after_crash(spark: SparkSession, tables: str) -> DataFrame:
     ds = ProductDataset(spark, base + "/dataset")
     try:
         ingest_stream(spark, tables, ds, base + "/checkpoint", stop_run=2)
-    except Exception as exc:  # the stream fails with the interrupted run as its cause
-        if "InterruptedRun" not in repr(exc) and "batch-2" not in str(exc):
-            raise
+    except InterruptedRun:
+        pass  # what a crash leaves behind
     ingest_stream(spark, tables, ds, base + "/checkpoint")
     return read_dataset(spark, ds.path, LITE_WITH_BATCH)
 

@@ -48,21 +48,16 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """Parquet data files under a folder tree, skipping hidden and underscore entries."""
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a folder tree holds a data file; names that start with ``_`` or ``.`` don't count."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
-        return []
-    found = []
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        status = it.next()
-        rel = status.getPath().toString()
-        name = status.getPath().getName()
-        if name.startswith(("_", ".")):
-            continue
-        parts = rel[len(p.toString()):].split("/")
-        if any(seg.startswith(("_", ".")) for seg in parts if seg):
-            continue
-        found.append(rel)
-    return found
+        return False
+    hidden = lambda status: status.getPath().getName().startswith(("_", "."))
+    folders = [p]
+    while folders:
+        found = [status for status in fs.listStatus(folders.pop()) if not hidden(status)]
+        if any(status.isFile() for status in found):
+            return True
+        folders += [status.getPath() for status in found]
+    return False

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from vitrine.sources import storage
+
 REF_LINES = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("list_name", T.StringType()),
@@ -76,32 +78,24 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows carry raw payload text; parsing them is the CPU-heavy part of most jobs.
-PAYLOAD_TABLES = ("fetch_responses", "staged_records", "catalog_pages", "category_list")
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one landed table from ``folder`` with its declared schema.
-
-    A payload table stored in fewer read splits than the cluster has cores (a few small
-    files) is spread round-robin over the cores, so its JSON parsing runs in parallel.  Large
-    tables arrive in many splits and are left as read, with no extra shuffle.
-    """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-    if name in PAYLOAD_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    """Read one landed table (a file or a folder of files) with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def read_stream_table(spark: SparkSession, folder: str, name: str, **options: str) -> DataFrame:
     """Read one landed table as a stream of new files, with its declared schema.
 
-    The folder is watched and only files named like the table are taken, so a landing folder
-    that holds several tables can feed several streams.
+    A table that is a folder is watched itself, and all its files belong to the table.  Else
+    ``folder`` is watched for files named like the table, so that one landing folder can feed
+    several streams.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
+    own = table_path(folder, name)
+    if storage.is_dir(spark, own):
+        folder = own
+    else:
+        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.parquet(folder)

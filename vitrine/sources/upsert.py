@@ -34,7 +34,7 @@ class UpsertTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """Current rows: the latest written value of every key (only epochs < ``before``)."""
-        if not storage.data_files(self.spark, self.path):
+        if not storage.has_data(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
         log_schema = T.StructType(self.schema.fields + [T.StructField("epoch", T.LongType())])
         log = self.spark.read.schema(log_schema).parquet(self.path)
