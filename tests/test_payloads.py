@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import cards as C
 from vitrine.operators import refs
+from vitrine.plans import fetching
 from vitrine.session import configure
 
 LARGEST = 2**63 - 1
@@ -85,3 +86,17 @@ def test_every_64_bit_id_routes_and_plans(spark):
     planned = refs.plan_requests(df.union(spark.createDataFrame([(99, None)], df.schema))).groupBy("requested_id")
     counts = {r.requested_id: r["count"] for r in planned.count().collect()}
     assert counts == {i: 4 + min(4, len(rows[i].hosts)) + 8 for i in ids}
+
+
+def test_extended_records(spark, tables):
+    records = {r.seq: r for r in fetching.enrich_records_with_variants(spark, tables).collect()}
+    plain = {r.seq: r for r in fetching.assemble_products(spark, tables).collect()}
+    variants = {r.request_seq: r for r in fetching.extract_variants(spark, tables).collect()}
+    urls = {r.seq: r.image_urls for r in fetching.build_image_urls(spark, tables).collect()}
+    assert records.keys() == plain.keys()
+    for seq, r in records.items():
+        assert r[:len(plain[seq])] == tuple(plain[seq])
+        own = variants.get(seq)
+        assert (r.colors, r.sizes) == ((own.colors, own.sizes) if own else ([], []))
+        assert r.image_urls == urls.get(seq, [])
+        assert r.text_index == "\n".join(x for x in (r.name, r.brand, r.supplier, r.description) if x is not None)

@@ -252,6 +252,19 @@ def build_image_urls(spark: SparkSession, tables: str, base: str = C.DEFAULT_IMA
     )
 
 
+def enrich_records_with_variants(spark: SparkSession, tables: str,
+                                 base: str = C.DEFAULT_IMAGE_BASE) -> DataFrame:
+    """The extended product record: colors, sizes, image URLs and search text beside each record."""
+    product = F.col("_product")
+    urls = C.image_urls(F.col("id"), C.photo_count(F.col("info_card_json_body"), product), base)
+    return _details(spark, tables).select(
+        *R.RECORD_COLUMNS,
+        C.color_names(product).alias("colors"),
+        C.size_labels(product).alias("sizes"),
+        F.coalesce(urls, F.array().cast("array<string>")).alias("image_urls"),
+        F.concat_ws("\n", "name", "brand", "supplier", "description").alias("text_index"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Independent statements of some results above, over the landed tables registered as views
 # under their own names.  Tests run them with DuckDB and compare with the Spark queries.

@@ -358,6 +358,28 @@ def scan_ledger(spark: SparkSession, tables: str) -> DataFrame:
     return ledger_ids(read_table(spark, tables, "loaded_ids"))
 
 
+def ledger_consistency_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Ids that only the loaded dataset or only its ledger holds.
+
+    ``interrupted`` marks ids of a load none of whose ids reached the ledger: it stopped
+    between its data write and its ledger write.
+    """
+    configure(spark)
+    ledger = scan_ledger(spark, tables).withColumn("known", F.lit(True))
+    data = read_table(spark, tables, "loaded_products").select(F.col("id").cast("string").alias("id"), "load_id")
+    marked = data.join(ledger, "id", "left")
+    loads = marked.groupBy("load_id").agg(F.max("known").isNull().alias("interrupted"))
+    unlisted = marked.filter(F.col("known").isNull() & F.col("id").isNotNull()).groupBy("id").agg(
+        F.min("load_id").alias("load_id"))
+    unlisted = unlisted.join(loads, "load_id", "left").select(
+        "id", F.lit("ledger").alias("missing_from"), "load_id",
+        F.coalesce("interrupted", F.lit(False)).alias("interrupted"))
+    unstored = ledger.join(data, "id", "left_anti").select(
+        "id", F.lit("dataset").alias("missing_from"), F.lit(None).cast("long").alias("load_id"),
+        F.lit(False).alias("interrupted"))
+    return unlisted.unionByName(unstored)
+
+
 # ---------------------------------------------------------------- load runs
 
 def _batch_lines(spark: SparkSession, tables: str, batch: int) -> DataFrame:
@@ -510,6 +532,16 @@ def resume_load_after_crash(spark: SparkSession, tables: str) -> DataFrame:
 
 LEDGER_IDS_SQL = "SELECT DISTINCT id FROM loaded_ids WHERE id IS NOT NULL"
 
+LEDGER_AUDIT_SQL = """
+WITH listed AS (SELECT DISTINCT id FROM loaded_ids WHERE id IS NOT NULL),
+     stored AS (SELECT id::VARCHAR AS id, min(load_id) AS load_id FROM loaded_products GROUP BY 1),
+     finished AS (SELECT DISTINCT load_id FROM loaded_products WHERE id::VARCHAR IN (FROM listed))
+SELECT id, 'ledger' AS missing_from, load_id, load_id NOT IN (FROM finished) AS interrupted
+FROM stored WHERE id NOT IN (FROM listed)
+UNION ALL
+SELECT id, 'dataset', NULL, false FROM listed WHERE id NOT IN (SELECT id FROM stored)
+"""
+
 _WS = r"[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 

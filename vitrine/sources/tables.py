@@ -62,6 +62,22 @@ ITEM_EMBEDDINGS = T.StructType([
     T.StructField("embedding", T.ArrayType(T.FloatType())),
 ])
 
+LOADED_PRODUCTS = T.StructType([
+    T.StructField("load_id", T.LongType()),
+    T.StructField("id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("brand", T.StringType()),
+    T.StructField("supplier", T.StringType()),
+    T.StructField("description", T.StringType()),
+    T.StructField("price", T.LongType()),
+    T.StructField("sale_price", T.LongType()),
+    T.StructField("rating", T.DoubleType()),
+    T.StructField("feedbacks", T.LongType()),
+    T.StructField("category_id", T.LongType()),
+    T.StructField("category_parent_id", T.LongType()),
+    T.StructField("shard", T.IntegerType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "ref_lines": REF_LINES,
     "fetch_responses": FETCH_RESPONSES,
@@ -71,6 +87,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "catalog_pages": CATALOG_PAGES,
     "category_lookups": CATEGORY_LOOKUPS,
     "item_embeddings": ITEM_EMBEDDINGS,
+    "loaded_products": LOADED_PRODUCTS,
 }
 
 
