@@ -21,7 +21,7 @@ def test_candidates_equal_scoring_every_item():
         terms = set(rng.sample(range(len(index.terms)), 15))
         scores = {}
         for term in terms:
-            for item, weight in index.postings[term]:
+            for item, weight in zip(*index.postings[term]):
                 scores[item] = scores.get(item, 0) + weight
         want = {i for i, s in scores.items() if s >= 0.5}
         assert set(index.candidates(terms, 0.5)) == want

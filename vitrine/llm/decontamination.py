@@ -20,7 +20,7 @@ table gives an empty result; other columns are ignored.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -33,10 +33,11 @@ from vitrine.llm.text import texts
 
 K1, B = 1.2, 0.75
 BLOCK = 16
+MAX_BLOCKS = 64
 MIN_SCORE = 0.6
 SHINGLE = 5
 MIN_OVERLAP = 0.8
-MAX_INDEX_CHARS = 50_000_000
+MAX_INDEX_CHARS = 5_000_000
 WORDS = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 
@@ -75,38 +76,34 @@ class ItemIndex:
         mean = sum(lengths) / max(1, len(lengths))
         spread = Counter(term for c in counts for term in c)
         self.terms = {term: i for i, term in enumerate(spread)}
-        self.postings: list[list[tuple[int, float]]] = [[] for _ in self.terms]
+        postings: list[list[tuple[int, float]]] = [[] for _ in self.terms]
         for item, (count, length) in enumerate(zip(counts, lengths)):
             weights = {
                 term: np.log1p((len(parts) - spread[term] + 0.5) / (spread[term] + 0.5))
                 * n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean)) for term, n in count.items()}
             own = sum(weights.values())
             for term, weight in weights.items():
-                self.postings[self.terms[term]].append((item, float(weight / own)))
-        self.best = np.array([max(w for _, w in p) for p in self.postings] + [0.0])
-        self.blocks: list[dict[int, float]] = []
-        for posting in self.postings:
-            most: dict[int, float] = {}
-            for item, weight in posting:
-                most[item // BLOCK] = max(weight, most.get(item // BLOCK, 0.0))
-            self.blocks.append(most)
+                postings[self.terms[term]].append((item, float(weight / own)))
+        self.postings = [tuple(map(np.array, zip(*posting))) for posting in postings]
+        self.best = np.array([weights.max() for _, weights in self.postings] + [0.0])
+        self.block = max(BLOCK, -(-len(parts) // MAX_BLOCKS))
+        self.bounds = np.zeros((len(self.terms), -(-len(parts) // self.block)), np.float32)
+        for term, (own, weights) in enumerate(self.postings):
+            np.maximum.at(self.bounds[term], own // self.block, weights)
         self.stride = max(lengths, default=1)
 
     def candidates(self, terms: set[int], least: float) -> dict[int, float]:
         """All items whose score for a set of terms is at least ``least``."""
-        bounds: dict[int, float] = defaultdict(float)
-        for term in terms:
-            for block, weight in self.blocks[term].items():
-                bounds[block] += weight
-        alive = {block for block, bound in bounds.items() if bound >= least}
-        scores: dict[int, float] = defaultdict(float)
-        if alive:
-            for term in terms:
-                if not alive.isdisjoint(self.blocks[term]):
-                    for item, weight in self.postings[term]:
-                        if item // BLOCK in alive:
-                            scores[item] += weight
-        return {item: score for item, score in scores.items() if score >= least}
+        if not terms:
+            return {}
+        alive = self.bounds[list(terms)].sum(axis=0) >= least - 1e-5  # bounds are rounded
+        if not alive.any():
+            return {}
+        items = np.concatenate([self.postings[term][0] for term in terms])
+        weights = np.concatenate([self.postings[term][1] for term in terms])
+        near = alive[items // self.block]
+        scores = np.bincount(items[near], weights[near])
+        return {int(item): float(scores[item]) for item in np.flatnonzero(scores >= least)}
 
     def matches(self, text: str) -> dict[int, tuple[float, float, float]]:
         """For each item that the text holds: score, question overlap and answer overlap."""
