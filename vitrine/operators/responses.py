@@ -37,6 +37,11 @@ def resolve_responses(responses: DataFrame) -> DataFrame:
     the shuffle to one row per group and map task.  Repeated rows and arrival order do not
     change the result.
     """
+    return timed_winners(responses).drop("fetched_at")
+
+
+def timed_winners(responses: DataFrame) -> DataFrame:
+    """``resolve_responses`` with the time of each winning attempt, ``fetched_at``."""
     flagged = responses.withColumn("_ok", J.evaluated_once(succeeded()))
     win = F.min(F.when(F.col("_ok"), F.struct("attempt", "fetched_at", "body")))
     resolved = flagged.groupBy("request_seq", "source").agg(
@@ -48,6 +53,7 @@ def resolve_responses(responses: DataFrame) -> DataFrame:
         "requested_id",
         F.col("_w.attempt").alias("attempt"),
         F.coalesce(object_text(F.col("_w.body")), F.lit(EMPTY_OBJECT)).alias("body"),
+        F.col("_w.fetched_at").alias("fetched_at"),
     )
 
 
@@ -96,6 +102,30 @@ def distinct_attempts(responses: DataFrame) -> DataFrame:
     return light.dropDuplicates().drop("_digest", "_len")
 
 
+def next_requests(planned: DataFrame, responses: DataFrame, described: DataFrame) -> DataFrame:
+    """The planned attempt to send next for every request and source that is still open.
+
+    A source is settled once an attempt succeeded or the last planned one has landed.  The
+    content source is asked only after the info source is settled without a description;
+    ``described`` holds the ``request_seq`` of the payloads that have one.
+    """
+    landed = responses.select("request_seq", "source", "attempt", succeeded().alias("ok")).groupBy(
+        "request_seq", "source").agg(F.max("attempt").alias("last"), F.max("ok").alias("ok"))
+    later = F.col("attempt") > F.coalesce("last", F.lit(0))
+    sources = planned.join(landed, ["request_seq", "source"], "left").groupBy(
+        "request_seq", "requested_id", "source").agg(
+        F.min(F.when(later & ~F.coalesce("ok", F.lit(False)), F.struct("attempt", "host", "endpoint")))
+        .alias("next"))
+    requests = sources.groupBy("request_seq", "requested_id").agg(
+        *(F.max(F.when(F.col("source") == s, F.col("next"))).alias(s) for s in SOURCES))
+    has_text = described.select("request_seq", F.lit(True).alias("described"))
+    card, info, content = (F.struct(F.lit(s).alias("source"), F.col(s).alias("next")) for s in SOURCES)
+    wanted = F.col("info_card_json").isNull() & F.col("described").isNull()
+    opened = requests.join(has_text, "request_seq", "left").select(
+        "request_seq", "requested_id", F.inline(F.array_compact(F.array(card, info, F.when(wanted, content)))))
+    return opened.filter("next is not null").select("request_seq", "requested_id", "source", "next.*")
+
+
 def success_by_attempt(responses: DataFrame) -> DataFrame:
     """Per (source, attempt): attempts, successes, success rate and transport errors."""
     rows = distinct_attempts(responses.select(

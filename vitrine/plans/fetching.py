@@ -16,6 +16,7 @@ from vitrine.operators import descriptions as D
 from vitrine.operators import records as R
 from vitrine.operators import refs
 from vitrine.operators import responses as RS
+from vitrine.operators.price_history import price_periods
 from vitrine.session import configure
 from vitrine.sources.tables import read_table
 
@@ -184,6 +185,28 @@ def plan_fallback_requests(spark: SparkSession, tables: str) -> DataFrame:
         F.col("seq").alias("request_seq"), F.col("id").alias("requested_id"))
 
 
+def plan_next_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """What a stopped fetch run sends next: one request per line and source still open."""
+    lines, responses = _tables(spark, tables, "ref_lines", "fetch_responses")
+    info = RS.resolve_responses(responses.filter(F.col("source") == "info_card_json"))
+    described = D.info_description(info).filter(F.col("description").isNotNull())
+    return RS.next_requests(refs.plan_requests(R.resolved_lines(lines)), responses, described)
+
+
+def product_price_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Per product, the periods in which its fetched prices stayed the same."""
+    (responses,) = _tables(spark, tables, "fetch_responses")
+    winners = RS.timed_winners(responses.filter(F.col("source") == "card_api"))
+    cards = C.with_product(winners, "body").filter(F.col("_product").isNotNull())
+    fields = C.card_fields(F.col("_product"))
+    price, sale = C.resolved_prices(
+        fields["price_u"], fields["sale_price_u"], C.size_prices(F.col("_product")))
+    seen = cards.select(
+        F.coalesce(fields["id"], "requested_id").alias("id"), F.col("fetched_at").alias("seen_at"),
+        "request_seq", price.alias("price"), sale.alias("sale_price"))
+    return price_periods(seen.filter("price is not null or sale_price is not null"))
+
+
 def flatten_payload_nodes(spark: SparkSession, tables: str) -> DataFrame:
     """Every JSON node of every winning payload, in document (pre-order) order."""
     (responses,) = _tables(spark, tables, "fetch_responses")
@@ -618,6 +641,44 @@ SELECT r.seq AS request_seq, r.id AS requested_id FROM r LEFT JOIN d ON d.reques
 WHERE d.tier IS DISTINCT FROM 1
 """
 
+NEXT_REQUESTS_SQL = f"""
+WITH p AS ({REQUEST_PLAN_SQL}),
+l AS (SELECT request_seq, source, max(attempt) AS last,
+             bool_or(coalesce(status BETWEEN 200 AND 299 AND
+                              json_type(CASE WHEN json_valid(body) THEN body END) <> 'NULL', false)) AS ok
+      FROM fetch_responses GROUP BY request_seq, source),
+n AS (SELECT p.*, coalesce(l.last, 0) AS last, coalesce(l.ok, false) AS ok,
+             max(attempt) OVER (PARTITION BY request_seq, source) AS final
+      FROM p LEFT JOIN l USING (request_seq, source)),
+o AS (SELECT * FROM n WHERE NOT ok AND last < final
+      QUALIFY row_number() OVER (PARTITION BY request_seq, source
+                                 ORDER BY attempt > last DESC, attempt) = 1)
+SELECT request_seq, requested_id, source, attempt, host, endpoint FROM o
+WHERE source <> 'content_v2'
+   OR (request_seq IN (SELECT request_seq FROM ({FALLBACK_REQUESTS_SQL}))
+       AND request_seq NOT IN (SELECT request_seq FROM o WHERE source = 'info_card_json'))
+"""
+
+PRICE_HISTORY_SQL = f"""
+WITH w AS (SELECT request_seq, min(requested_id) AS requested_id,
+                  arg_min(fetched_at, (attempt, fetched_at, body)) FILTER (
+                    WHERE status BETWEEN 200 AND 299
+                      AND json_type(CASE WHEN json_valid(body) THEN body END) <> 'NULL') AS seen_at
+           FROM fetch_responses WHERE source = 'card_api' GROUP BY request_seq),
+o AS (SELECT coalesce(c.id, w.requested_id) AS id, seen_at, request_seq, p.price, p.sale_price
+      FROM w JOIN ({CARD_FIELDS_SQL}) c USING (request_seq) JOIN ({PRICES_SQL}) p USING (request_seq)
+      WHERE p.price IS NOT NULL OR p.sale_price IS NOT NULL),
+c AS (SELECT *, CASE WHEN row_number() OVER t > 1 AND price IS NOT DISTINCT FROM lag(price) OVER t
+                      AND sale_price IS NOT DISTINCT FROM lag(sale_price) OVER t THEN 0 ELSE 1 END AS new
+      FROM o WINDOW t AS (PARTITION BY id ORDER BY seen_at, request_seq)),
+n AS (SELECT *, sum(new) OVER (PARTITION BY id ORDER BY seen_at, request_seq) AS period FROM c)
+SELECT id, CAST(period AS INTEGER) AS period, any_value(price) AS price, any_value(sale_price) AS sale_price,
+       min(seen_at) AT TIME ZONE 'UTC' AS valid_from,
+       lead(min(seen_at)) OVER (PARTITION BY id ORDER BY period) AT TIME ZONE 'UTC' AS valid_to,
+       count(*) AS observations
+FROM n GROUP BY id, period
+"""
+
 _ID_LINES = f"""
 SELECT seq, CASE WHEN regexp_full_match(s, '[+-]?[0-9]+') THEN TRY_CAST(s AS BIGINT) END AS value
 FROM ({TRIMMED_LINES_SQL}) WHERE s <> ''

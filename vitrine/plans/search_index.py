@@ -11,6 +11,7 @@ from vitrine.operators import records as R
 from vitrine.operators import similarity as SIM
 from vitrine.operators.embedding import embed_text
 from vitrine.operators.staging import keep_last
+from vitrine.operators.text_search import search
 from vitrine.session import configure, work_dir
 from vitrine.sources.tables import read_table
 
@@ -68,6 +69,12 @@ def embed_index_text(spark: SparkSession, tables: str) -> DataFrame:
     return embed_text(latest).select("id", "embedding")
 
 
+def search_products_by_text(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten best products for the name of every category lookup, by full-text search."""
+    docs = latest_records(spark, tables).select("id", index_text().alias("text_index"))
+    return search(docs, read_table(spark, tables, "category_lookups"), "lookup_id", "name")
+
+
 def nearest_index_docs(spark: SparkSession, tables: str) -> DataFrame:
     """The five most similar other products of each embedded product (exact cosine)."""
     configure(spark)
@@ -102,3 +109,19 @@ FROM l LEFT JOIN c ON c.id = r.category_id LEFT JOIN e ON e.id = l.id
 
 
 INDEX_DOCS_SQL = _index_docs_sql()
+
+TEXT_SEARCH_SQL = rf"""
+WITH d AS (SELECT id, list_transform(regexp_extract_all(text_index, '[\p{{L}}\p{{Nd}}]+'), lambda t: lower(t)) AS t
+           FROM ({INDEX_DOCS_SQL})),
+s AS (SELECT count(*) AS docs, avg(len(t)) AS mean FROM d),
+f AS (SELECT id, len(t) AS length, unnest(t) AS term FROM d),
+g AS (SELECT id, length, term, count(*) AS f FROM f GROUP BY ALL),
+w AS (SELECT id, term, ln(1 + (docs - n + 0.5) / (n + 0.5)) * f * 2.2
+                       / (f + 1.2 * (0.25 + 0.75 * length / mean)) AS weight
+      FROM g JOIN (SELECT term, count(*) AS n FROM g GROUP BY term) USING (term), s),
+q AS (SELECT DISTINCT lookup_id, lower(unnest(regexp_extract_all(name, '[\p{{L}}\p{{Nd}}]+'))) AS term
+      FROM category_lookups WHERE name IS NOT NULL),
+r AS (SELECT lookup_id, id, round(sum(weight), 6) AS score FROM q JOIN w USING (term) GROUP BY ALL)
+SELECT lookup_id, CAST(row_number() OVER b AS INTEGER) AS rank, id, score FROM r
+WINDOW b AS (PARTITION BY lookup_id ORDER BY score DESC, id) QUALIFY rank <= 10
+"""
