@@ -60,12 +60,12 @@ def _top(sims: np.ndarray, qid: np.ndarray, cid: np.ndarray, k: int, out: list)
     """
     order = np.argsort(cid, kind="stable")
     sims, cid = sims[:, order], cid[order]
-    kk = min(k, len(cid))
-    for i in range(len(qid)):
-        row = sims[i]
-        for j in np.argsort(-row, kind="stable")[:kk]:
-            if np.isfinite(row[j]):
-                out.append((qid[i], cid[j], float(row[j])))
+    best = np.argsort(-sims, axis=1, kind="stable")[:, :k]
+    found = np.take_along_axis(sims, best, axis=1)
+    near = np.isfinite(found)
+    queries = np.broadcast_to(qid[:, None], best.shape)
+    out.append(pd.DataFrame({
+        "id": queries[near], "neighbor_id": cid[best[near]], "similarity": found[near]}))
 
 
 def _kernel(k: int):
@@ -84,7 +84,7 @@ def _kernel(k: int):
             if key[0] != key[1]:
                 # An off-diagonal tile also answers the candidates' side: (a, b) covers (b, a).
                 _top(sims.T.copy(), cid, qid, k, rows)
-        return pd.DataFrame(rows, columns=["id", "neighbor_id", "similarity"])
+        return pd.concat(rows) if rows else pd.DataFrame(columns=["id", "neighbor_id", "similarity"])
 
     return run
 
@@ -103,7 +103,7 @@ def _one_sided(k: int):
             sims = qv @ cv.T
             sims[qid[:, None] == cid[None, :]] = -np.inf
             _top(sims, qid, cid, k, rows)
-        return pd.DataFrame(rows, columns=["id", "neighbor_id", "similarity"])
+        return pd.concat(rows) if rows else pd.DataFrame(columns=["id", "neighbor_id", "similarity"])
 
     return run
 
@@ -163,22 +163,23 @@ def _assign_clusters(vectors: DataFrame, centres: np.ndarray, homes: int,
 
 
 def approximate_neighbours(vectors: DataFrame, k: int = 5, clusters: int | None = None,
-                           probes: int | None = None, homes: int = 2, tile: int = DEFAULT_TILE,
+                           probes: int | None = None, homes: int = 1, tile: int = DEFAULT_TILE,
                            seed: int = 7) -> DataFrame:
     """Approximately the ``k`` most similar ids, searching the ``probes`` nearest clusters.
 
     Each candidate is stored in its ``homes`` nearest clusters and each query probes its
-    ``probes`` nearest ones.  Similarities are exact for the pairs returned.  Defaults: about
-    sqrt(n)/2 clusters, a third of them probed (at least three).
+    ``probes`` nearest ones.  Similarities are exact for the pairs returned.  By default there
+    are ``c = sqrt(n)`` clusters and ``3 * sqrt(c)`` are probed, so a vector is compared with
+    about ``3 * n ** 0.75`` others.
     """
     spark = vectors.sparkSession
     n = vectors.count()
-    c = clusters or max(1, int(math.sqrt(max(n, 1)) / 2))
-    p = min(c, probes or max(3, math.ceil(c / 3)))
+    c = clusters or max(1, math.isqrt(n))
+    p = min(c, probes or math.ceil(3 * math.sqrt(c)))
     hcount = min(c, homes)
     data = vectors.withColumn("features", array_to_vector("vec"))
     model = KMeans(k=c, seed=seed, featuresCol="features", predictionCol="cluster",
-                   distanceMeasure="cosine").fit(data)
+                   distanceMeasure="cosine", maxIter=5).fit(data)
     centres = np.array([np.asarray(v, dtype=np.float64) for v in model.clusterCenters()])
     centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
     placed = _assign_clusters(vectors, centres, hcount, p)
