@@ -13,6 +13,9 @@ Description cascade, first hit wins:
 3. content ``data.products``, then ``data.cards``, then ``data.list``: search each object entry;
 4. content ``data`` (an object): search;
 5. the whole content payload: search.
+
+Most info payloads have a top-level description, which wins any search.  It is read with
+built-in functions, and only the payloads of the other requests are walked node by node.
 """
 
 from __future__ import annotations
@@ -22,8 +25,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions import json as J
 from vitrine.functions.nodes import explode_nodes
 from vitrine.functions.text import has_text
+from vitrine.operators.responses import stacked_bodies
 
 CONTENT_KEYS = ("description", "descriptionText", "description_html", "text")
 INFO_KEYS = ("description",)
@@ -49,20 +54,23 @@ def search_first(docs: DataFrame, key: str, keys: Sequence[str], body: str = "bo
     return docs.select(key).join(found, key, "left")
 
 
-def info_description(resolved: DataFrame) -> DataFrame:
-    """Per request_seq with an info winner: tier-1 description (null when not found)."""
-    info = resolved.filter(F.col("source") == "info_card_json").select("request_seq", "body")
-    return search_first(info, "request_seq", INFO_KEYS).withColumnRenamed("text", "description")
+def top_description(body: Column) -> Column:
+    """An object's own ``description`` if it is text that isn't blank, else null."""
+    text = J.as_string(J.get(J.strict_json(body), "$.description"))
+    return J.evaluated_once(F.when(has_text(text), text))
 
 
-def description_tiers(resolved: DataFrame) -> DataFrame:
-    """Per request_seq with any description candidate: the winning description and tier.
+def info_description(resolved: DataFrame) -> DataFrame:
+    """The tier-1 description of every request_seq whose info winner has one."""
+    info = resolved.filter(F.col("source") == "info_card_json").select(
+        "request_seq", "body", top_description(F.col("body")).alias("description"))
+    nested = candidates(info.filter("description is null"), ["request_seq"], INFO_KEYS).groupBy(
+        "request_seq").agg(F.min_by("scalar", F.struct("parent_pos", "key_rank")).alias("description"))
+    return info.filter("description is not null").select("request_seq", "description").unionByName(nested)
 
-    ``info_description`` is the tier-1 result alone (null when the info payload has none).
-    """
-    docs = resolved.filter(
-        F.col("source").isin("info_card_json", "content_v2") & (F.col("body") != F.lit("{}"))
-    ).select("request_seq", "source", "body")
+
+def _walked_tiers(docs: DataFrame) -> DataFrame:
+    """Per request_seq with any description in ``docs``: description, tier and tier-1 result."""
     cand = candidates(docs, ["request_seq", "source"], CONTENT_KEYS)
     seg = F.split(F.col("pointer"), "/")
     is_info = F.col("source") == "info_card_json"
@@ -95,7 +103,16 @@ def description_tiers(resolved: DataFrame) -> DataFrame:
     return found
 
 
-def resolve_descriptions(resolved: DataFrame) -> DataFrame:
-    """Per request_seq of the resolved responses: description and the tier that supplied it."""
-    seqs = resolved.select("request_seq").distinct()
-    return seqs.join(description_tiers(resolved), "request_seq", "left")
+def with_descriptions(winners: DataFrame) -> DataFrame:
+    """A ``winners_by_request`` table with ``description`` and the ``tier`` that supplied it.
+
+    ``info_description`` is the tier-1 result alone (null when the info payload has none).
+    """
+    own = winners.withColumn("_top", top_description(F.col("info_card_json_body")))
+    docs = stacked_bodies(own.filter("_top is null"), ("info_card_json", "content_v2"))
+    walked = _walked_tiers(docs.filter(F.col("body") != F.lit("{}"))).select(
+        "request_seq", F.struct("description", "tier", "info_description").alias("_walked"))
+    top = F.when(F.col("_top").isNotNull(), F.struct(
+        F.col("_top").alias("description"), F.lit(1).alias("tier"), F.col("_top").alias("info_description")))
+    return own.join(walked, "request_seq", "left").withColumn("_found", F.coalesce(top, "_walked")).select(
+        *winners.columns, "_found.*")

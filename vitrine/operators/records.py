@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.operators import cards as C
-from vitrine.operators.descriptions import description_tiers
+from vitrine.operators.descriptions import with_descriptions
 from vitrine.operators.refs import resolve_id
-from vitrine.operators.responses import EMPTY_OBJECT, stacked_bodies, winners_by_request
+from vitrine.operators.responses import EMPTY_OBJECT, winners_by_request
 
 SOURCES_TYPE = T.StructType([
     T.StructField("card_api", T.StringType()),
@@ -51,11 +51,7 @@ def payload_table(responses: DataFrame) -> DataFrame:
 
     One row per request_seq that has any landed response.
     """
-    bodies = winners_by_request(responses)
-    docs = stacked_bodies(bodies, ("info_card_json", "content_v2"))
-    desc = description_tiers(docs)
-    table = bodies.join(desc, "request_seq", "left")
-    return C.with_product(table, "card_api_body")
+    return C.with_product(with_descriptions(winners_by_request(responses)), "card_api_body")
 
 
 def record_columns(df: DataFrame, requested: str = "id") -> DataFrame:

@@ -82,12 +82,8 @@ def winners_by_request(responses: DataFrame) -> DataFrame:
 
 def stacked_bodies(wide: DataFrame, sources=SOURCES) -> DataFrame:
     """(request_seq, source, body) rows of a ``winners_by_request`` table (no shuffle)."""
-    parts = [wide.filter(F.col(f"{s}_body").isNotNull()).select(
-        "request_seq", F.lit(s).alias("source"), F.col(f"{s}_body").alias("body")) for s in sources]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    bodies = F.array(*(F.struct(F.lit(s).alias("source"), F.col(f"{s}_body").alias("body")) for s in sources))
+    return wide.select("request_seq", F.inline(bodies)).filter("body is not null")
 
 
 def distinct_attempts(responses: DataFrame) -> DataFrame:

@@ -171,7 +171,7 @@ def search_nested_text(spark: SparkSession, tables: str) -> DataFrame:
 def resolve_descriptions(spark: SparkSession, tables: str) -> DataFrame:
     """Description per request by the cascade over info and content payloads, with its tier."""
     (responses,) = _tables(spark, tables, "fetch_responses")
-    return D.resolve_descriptions(RS.resolve_responses(responses)).select(
+    return D.with_descriptions(RS.winners_by_request(responses)).select(
         "request_seq", "description", "tier")
 
 
@@ -179,7 +179,7 @@ def plan_fallback_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Resolved lines whose info payload gives no description and so need the content source."""
     lines, responses = _tables(spark, tables, "ref_lines", "fetch_responses")
     resolved = RS.resolve_responses(responses.filter(F.col("source") == "info_card_json"))
-    found = D.info_description(resolved).filter(F.col("description").isNotNull())
+    found = D.info_description(resolved)
     wanted = R.resolved_lines(lines).filter(F.col("id").isNotNull())
     return wanted.join(found, wanted["seq"] == found["request_seq"], "left_anti").select(
         F.col("seq").alias("request_seq"), F.col("id").alias("requested_id"))
@@ -189,8 +189,8 @@ def plan_next_requests(spark: SparkSession, tables: str) -> DataFrame:
     """What a stopped fetch run sends next: one request per line and source still open."""
     lines, responses = _tables(spark, tables, "ref_lines", "fetch_responses")
     info = RS.resolve_responses(responses.filter(F.col("source") == "info_card_json"))
-    described = D.info_description(info).filter(F.col("description").isNotNull())
-    return RS.next_requests(refs.plan_requests(R.resolved_lines(lines)), responses, described)
+    planned = refs.plan_requests(R.resolved_lines(lines))
+    return RS.next_requests(planned, responses, D.info_description(info))
 
 
 def product_price_history(spark: SparkSession, tables: str) -> DataFrame:
