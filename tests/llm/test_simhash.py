@@ -1,5 +1,6 @@
 import random
 
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from vitrine.llm.components import components
@@ -65,4 +66,10 @@ def test_near_duplicates_of_odd_texts(docs_of):
     kept = without_near_duplicates(docs_of(texts))
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
     assert kept.columns == docs_of(texts).columns
+    # A repeated id with one text that is found nowhere else stays; so do rows without an id.
+    odd = docs_of(["same words here", "same words here"]).unionByName(
+        docs_of(["", "a text of its own"]).filter("doc_id = 1")).unionByName(
+        docs_of(["same words here"]).withColumn("doc_id", F.lit(None).cast("long")))
+    assert sorted((r.doc_id is None, r.doc_id or 0) for r in without_near_duplicates(odd).collect()) == [
+        (False, 0), (False, 1), (False, 1), (True, 0)]
     assert near_duplicates(docs_of(texts).limit(0)).count() == 0

@@ -107,6 +107,7 @@ def near_duplicates(docs: DataFrame, size: int = 3) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, size: int = 3) -> DataFrame:
     """The document with the smallest ``doc_id`` of every component, with all its columns.
 
-    Rows that repeat a ``doc_id`` stay together."""
-    kept = near_duplicates(docs, size).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    Rows that repeat a ``doc_id`` stay together; rows without one stay as they are."""
+    others = near_duplicates(docs.filter("doc_id is not null"), size).groupBy("doc_id").agg(
+        F.max("component_id").alias("first")).filter("doc_id != first")
+    return docs.join(others.select("doc_id"), "doc_id", "left_anti")
