@@ -107,3 +107,14 @@ def test_positions_do_not_depend_on_partitioning(spark):
     for bt in range(3):
         seqs = sorted(r.line_seq for r in rows if r.batch == bt)
         assert {s: i for i, s in enumerate(seqs)} == {s: p for s, p in a if s in set(seqs)}
+
+
+def test_raw_load_keeps_repeated_and_dotted_keys(spark):
+    configure(spark)
+    # A staged line made up for the test.
+    line = ('{"id":7,"name":"lamp","price":3,"description":"a warm desk lamp",'
+            '"tag":"first","promo.code":"X1","tag":"last"}')
+    dataset = ProductDataset(spark, work_dir(spark, "raw-keys") + "/dataset")
+    ingest_run(_lines(spark, [line]), dataset, "one", append=False, mode="raw", batch=1)
+    (row,) = spark.read.parquet(dataset.path).collect()
+    assert (row["id"], row["tag"], row["promo.code"], row["shard"]) == (7, "last", "X1", 0)

@@ -166,15 +166,19 @@ def project_lite(df: DataFrame, leading: Sequence[str] = ()) -> DataFrame:
     return df.select(*cols)
 
 
-def project_raw(df: DataFrame, extra_keys: Sequence[str], leading: Sequence[str] = ()) -> DataFrame:
+def project_raw(df: DataFrame, extra_keys: Sequence[str], leading: Sequence[str] = (),
+                trailing: Sequence[str] = ()) -> DataFrame:
     """Every record column except the payloads, extra keys as text columns, then ``shard``.
 
     Extra values keep strings unchanged and render other values as JSON text; rows without
-    the key get null.
+    the key get null, and a repeated key gives its last value.
     """
     known = list(RECORD_COLUMNS) + [PAYLOAD_KEY, SHARD_KEY]
-    extras = extra_values(df, known, as_json=False)
+    extras = F.map_entries(extra_values(df, known, as_json=False))
+
+    def last_value(name: str) -> Column:
+        return F.try_element_at(F.filter(extras, lambda e: e["key"] == name), F.lit(-1))["value"]
+
     cols = [F.col(c) for c in leading] + [F.col(c) for c in RECORD_COLUMNS]
-    cols += [extras[k].alias(k) for k in extra_keys]
-    cols.append(F.col("shard"))
-    return df.select(*cols)
+    cols += [last_value(k).alias(k) for k in extra_keys]
+    return df.select(*cols, "shard", *trailing)

@@ -78,9 +78,7 @@ def run_rows(parsed: DataFrame, mode: str = "lite", extra_keys: Sequence[str] =
         out = S.project_lite(last, leading=())
         return last.select(*out.columns, *keep) if keep else out
     if mode == "raw":
-        cols = S.project_raw(last, extra_keys).columns
-        projected = S.project_raw(last, extra_keys, leading=list(keep))
-        return projected.select(*cols, *keep)
+        return S.project_raw(last, extra_keys, trailing=keep)
     raise ValueError(f"unknown mode {mode!r}; use 'lite' or 'raw'")
 
 
