@@ -1,14 +1,18 @@
 """Removal of repeated runs of lines across a corpus, by winnowing.
 
-A window is a line with as many lines after it as it takes to reach ``min_words`` words.  The
-line with the smallest hash in each window is a fingerprint.  Equal windows choose equal
+Every line goes that belongs to a run of at least ``min_words`` words that occurred before.
+
+A window is a line with as many lines after it, or as many before it, as it takes to reach
+``min_words`` words.  The windows that begin at the lines of a repeated run cover it from its
+first line, those that end at its lines cover it to its last, so together they cover all of it.
+The line with the smallest hash in each window is a fingerprint.  Equal windows choose equal
 lines, so every run that repeats has fingerprints that repeat, and only the windows around
-those are compared further.  Matches extend both ways from a fingerprint, window by window, as
-long as a window occurred earlier; the lines of all such later windows are deleted.
+those are compared further.  The lines of all windows that occurred earlier are deleted.
 
 Order is that of ``doc_id`` and then of lines.  A window that overlaps its first occurrence in
 the same text isn't a later one, so the first of many equal lines stays.  Lines are compared
-exactly, by 64-bit hashes; blank lines count for nothing and go only with the lines around them.
+exactly, by 64-bit hashes.  Blank lines count for nothing; they go if the lines on both sides
+go, where the ends of the text count as gone, so a later copy of a whole text ends up empty.
 
 Defined results for odd input: a null text stays null; rows that repeat both ``doc_id`` and
 text count as one document; rows without a ``doc_id`` stay as they are; an empty table gives
@@ -27,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from xxhash import xxh64_intdigest
 
-from vitrine.llm.text import saved
+from vitrine.llm.text import SPACES, saved
 
 MIN_WORDS = 10
 FINGERPRINTS = "doc_id long, digest long, line_hash long, windows array<struct<h:long,start:int,stop:int>>"
@@ -46,12 +50,13 @@ def windows(text: bytes, min_words: int) -> list[tuple[int, list[dict]]]:
             hashes.append(xxh64_intdigest(line))
             total += words
             ends.append(total)
-    packed = np.array(hashes, np.uint64)
-    stops = np.searchsorted(np.array(ends[1:]), np.array(ends[:-1]) + min_words)
+    packed, before = np.array(hashes, np.uint64), np.array(ends)
+    stops = np.searchsorted(before[1:], before[:-1] + min_words).tolist()
+    starts = (np.searchsorted(before, before[1:] - min_words, "right") - 1).tolist()
+    spans = [(first, last) for first, last in enumerate(stops) if last < len(at)]
+    spans += [(first, last) for last, first in enumerate(starts) if first >= 0 and stops[first] != last]
     chosen: dict[int, list[dict]] = {}
-    for first, last in enumerate(stops.tolist()):
-        if last >= len(at):
-            break
+    for first, last in spans:
         if first == last:
             own, h = first, hashes[first]
         else:
@@ -108,7 +113,18 @@ def _without_lines(texts: pd.Series, runs: pd.Series) -> pd.Series:
         for span in spans:
             steps[span["start"]] += 1
             steps[span["stop"] + 1] -= 1
-        return "\n".join(line for line, cover in zip(lines, np.cumsum(steps).tolist()) if not cover)
+        gone = (np.cumsum(steps[:-1]) > 0).tolist()
+        kept, blank, after_gone = [], [], True
+        for line, own in zip(lines, gone):
+            if own:
+                kept += [] if after_gone else blank
+                blank, after_gone = [], True
+            elif line.strip(SPACES):
+                kept += [*blank, line]
+                blank, after_gone = [], False
+            else:
+                blank.append(line)
+        return "\n".join(kept if after_gone else kept + blank)
 
     return pd.Series([cut(text, spans) for text, spans in zip(texts, runs)], dtype=object)
 
