@@ -40,6 +40,12 @@ def test_finds_whole_items_only(spark, docs_of):
     benchmark = spark.createDataFrame([(i, t, 0.5) for i, t in ITEMS], "item_id long, text string, score double")
     found = {(r.doc_id, r.item_id) for r in leaked_items(docs, benchmark).collect()}
     assert found == {(2, 1), (3, 2), (6, 7), (6, 2), (7, 3), (7, 6), (9, 2)}
+    assert sorted(leaked_items(docs, benchmark, max_chars=90).collect()) == sorted(
+        leaked_items(docs, benchmark).collect())
     clean = without_leaks(docs, benchmark)
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {0, 1, 4, 5, 8}
+    # More characters of items than one index takes: a made-up item of 6 million that no text holds.
+    large = benchmark.unionByName(benchmark.limit(1).selectExpr(
+        "8L as item_id", "repeat('zz ', 2000000) as text", "score"))
+    assert {(r.doc_id, r.item_id) for r in leaked_items(docs, large).collect()} == found
     assert leaked_items(docs, benchmark.limit(0)).count() == leaked_items(docs.limit(0), benchmark).count() == 0

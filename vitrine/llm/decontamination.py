@@ -1,7 +1,8 @@
 """Benchmark decontamination: which documents hold which test items.
 
-The test items form a BM25 inverted index, small enough to send to every task (see
-``MAX_INDEX_CHARS``).  Every passage of every document is a query.  An item's scores are
+The test items form BM25 inverted indexes, each small enough to send to every task (see
+``MAX_INDEX_CHARS``).  Weights and passages depend on all items together, so the results don't
+depend on how many indexes there are.  Every passage of every document is a query.  An item's scores are
 divided by its score for its own text, so 1 means that a passage has all its terms.  As in
 block-max WAND, sums of the largest weights, first of each term over all items and then over
 blocks of items, rule out nearly all passages and blocks before any item is scored, and lose
@@ -21,13 +22,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vitrine.llm.text import texts
 
@@ -59,27 +61,46 @@ def overlap(part: list[str], passage: list[str]) -> float:
     return len(wanted.intersection(zip(*(passage[k:] for k in range(size))))) / len(wanted) if wanted else 1.0
 
 
+def question_and_answer(text: str | None) -> tuple[list[str], list[str]]:
+    """The words of an item's question and of its answer."""
+    sentences = SENTENCE_END.split((text or "").strip())
+    return words(" ".join(sentences[:-1])), words(sentences[-1])
+
+
+class ItemStatistics:
+    """What the weights of any item depend on: number and lengths of all items that have words,
+    and how many of them have each term."""
+
+    def __init__(self, texts: Iterable[str | None]):
+        self.n = self.total = self.longest = 0
+        self.spread: Counter[str] = Counter()
+        for text in texts:
+            question, answer = question_and_answer(text)
+            if length := len(question) + len(answer):
+                self.n += 1
+                self.total += length
+                self.longest = max(self.longest, length)
+                self.spread.update({*question, *answer})
+
+
 class ItemIndex:
-    """The inverted index of the test items, with term bounds for all items and for blocks."""
-
-    def __init__(self, items: list[tuple[int, str]]):
-        parts = []
-        for item_id, text in items:
-            sentences = SENTENCE_END.split((text or "").strip())
-            question, answer = words(" ".join(sentences[:-1])), words(sentences[-1])
-            if question or answer:
-                parts.append((item_id, question, answer))
-        parts.sort(key=lambda p: len(p[1]) + len(p[2]))
+    """The inverted index of test items, with term bounds for all its items and for blocks.
+
+    ``whole`` has the statistics of all items if these are only a part of them."""
+
+    def __init__(self, items: list[tuple[int, str]], whole: ItemStatistics | None = None):
+        whole = whole or ItemStatistics(text for _, text in items)
+        parts = [(item_id, *question_and_answer(text)) for item_id, text in items]
+        parts = sorted((p for p in parts if p[1] or p[2]), key=lambda p: len(p[1]) + len(p[2]))
         self.items = parts
         counts = [Counter(question + answer) for _, question, answer in parts]
         lengths = [c.total() for c in counts]
-        mean = sum(lengths) / max(1, len(lengths))
-        spread = Counter(term for c in counts for term in c)
-        self.terms = {term: i for i, term in enumerate(spread)}
+        mean, spread = whole.total / max(1, whole.n), whole.spread
+        self.terms = {term: i for i, term in enumerate(dict.fromkeys(term for c in counts for term in c))}
         postings: list[list[tuple[int, float]]] = [[] for _ in self.terms]
         for item, (count, length) in enumerate(zip(counts, lengths)):
             weights = {
-                term: np.log1p((len(parts) - spread[term] + 0.5) / (spread[term] + 0.5))
+                term: np.log1p((whole.n - spread[term] + 0.5) / (spread[term] + 0.5))
                 * n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean)) for term, n in count.items()}
             own = sum(weights.values())
             for term, weight in weights.items():
@@ -90,7 +111,7 @@ class ItemIndex:
         self.bounds = np.zeros((len(self.terms), -(-len(parts) // self.block)), np.float32)
         for term, (own, weights) in enumerate(self.postings):
             np.maximum.at(self.bounds[term], own // self.block, weights)
-        self.stride = max(lengths, default=1)
+        self.stride = max(1, whole.longest)
 
     def candidates(self, terms: set[int], least: float) -> dict[int, float]:
         """All items whose score for a set of terms is at least ``least``."""
@@ -124,18 +145,35 @@ class ItemIndex:
         return hits
 
 
-def item_index(benchmark: DataFrame) -> ItemIndex:
-    """The index of a table ``(item_id, text)`` of at most ``MAX_INDEX_CHARS`` characters."""
-    size = benchmark.agg(F.sum(F.char_length("text"))).first()[0] or 0
-    if size > MAX_INDEX_CHARS:
-        raise ValueError(f"{size} characters of test items; index at most {MAX_INDEX_CHARS} at a time")
-    return ItemIndex([(r.item_id, r.text) for r in benchmark.select("item_id", "text").collect()])
+def item_indexes(benchmark: DataFrame, max_chars: int = MAX_INDEX_CHARS) -> Iterator[ItemIndex]:
+    """Indexes that together hold all items of a table ``(item_id, text)``, one after the other.
+
+    Each has at most ``max_chars`` characters of items, or a single longer item."""
+    items = benchmark.select("item_id", "text")
+    whole = ItemStatistics(r.text for r in items.toLocalIterator())
+    part: list[tuple[int, str]] = []
+    size = 0
+    for item_id, text in items.toLocalIterator():
+        if part and size + len(text or "") > max_chars:
+            yield ItemIndex(part, whole)
+            part, size = [], 0
+        part.append((item_id, text))
+        size += len(text or "")
+    yield ItemIndex(part, whole)
 
 
-def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def leaked_items(docs: DataFrame, benchmark: DataFrame, max_chars: int = MAX_INDEX_CHARS) -> DataFrame:
     """``(doc_id, item_id, score, question_overlap, answer_overlap)`` for every test item that a
-    document holds, from the passage that matches it best."""
-    index = docs.sparkSession.sparkContext.broadcast(item_index(benchmark))
+    document holds, from the passage that matches it best.
+
+    The documents are read once for every ``max_chars`` characters of test items."""
+    context = docs.sparkSession.sparkContext
+    return reduce(DataFrame.unionAll, (
+        _matches(docs, context.broadcast(index)) for index in item_indexes(benchmark, max_chars)))
+
+
+def _matches(docs: DataFrame, index: Broadcast[ItemIndex]) -> DataFrame:
+    """The items of one index that documents hold."""
     names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
