@@ -1,4 +1,5 @@
 import os
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -19,6 +20,9 @@ TEXTS = [
 ]
 
 
+unchanged_tokenizer = lru_cache(1)(Tokenizer.from_str)
+
+
 @pytest.fixture(scope="module")
 def pieces():
     return PieceEncoder(tokenizer_file("piece_bpe_32k.model"))
@@ -31,11 +35,12 @@ def test_piece_ids_equal_the_library(pieces, text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(max_size=60) | st.text(alphabet="abeht ▁.,²'\n\t\r0", max_size=60))
+@given(st.text(max_size=60) | st.text(alphabet="abeht ▁.,²'\n\t\r0", max_size=60)
+       | st.lists(st.sampled_from(["<|endoftext|>", " ", "\n", "the", "<|", "é."]), max_size=9).map("".join))
 def test_word_ids_equal_the_library(text):
     tokenizer = tokenizer_file("byte_bpe_50k.json").decode()
     own = word_encoder(tokenizer)
-    assert np.frombuffer(own.encode(text), own.kind).tolist() == own.tokenizer.encode(
+    assert np.frombuffer(own.encode(text), own.kind).tolist() == unchanged_tokenizer(tokenizer).encode(
         text, add_special_tokens=False).ids
 
 
@@ -52,7 +57,6 @@ def test_encode_documents(docs_of):
 def test_token_files_round_trip(spark, docs_of, tmp_path):
     tokenizer = tokenizer_file("byte_bpe_50k.json").decode()
     library = Tokenizer.from_str(tokenizer)
-    library.encode_special_tokens = True
     rows = [(90 - 7 * i, text) for i, text in enumerate(TEXTS)] + [(90, "again"), (None, "no id")]
     path = str(tmp_path / "tokens")
     write_tokens(docs_of(rows), path, tokenizer, end_id=2)

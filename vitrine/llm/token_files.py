@@ -41,11 +41,14 @@ WORDS = re.compile(rf" ?[^\W_]+| ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHI
 
 
 class WordEncoder:
-    """Encodes texts word by word with a tokenizer (its JSON) to ids as bytes."""
+    """Encodes texts with a tokenizer (its JSON) to ids as bytes.
+
+    Texts go word by word, except those that hold one of the tokenizer's added tokens, such as an
+    end mark: the tokenizer finds these before it splits words, so it gets such texts whole."""
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.words = Memo(self.encode_word, limit=1 << 20)
         self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
@@ -62,6 +65,8 @@ class WordEncoder:
         return [data[a:b] for a, b in zip(starts, [*ends.tolist(), len(data)])]
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            return self.encode_word(text)
         words = WORDS.findall(text)
         new = [word for word in set(words) if word not in self.words and not word.isspace()]
         if new and len(self.line_end) == 1:
