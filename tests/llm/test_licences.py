@@ -17,6 +17,21 @@ def test_bounds_lose_no_match():
         assert match is None or match[1] == best == scores[match[0]]
 
 
+def test_notices_within_other_words():
+    own = LicenceTemplates(TEMPLATES, MIN_SIMILARITY)
+    cases = {
+        "Licensed under the MIT License. See LICENSE in the project root for license information.": {"MIT": 0},
+        "x\nThe parser, which is licensed under the terms of the MIT license. It reads files.": {"MIT": 1},
+        "Our tool is, as said before,\nreleased under the BSD\n3-Clause License and runs anywhere": {"BSD-3-Clause": 1},
+        "these pages are licensed under CC BY-NC-ND 4.0 unless they say otherwise": {"CC-BY-NC-ND-4.0": 0},
+        "note that this work is licensed under the GNU General Public License, version 3 and no other one at "
+        "all, whatever the files of other people may say about it": {"GPL-3.0": 0},
+        "all of the rights of the work are licensed to the public under the terms of the day": {},
+        f"{'word ' * 300}{MIT} {'word ' * 300}": {"MIT": 0},
+    }
+    assert {text: {name: line for name, (_, line) in own.scan(text).items()} for text in cases} == cases
+
+
 def test_notices_in_documents(docs_of):
     texts = [
         None, "", "prose\nReleased under the MIT License.\nmore prose",

@@ -1,10 +1,12 @@
 """Licence notices in documents, by Dice similarity with templates over word pairs.
 
-Each line, each paragraph and each whole text is compared with the licence templates after
-both are reduced to lower-case words.  With ``a`` and ``b`` word pairs and at least ``least``
+Each line, sentence, paragraph and whole text is compared with the licence templates after
+both are reduced to lower-case words.  So is every run of as many words as a template has, for
+notices within other words; a run that overlaps a better match of another licence is none.  With ``a`` and ``b`` word pairs and at least ``least``
 similarity, sizes must satisfy ``least / (2 - least) <= a / b <= (2 - least) / least``, which
 leaves few templates, and at least ``least * (a + b) / 2`` words must be ones that licences
-use, which leaves few lines.  Neither bound loses a match.
+use, which leaves few lines.  Sentences and runs are only looked at in texts that have enough
+word pairs of some template.  None of these bounds loses a match.
 
 Defined results for odd input: null, empty and blank texts hold no notices; repeated rows are
 judged alike; ties between templates go to the first name in alphabetical order; an empty
@@ -16,7 +18,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -24,6 +28,7 @@ from vitrine.llm.text import texts
 
 MIN_SIMILARITY = 0.8
 WORDS = re.compile(r"[^\W_]+(?:\.\d+)*")
+SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n\s*\n")
 
 _PERMISSION = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
@@ -73,6 +78,7 @@ copy of the MPL was not distributed with this file, You can obtain one at http:/
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("CC0-1.0", "Released under CC0 1.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
@@ -97,6 +103,14 @@ class LicenceTemplates:
         self.vocabulary = {w for _, own in self.templates for w in own}
         self.shortest = min(len(own) for _, own in self.templates)
         self.longest = max(len(own) for _, own in self.templates)
+        self.word_ids = {w: i for i, w in enumerate(sorted(self.vocabulary))}
+        #: Which templates have a pair of words, by the ids of both; the last id is any other word.
+        self.has_pair = np.zeros((len(self.word_ids) + 1,) * 2 + (len(self.templates),), bool)
+        for k, (_, own) in enumerate(self.templates):
+            for left, right in zip(own, own[1:]):
+                self.has_pair[self.word_ids[left], self.word_ids[right], k] = True
+        self.any_pair = self.has_pair.any(axis=2)
+        self.sizes = np.array([len(own) - 1 for _, own in self.templates])
 
     def best(self, found: list[str]) -> tuple[str, float] | None:
         """The most similar licence for a passage's words, if it is similar enough."""
@@ -114,6 +128,48 @@ class LicenceTemplates:
                     matches.append((name, similarity))
         return max(matches, key=lambda m: m[1]) if matches else None
 
+    def runs(self, found: list[str], at: np.ndarray, shared: np.ndarray) -> list[tuple[float, int, int, str]]:
+        """Similar runs of a template's size: ``(similarity, start, stop, licence)``, best first.
+
+        ``shared`` tells which templates have the word pairs at the places ``at``."""
+        matches = []
+        for k in np.flatnonzero(shared.sum(axis=0) >= self.least * self.sizes - 1e-9).tolist():
+            (name, template), size = self.templates[k], int(self.sizes[k])
+            own, need = at[shared[:, k]], int(np.ceil(self.least * size - 1e-9))
+            # A best run begins with a shared pair, unless the text ends before the run does.
+            close = own[:len(own) - need + 1][own[need - 1:] - own[:len(own) - need + 1] < size]
+            for start in np.unique(np.minimum(close, len(found) - 1 - size)).tolist():
+                if start >= 0 and (similarity := dice(found[start:start + size + 1], template)) >= self.least:
+                    matches.append((similarity, start, start + size + 1, name))
+        return sorted(matches, key=lambda m: (-m[0], m[1] - m[2], m[3], m[1]))
+
+    def within(self, text: str, lines: list[list[str]]) -> Iterator[tuple[str, float, int]]:
+        """Licences named within lines or across them, with similarity and line."""
+        found = [w for line in lines for w in line]
+        ids = np.fromiter(map(self.word_ids.get, found, repeat(len(self.word_ids))), np.int64, len(found))
+        at = np.flatnonzero(self.any_pair[ids[:-1], ids[1:]])
+        if not len(at):
+            return
+        shared = self.has_pair[ids[at], ids[at + 1]]
+        if not (shared.sum(axis=0) >= self.least / (2 - self.least) * self.sizes - 1e-9).any():
+            return
+        start = line = 0
+        for end in [*SENTENCE_END.finditer(text), None]:
+            sentence = text[start:end.start() if end else None]
+            if match := self.best(words(sentence)):
+                yield *match, line + sentence[:len(sentence) - len(sentence.lstrip())].count("\n")
+            if end:
+                line += text.count("\n", start, end.end())
+                start = end.end()
+        first_words = np.cumsum([0, *map(len, lines)])
+        taken = np.full(len(found), -1)
+        names = sorted({name for name, _ in self.templates})
+        for similarity, start, stop, name in self.runs(found, at, shared):
+            own = names.index(name)
+            if np.isin(taken[start:stop], (-1, own)).all():
+                taken[start:stop] = own
+                yield name, similarity, int(np.searchsorted(first_words, start, "right")) - 1
+
     def scan(self, text: str) -> dict[str, tuple[float, int]]:
         """Each licence found, with its best similarity and the line where that passage begins."""
         lines = [words(line) for line in text.split("\n")]
@@ -126,11 +182,11 @@ class LicenceTemplates:
                 start = k + 1
         if any(not line for line in lines):
             passages.append((0, [w for line in lines for w in line]))
+        matches = [(*match, k) for k, passage in passages if (match := self.best(passage))]
         found: dict[str, tuple[float, int]] = {}
-        for k, passage in passages:
-            match = self.best(passage)
-            if match and match[1] > found.get(match[0], (0.0, 0))[0]:
-                found[match[0]] = (match[1], k)
+        for name, similarity, k in [*matches, *self.within(text, lines)]:
+            if similarity > found.get(name, (0.0, 0))[0]:
+                found[name] = (similarity, k)
         return found
 
 
