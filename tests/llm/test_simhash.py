@@ -66,10 +66,13 @@ def test_near_duplicates_of_odd_texts(docs_of):
     kept = without_near_duplicates(docs_of(texts))
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
     assert kept.columns == docs_of(texts).columns
-    # A repeated id with one text that is found nowhere else stays; so do rows without an id.
+    # Texts count, not ids: a repeated id with a text of its own stays, a copy without an id goes.
     odd = docs_of(["same words here", "same words here"]).unionByName(
         docs_of(["", "a text of its own"]).filter("doc_id = 1")).unionByName(
         docs_of(["same words here"]).withColumn("doc_id", F.lit(None).cast("long")))
-    assert sorted((r.doc_id is None, r.doc_id or 0) for r in without_near_duplicates(odd).collect()) == [
-        (False, 0), (False, 1), (False, 1), (True, 0)]
+    assert sorted((r.doc_id, r.text) for r in without_near_duplicates(odd).collect()) == [
+        (0, "same words here"), (1, "a text of its own")]
+    twice = docs_of([(3, long), (3, long), (None, "no id"), (None, "no id"), (None, long)])
+    assert sorted((r.doc_id or 0, r.text) for r in without_near_duplicates(twice).collect()) == [
+        (0, "no id"), (3, long)]
     assert near_duplicates(docs_of(texts).limit(0)).count() == 0

@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,26 +89,41 @@ def close_fingerprints(distinct: DataFrame) -> DataFrame:
     return members.select(F.array_min("members").alias("a"), F.explode("members").alias("b")).filter("a != b")
 
 
+def _rooted(first: DataFrame) -> DataFrame:
+    """``(fingerprint, first, root)``: distinct fingerprints with the root of their component."""
+    members = components(close_fingerprints(first.select("fingerprint"))).withColumnRenamed(
+        "vertex", "fingerprint")
+    return first.join(members, "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, size: int = 3) -> DataFrame:
     """One row per document: ``doc_id, fingerprint, component_id``.
 
     ``component_id`` is the smallest ``doc_id`` that links of at most two differing bits lead to.
     """
     prints = saved(fingerprints(docs, size))
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    members = components(close_fingerprints(first.select("fingerprint"))).withColumnRenamed(
-        "vertex", "fingerprint")
-    groups = saved(first.join(members, "fingerprint", "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
+    groups = saved(_rooted(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))))
     smallest = groups.groupBy("root").agg(F.min("first").alias("component_id"))
     return prints.join(groups.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, size: int = 3) -> DataFrame:
-    """The document with the smallest ``doc_id`` of every component, with all its columns.
-
-    Rows that repeat a ``doc_id`` stay together; rows without one stay as they are."""
-    others = near_duplicates(docs.filter("doc_id is not null"), size).groupBy("doc_id").agg(
-        F.max("component_id").alias("first")).filter("doc_id != first")
-    return docs.join(others.select("doc_id"), "doc_id", "left_anti")
+    """One row of every component, with all its columns: the one with the smallest ``doc_id``.
+
+    Rows are judged by their texts alone, so one of fully repeated rows stays, and a row without
+    a ``doc_id`` stays if no row of its component has one."""
+    @F.pandas_udf("long")
+    def printed(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(text, size) for text in texts], dtype="int64")
+
+    # Saved with the rows, their numbers are the same whenever they are read.
+    rows = saved(docs.select(
+        F.struct(*(docs[f"`{name}`"] for name in docs.columns)).alias("row"),
+        printed(F.coalesce(docs["text"], F.lit("")).cast("binary")).alias("fingerprint"),
+        F.monotonically_increasing_id().alias("n")))
+    order = F.struct(F.col("row.doc_id").isNull(), F.col("row.doc_id"), F.col("fingerprint"), F.col("n").alias("n"))
+    first = saved(rows.groupBy("fingerprint").agg(F.min(order).alias("first")))
+    kept = _rooted(first).groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.n").alias("n"))
+    return rows.join(kept, "n", "left_semi").select("row.*")
