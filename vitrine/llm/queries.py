@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontamination, licences, line_dedup, pieces, simhash, token_files, url_filter
+from vitrine.llm import (
+    chat_format, decontamination, lexical_search, licences, line_dedup, pieces, simhash, token_alignment,
+    token_files, url_filter)
 from vitrine.llm import quality_rules as rules
 from vitrine.llm import quality_classifier as quality
 from vitrine.llm import toxicity as toxic
@@ -110,3 +112,20 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     sample = labelled_texts(docs, _table(spark, folder, "labels"), "toxic",
                             fold(F.col("doc_id"), 4) != 2, toxic.PER_CLASS)
     return _predicted(toxic.score_toxicity(docs, sample), 4, 2)
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Lengths and digests of every conversation, read back from its formatted text."""
+    return chat_format.conversation_digests(chat_format.format_conversations(turns))
+
+
+def token_alignment_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level BPE tokens of every document correspond to its SentencePiece tokens."""
+    return token_alignment.align_tokens(
+        documents(spark, folder), tokenizer_file("byte_bpe_50k.json").decode(),
+        tokenizer_file("piece_bpe_32k.model"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that fit each benchmark item best, by their shared terms."""
+    return lexical_search.best_documents(documents(spark, folder), _table(spark, folder, "benchmark"))
