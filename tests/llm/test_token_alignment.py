@@ -13,7 +13,7 @@ from vitrine.llm.token_alignment import align_tokens, aligner
 
 TEXTS = [
     None, "", " ", "the end", "the end", "The end.\nThe  end;\r\n\n the\tend \n", "it's x². m² 日本 語🎉é" * 9,
-    "a▁b", "<|endoftext|></s> a", "x" * 3000, "a\x00b\x1cc\x85d　e", "();\r\n", "ﬁ Ａ ①", "the the the"] + ["again"] * 4
+    "a▁b", "<|endoftext|></s> a", "x" * 3000, "a\x00b\x1cc\x85d　e", "();\r\n", "ﬁ Ａ ①", "the the the", " " * 9000 + "end"] + ["again"] * 4
 
 
 @pytest.fixture(scope="module")

@@ -5,10 +5,9 @@ the two that share a group are linked.  A pair of ids counts for every document
 linked, so the counts tell which token of one vocabulary stands for which of the other.
 
 Texts are grouped by their full text first: each distinct text is tokenized and aligned once,
-weighs as many documents as have it, and its measures are joined back to all of them.  Words are
-aligned once per task and remembered, since no token of either kind reaches across their borders.
-Pair counts are combined in every task before they are shuffled, so the most frequent words are
-no hot spot, and are sent to the texts in blocks of bounded size.
+weighs as many documents as have it, and its measures are joined back to all of them.  Pair counts
+are combined in every task before they are shuffled, so the most frequent words are no hot spot,
+and are sent to the texts in blocks of bounded size.
 
 Defined results for odd input: null and empty texts, and texts that one of the tokenizers
 changes (such as those with U+2581, which stands for a space), have no tokens: their measures
@@ -18,112 +17,114 @@ measures; an empty table gives an empty result; other columns are ignored.
 
 from __future__ import annotations
 
+import json
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from hashlib import sha256
-from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from vitrine.llm.memo import Memo
-from vitrine.llm.pieces import SPACE, encoder
+from vitrine.llm.pieces import SPACE
 from vitrine.llm.text import texts
 from vitrine.session import work_dir
 
 #: Pairs of token ids whose counts are sent to all tasks at once.
 BLOCK_PAIRS = 1 << 21
 
-#: White space as Unicode defines it.
-_WHITE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f")
-#: Words with all white space before them; trailing white space.
-_WORDS = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-#: The start of a space after a word.
-_SPACES = re.compile(f"(?<=[^{_WHITE}])(?= )")
+#: Where byte-level BPE splits a text before any merge.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space of this length is beyond what the splitting of the faster encoder can take.
+_LONG_SPACE = re.compile(r"\s{5000}")
 _MEASURES = pa.schema([
     ("key", pa.binary()), ("copies", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()),
     ("n_groups", pa.int64()), ("n_links", pa.int64()), ("groups_sha256", pa.string()),
     ("a", pa.list_(pa.int32())), ("b", pa.list_(pa.int32())), ("times", pa.list_(pa.int64()))])
 
 
+def byte_ranks(tokenizer: str) -> dict[bytes, int]:
+    """Bytes and id of every entry of a byte-level BPE tokenizer (its JSON), whose ids rank merges.
+
+    Its alphabet has printable Latin-1 characters for their own bytes, and the characters from
+    U+0100 on for the other bytes in order."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    alphabet = {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
+    model = json.loads(tokenizer)
+    special = {token["content"] for token in model["added_tokens"]}
+    return {bytes(map(alphabet.__getitem__, entry)): i
+            for entry, i in model["model"]["vocab"].items() if entry not in special}
+
+
+def _positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of all ranges, one range after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1]) + np.repeat(starts - ends + lengths, lengths)
+
+
 class Aligner:
     """Aligns a byte-level BPE tokenizer (A, its JSON) with a SentencePiece model (B)."""
 
     def __init__(self, tokenizer: str, model: bytes):
-        self.a = Tokenizer.from_str(tokenizer)
-        self.a.encode_special_tokens = True
-        self.b = encoder(model)
-        # A character of A's entries stands for one byte.
-        self.a_bytes = {i: len(entry) for entry, i in self.a.get_vocab(with_added_tokens=False).items()}
-        self.b_bytes = {i: len(piece.replace(SPACE, " ").encode()) for i, piece in self.b.pieces.items()}
-        self.b_bytes |= dict.fromkeys(self.b.byte_ids, 1)
-        # White space that tokens of B join to the word before it.
-        joined = {c for piece in self.b.scores if len(piece) > 1 for c in piece if c in _WHITE}
-        self.joined = re.compile(f"[{''.join(sorted(joined))}]") if joined else None
-        self.aligned = Memo(self.align_word, limit=1 << 18)
-
-    def groups(self, word: str) -> Iterator[tuple[list[int], list[int]]]:
-        """Ids of A and of B between positions where tokens of both end."""
-        a = self.a.encode(word, add_special_tokens=False).ids
-        b = [i for part in self.b.cut(word.replace(" ", SPACE)) for i in self.b.words[part]]
-        a_ends = list(accumulate(map(self.a_bytes.__getitem__, a)))
-        b_ends = list(accumulate(map(self.b_bytes.__getitem__, b)))
-        at_a, at_b = {end: k for k, end in enumerate(a_ends, 1)}, {end: k for k, end in enumerate(b_ends, 1)}
-        from_a = from_b = 0
-        for end in a_ends:
-            if end in at_b:
-                yield a[from_a:at_a[end]], b[from_b:at_b[end]]
-                from_a, from_b = at_a[end], at_b[end]
-
-    def align_word(self, word: str) -> tuple[np.ndarray, str, bytes, bytes]:
-        """Numbers of A tokens, B tokens, groups and links; the groups as text; linked pairs of
-        ids, 32 bits each, and how often each is linked."""
-        groups = list(self.groups(word))
-        links: Counter = Counter()
-        for a, b in groups:
-            others = Counter(b)
-            for x, n in Counter(a).items():
-                for y, m in others.items():
-                    links[x << 32 | y] += n * m
-        sizes = np.array([sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups),
-                          len(groups), links.total()], np.int64)
-        text = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
-        return sizes, text, np.array(list(links), np.int64).tobytes(), np.array(
-            list(links.values()), np.int64).tobytes()
-
-    def cut(self, text: str) -> list[str]:
-        """The parts of a text that can be aligned one by one."""
-        if self.joined and self.joined.search(text):
-            return _SPACES.split(text)
-        return _WORDS.findall(text)
+        ranks = byte_ranks(tokenizer)
+        self.a = tiktoken.Encoding("a", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.slow_a = Tokenizer.from_str(tokenizer)
+        self.slow_a.encode_special_tokens = True
+        self.b = SentencePieceProcessor(model_proto=model)
+        self.a_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.a_bytes[list(ranks.values())] = list(map(len, ranks))
+        self.b_bytes = np.array([
+            1 if self.b.is_byte(i) else len(self.b.id_to_piece(i).replace(SPACE, " ").encode())
+            for i in range(self.b.get_piece_size())])
+        # Decimal ids with each of the signs that may follow them.
+        self.size = max(len(self.a_bytes), len(self.b_bytes))
+        self.written = [f"{i}{sign}" for sign in ",|;" for i in range(self.size)]
+
+    def encode_a(self, text: str) -> list[int]:
+        if _LONG_SPACE.search(text):
+            return self.slow_a.encode(text, add_special_tokens=False).ids
+        return self.a.encode_ordinary(text)
 
     def align(self, text: str) -> dict:
-        """The measures of one text and its distinct linked pairs."""
-        marked = self.b.processor.normalize(text)
-        if not text or SPACE in text or marked != f"{SPACE}{text.replace(' ', SPACE)}":
+        """The measures of one text and its distinct linked pairs, each with its number of links."""
+        if not text or SPACE in text or self.b.normalize(text) != f"{SPACE}{text.replace(' ', SPACE)}":
+            none = np.empty(0, np.int64)
             return {"n_a": 0, "n_b": 0, "n_groups": 0, "n_links": 0, "groups_sha256": "",
-                    "a": [], "b": [], "times": []}
-        words = self.cut(f" {text}")
-        counts = Counter(words)
-        sizes, _, pairs, times = zip(*map(self.aligned.__getitem__, counts))
-        often = np.fromiter(counts.values(), np.int64)
-        groups = ";".join([self.aligned[word][1] for word in words])
-        n_a, n_b, n_groups, n_links = (often @ np.array(sizes)).tolist()
-        lengths = np.fromiter(map(len, pairs), np.int64) // 8
-        found, which = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_inverse=True)
-        linked = np.bincount(which, np.frombuffer(b"".join(times), np.int64) * np.repeat(often, lengths))
-        self.aligned.trim()
-        self.b.words.trim()
-        return {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_links,
+                    "a": none, "b": none, "times": none}
+        a = np.array(self.encode_a(f" {text}"), np.int64)
+        b = np.array(self.b.encode(text), np.int64)
+        a_ends, b_ends = np.cumsum(self.a_bytes[a]), np.cumsum(self.b_bytes[b])
+        ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        of_a, of_b = np.searchsorted(ends, a_ends), np.searchsorted(ends, b_ends)
+
+        # Distinct ids of each group with their numbers, so that a long group doesn't give all its pairs.
+        a_ids, a_times = np.unique(of_a << 32 | a, return_counts=True)
+        b_ids, b_times = np.unique(of_b << 32 | b, return_counts=True)
+        first = np.searchsorted(b_ids, np.arange(len(ends) + 1) << 32)
+        group = a_ids >> 32
+        partners = first[group + 1] - first[group]
+        other = _positions(first[group], partners)
+        pairs = np.repeat(a_ids & 0xFFFFFFFF, partners) << 32 | b_ids[other] & 0xFFFFFFFF
+        times = np.repeat(a_times, partners) * b_times[other]
+        order = np.argsort(pairs)
+        pairs, times = pairs[order], times[order]
+        starts = np.flatnonzero(np.diff(pairs, prepend=-1))
+
+        # The groups as text: A's ids end with "|", B's with ";", ids before them with ",".
+        last_a, last_b = np.isin(a_ends, ends), np.isin(b_ends, ends)
+        signs = np.concatenate([a + self.size * last_a, b + 2 * self.size * last_b])
+        signs = signs[np.argsort(np.concatenate([2 * of_a, 2 * of_b + 1]), kind="stable")]
+        groups = "".join(map(self.written.__getitem__, signs.tolist()))[:-1]
+        return {"n_a": len(a), "n_b": len(b), "n_groups": len(ends), "n_links": int(times.sum()),
                 "groups_sha256": sha256(groups.encode()).hexdigest(),
-                "a": (found >> 32).astype(np.int32), "b": (found & 0xFFFFFFFF).astype(np.int32),
-                "times": linked.astype(np.int64)}
+                "a": pairs[starts] >> 32, "b": pairs[starts] & 0xFFFFFFFF, "times": np.add.reduceat(times, starts)}
 
 
 @lru_cache(1)
@@ -145,7 +146,7 @@ def _align_texts(docs: DataFrame, tokenizer: str, model: bytes) -> DataFrame:
             for k in range(0, batch.num_rows, 256):
                 part = batch.slice(k, 256)
                 found = [own.align(text.as_py()) for text in part.column(2)]
-                columns = {name: pa.array([row[name] for row in found], _MEASURES.field(name).type)
+                columns = {name: pa.array([row[name] for row in found]).cast(_MEASURES.field(name).type)
                            for name in _MEASURES.names[2:]}
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns.values()],
                                                  schema=_MEASURES)
