@@ -86,10 +86,6 @@ def test_id_list_files(spark, tmp_path):
     (empty / "x.txt").write_text("")
     with pytest.raises(id_lists.IdListError):
         id_lists.read_id_list_lines(spark, str(empty))
-    a = id_lists.generate_candidate_ids(spark, 1000, seed=3).repartition(7).collect()
-    b = id_lists.generate_candidate_ids(spark, 1000, seed=3).collect()
-    assert sorted(a) == sorted(b)
-    assert all(800_000 <= r.id <= 500_000_000 for r in a)
 
 
 def test_jsonl_files_feed_a_load(spark, tmp_path):

@@ -101,7 +101,7 @@ def test_positions_do_not_depend_on_partitioning(spark):
                                      (F.col("id") % 3).cast("int").alias("batch"))
     from vitrine.operators.positions import ordered_positions
     a = {(r.line_seq, r.pos) for r in ordered_positions(df.repartition(3), "line_seq", by=["batch"]).collect()}
-    b = {(r.line_seq, r.pos) for r in ordered_positions(df.repartition(11), "line_seq", by=["batch"], ranges=5).collect()}
+    b = {(r.line_seq, r.pos) for r in ordered_positions(df.repartition(11), "line_seq", by=["batch"]).collect()}
     assert a == b
     rows = df.collect()
     for bt in range(3):

@@ -1,10 +1,10 @@
 """Dense, ordered row positions without a single-task global sort.
 
-A window ``row_number()`` over the whole table runs in one task.  Instead, rows are cut into
-balanced ranges of the ordering column (bounds from ``percentile_approx``), each range is
-numbered on its own, and each range's starting offset comes from the per-range row counts.
-The range of a row is a pure function of its value and the collected bounds, so the numbering
-is the same every time a task is recomputed.
+A window ``row_number()`` over the whole table runs in one task.  Here rows are dealt out by
+ranges of the ordering column and sorted within them, so each part is numbered on its own; a
+running sum over the parts' row counts, a table of one row per part and group, gives the
+position at which each part starts.  The dealt rows are saved first, so the numbering is the same
+every time a task is computed again.
 """
 
 from __future__ import annotations
@@ -14,70 +14,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Above this many (group, range) counts the offsets are joined with a shuffle instead of
-# being broadcast.
-BROADCAST_OFFSETS_LIMIT = 200_000
+from vitrine.session import checkpoint_root
 
 
-def _range_of(value: Column, bounds: list) -> Column:
-    """Index of the range holding ``value``: the number of bounds strictly below it.
+def numbered_parts(rows: DataFrame, part: Column, by: Sequence[str] = (), out: str = "pos") -> DataFrame:
+    """Add ``out``: the 0-based position of each row within its ``by`` group.
 
-    Built as a balanced tree of comparisons, so each row costs about log2(len(bounds)).
+    ``part`` orders the parts of a group; the rows of a part lie in order in one partition, though
+    not all in a row: rows of other groups may come between parts, never within one.
     """
-    def build(lo: int, hi: int) -> Column:
-        # Answer lies in [lo, hi]; bounds[lo:hi] are the candidates to compare.
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value > F.lit(bounds[mid]), build(mid + 1, hi)).otherwise(build(lo, mid))
-
-    return build(0, len(bounds))
+    by = list(by)
+    checkpoint_root(rows.sparkSession)
+    saved = rows.withColumns({"_part": part, "_row": F.monotonically_increasing_id()}).checkpoint()
+    counts = saved.groupBy(*by, "_part").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(
+        *[F.col(c).alias(f"_by_{c}") for c in by], F.col("_part").alias("_of"),
+        (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    same = F.col("_part") == F.col("_of")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_by_{c}"))
+    return saved.join(starts, same).withColumn(out, F.col("_row") + F.col("_shift")).select(*rows.columns, out)
 
 
-def ordered_positions(
-    df: DataFrame,
-    order_col: str,
-    by: Sequence[str] = (),
-    out: str = "pos",
-    ranges: int | None = None,
-) -> DataFrame:
+def ordered_positions(df: DataFrame, order_col: str, by: Sequence[str] = (), out: str = "pos") -> DataFrame:
     """Add ``out``: the 0-based position of each row within its ``by`` group, by ``order_col``.
 
-    ``order_col`` should be unique within a group (ties are numbered in any order).
+    ``order_col`` should be unique within a group (ties are numbered in any order).  All columns
+    of ``df`` are dealt out and saved, so pass only those that are needed.
     """
-    by = list(by)
-    spark = df.sparkSession
-    n = ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    probs = [i / n for i in range(1, n)]
-    bounds: list = []
-    if probs:
-        row = df.agg(F.percentile_approx(order_col, probs, 10_000).alias("b")).first()
-        bounds = sorted(set(row["b"] or [])) if row is not None else []
-    ranged = df.withColumn("_range", _range_of(F.col(order_col), bounds))
-
-    counts = ranged.groupBy(*by, "_range").count().collect()
-    offsets_rows = []
-    running: dict[tuple, int] = {}
-    for r in sorted(counts, key=lambda r: (tuple((r[c] is None, r[c]) for c in by), r["_range"])):
-        group = tuple(r[c] for c in by)
-        start = running.get(group, 0)
-        offsets_rows.append(tuple(r[c] for c in by) + (r["_range"], start))
-        running[group] = start + r["count"]
-
-    offset_schema = ", ".join(
-        [f"`{c}` {df.schema[c].dataType.simpleString()}" for c in by] + ["_range int", "_offset long"]
-    )
-    offsets = spark.createDataFrame(offsets_rows, offset_schema)
-    if len(offsets_rows) <= BROADCAST_OFFSETS_LIMIT:
-        offsets = F.broadcast(offsets)
-    join_cond = [ranged["_range"] == offsets["_range"]] + [
-        ranged[c].eqNullSafe(offsets[c]) for c in by
-    ]
-    joined = ranged.join(offsets, join_cond, "inner").drop(offsets["_range"])
-    for c in by:
-        joined = joined.drop(offsets[c])
-    w = Window.partitionBy(*[F.col(c) for c in by], F.col("_range")).orderBy(F.col(order_col))
-    return (
-        joined.withColumn(out, F.col("_offset") + F.row_number().over(w) - F.lit(1))
-        .drop("_range", "_offset")
-    )
+    dealt = df.repartitionByRange(*by, order_col).sortWithinPartitions(*by, order_col)
+    return numbered_parts(dealt, F.spark_partition_id(), by, out)

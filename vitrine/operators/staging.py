@@ -130,16 +130,21 @@ def valid_rows(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("outcome") == "valid")
 
 
+def shard_numbers(keys: DataFrame, by: Sequence[str] = ("batch",), order_col: str = "line_seq",
+                  n_shards: int = N_SHARDS) -> DataFrame:
+    """``keys`` with the round-robin ``shard``: position within the run (``by``) by file order, mod n."""
+    positioned = ordered_positions(keys, order_col, by=by, out="_pos")
+    return positioned.withColumn("shard", (F.col("_pos") % F.lit(n_shards)).cast("int")).drop("_pos")
+
+
 def assign_shards(valid: DataFrame, by: Sequence[str] = ("batch",), order_col: str = "line_seq",
                   n_shards: int = N_SHARDS) -> DataFrame:
-    """Round-robin shard per valid row: position within its run (``by``) by file order, mod n.
+    """Round-robin shard per valid row, replacing any incoming one.
 
-    Any incoming shard value is replaced.
+    Only the keys are numbered; ``order_col``, unique per row, brings the shards back to the rows.
     """
-    positioned = ordered_positions(valid, order_col, by=by, out="_pos")
-    return positioned.withColumn(
-        "shard", (F.col("_pos") % F.lit(n_shards)).cast("int")
-    ).drop("_pos")
+    shards = shard_numbers(valid.select(*by, order_col), by, order_col, n_shards)
+    return valid.drop(SHARD_KEY).join(shards.select(order_col, "shard"), order_col)
 
 
 def keep_last(df: DataFrame, keys: Sequence[str] = ("batch", "id"),

@@ -69,11 +69,13 @@ def run_rows(parsed: DataFrame, mode: str = "lite", extra_keys: Sequence[str] =
     """Rows a run writes before the ledger check: valid, sharded per run, last row per id.
 
     ``by`` names the run column(s); an empty ``by`` treats all lines as one run.  ``keep``
-    carries extra columns (such as ``batch``) after the projected ones.
+    carries extra columns (such as ``batch``) after the projected ones.  Lines are numbered and
+    deduplicated by their keys alone; only the rows that stay are fetched whole.
     """
     valid = S.valid_rows(parsed)
-    sharded = S.assign_shards(valid, by=by)
-    last = S.keep_last(sharded, keys=list(by) + ["id"])
+    sharded = S.shard_numbers(valid.select(*by, "line_seq", "id"), by=by)
+    kept = S.keep_last(sharded, keys=list(by) + ["id"]).select("line_seq", "shard")
+    last = valid.join(kept, "line_seq")
     if mode == "lite":
         out = S.project_lite(last, leading=())
         return last.select(*out.columns, *keep) if keep else out
@@ -238,8 +240,8 @@ def scan_jsonl(spark: SparkSession, tables: str) -> DataFrame:
 def valid_lines(spark: SparkSession, tables: str, keep_object: bool = False) -> DataFrame:
     """Valid staged rows, parsed once and checkpointed.
 
-    Numbering positions reads its input three times (range bounds, range counts, rows); the
-    checkpoint holds the small typed rows so the JSON lines are parsed only once.
+    Loads read them twice, for the keys and for the rows that stay; the checkpoint holds the small
+    typed rows, so the JSON lines are parsed only once.
     """
     valid = S.valid_rows(staged(spark, tables))
     if not keep_object:
@@ -249,8 +251,8 @@ def valid_lines(spark: SparkSession, tables: str, keep_object: bool = False) ->
 
 def assign_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Round-robin shard of each valid row within its batch, by file position."""
-    valid = valid_lines(spark, tables)
-    return S.assign_shards(valid).select("line_seq", "batch", "id", "shard")
+    keys = S.valid_rows(staged(spark, tables)).select("line_seq", "batch", "id")
+    return S.shard_numbers(keys)
 
 
 def dedup_keep_last(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,9 +8,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Runtime SQL settings the payload rules rely on.  JSON objects with a repeated key are valid
-# JSON (the last value wins); Spark's VARIANT parser rejects them unless told otherwise.
+# JSON (the last value wins); Spark's VARIANT parser rejects them unless told otherwise.  Text
+# files come in encodings, such as windows-1251, that decode() takes only if all of Java's are allowed.
 REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.legacy.javaCharsets": "true",
 }
 
 

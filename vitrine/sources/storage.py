@@ -48,6 +48,16 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def first_bytes(spark: SparkSession, path: str, n: int) -> bytes:
+    """The first ``n`` bytes of a file; fewer if it is shorter."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(b for b in (stream.read() for _ in range(n)) if b >= 0)
+    finally:
+        stream.close()
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether a folder tree holds a data file; names that start with ``_`` or ``.`` don't count."""
     fs, p = _fs(spark, path)

@@ -78,6 +78,11 @@ LOADED_PRODUCTS = T.StructType([
     T.StructField("shard", T.IntegerType()),
 ])
 
+ID_REQUESTS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("cnt", T.IntegerType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "ref_lines": REF_LINES,
     "fetch_responses": FETCH_RESPONSES,
@@ -88,6 +93,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "category_lookups": CATEGORY_LOOKUPS,
     "item_embeddings": ITEM_EMBEDDINGS,
     "loaded_products": LOADED_PRODUCTS,
+    "id_requests": ID_REQUESTS,
 }
 
 
