@@ -59,6 +59,17 @@ def _field_text_schema(with_payloads: bool) -> str:
     return "struct<" + ", ".join(f"`{n}`: string" for n in names) + ">"
 
 
+def record_outcome() -> Column:
+    """The first rule that a typed record breaks, or ``valid``."""
+    return (
+        F.when(F.col("id").isNull() | (F.col("id") == 0), "bad_id")
+        .when(F.col("price").isNull() | (F.col("price") == 0), "bad_price")
+        .when(F.col("name").isNull() | (F.length("name") < 3), "short_name")
+        .when(F.col("description").isNull() | (F.length("description") < 10), "short_description")
+        .otherwise("valid")
+    )
+
+
 def parse_staged(lines: DataFrame, line_col: str = "line", with_payloads: bool = False) -> DataFrame:
     """Type every staged line and give it an outcome.
 
@@ -88,12 +99,7 @@ def parse_staged(lines: DataFrame, line_col: str = "line", with_payloads: bool =
         F.when(F.col("_text") == F.lit(""), "blank")
         .when(F.col("_v").isNull(), "bad_json")
         .when(F.col("_object").isNull(), "not_object")
-        .when(F.col("id").isNull() | (F.col("id") == 0), "bad_id")
-        .when(F.col("price").isNull() | (F.col("price") == 0), "bad_price")
-        .when(F.col("name").isNull() | (F.length("name") < 3), "short_name")
-        .when(F.col("description").isNull() | (F.length("description") < 10),
-              "short_description")
-        .otherwise("valid")
+        .otherwise(record_outcome())
     )
     return parsed.withColumn("outcome", outcome).drop("_text", "_v", "_f")
 

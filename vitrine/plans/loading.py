@@ -125,18 +125,36 @@ def ingest_run(
     ``stop_before`` names one of ``STEPS`` and raises ``InterruptedRun`` before it, to exercise
     that.
     """
-    def reached(step: str) -> None:
-        if step == stop_before:
-            raise InterruptedRun(f"{run} before {step}")
-
-    spark = lines.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(lines.sparkSession)
     if append and run in done_runs(dataset):
         return None
     parsed = S.parse_staged(lines)
     if mode == "lite":
         parsed = parsed.drop("_object")  # unknown keys are only read in raw mode
-    parsed = parsed.checkpoint()
+    return load_parsed(parsed.checkpoint(), dataset, run, append, mode, extra_keys, codec, partition_by,
+                       keep_batch, batch, seed_ledger, stop_before)
+
+
+def load_parsed(
+    parsed: DataFrame,
+    dataset: ProductDataset,
+    run: str,
+    append: bool,
+    mode: str = "lite",
+    extra_keys: Sequence[str] | None = None,
+    codec: str = "snappy",
+    partition_by: Sequence[str] = (),
+    keep_batch: bool = False,
+    batch: int | None = None,
+    seed_ledger: DataFrame | None = None,
+    stop_before: str | None = None,
+) -> RunReport:
+    """``ingest_run`` from typed rows with an ``outcome`` on, which are saved or cheap to read."""
+    def reached(step: str) -> None:
+        if step == stop_before:
+            raise InterruptedRun(f"{run} before {step}")
+
+    spark = parsed.sparkSession
     if mode == "raw" and extra_keys is None:
         extra_keys = S.discover_extra_keys(S.valid_rows(parsed))
     extra_keys = list(extra_keys or [])
