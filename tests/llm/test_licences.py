@@ -10,7 +10,9 @@ def test_bounds_lose_no_match():
     cases += [t + " in the whole of it as of this" for t in cases] + ["the of and to", "all rights", "a"]
     for case in cases:
         found = words(case)
-        scores = {name: max(dice(found, t) for n, t in own.templates if n == name) for name, _ in own.templates}
+        scores = {name: max(
+            dice(found, t) * own.names(k, found) for k, (n, t) in enumerate(own.templates) if n == name)
+            for name, _ in own.templates}
         best = max(scores.values())
         match = own.best(found)
         assert (match is None) == (best < MIN_SIMILARITY)
@@ -32,6 +34,33 @@ def test_notices_within_other_words():
     assert {text: {name: line for name, (_, line) in own.scan(text).items()} for text in cases} == cases
 
 
+def gnu(title, version, work="program", sign=";"):
+    return (f"This {work} is free software{sign} you can redistribute it and/or modify it under the terms of the GNU "
+            f"{title} as published by the Free Software Foundation{sign} either version {version} of the License, or "
+            "(at your option) any later version.")
+
+
+def test_related_licences_are_told_apart():
+    own = LicenceTemplates(TEMPLATES, MIN_SIMILARITY)
+    general = "General Public License"
+    bsd = {name: max((t for n, t in TEMPLATES if n == name), key=len) for name in ("BSD-2-Clause", "BSD-3-Clause")}
+    commons = "This work is licensed under a Creative Commons {} 4.0 International License."
+    cases = {
+        gnu(general, 2): "GPL-2.0", gnu(general, 3, sign=":"): "GPL-3.0", gnu(f"Lesser {general}", 2.1, "library"): "LGPL-2.1",
+        gnu(f"Lesser {general}", 3): "LGPL-3.0", gnu(f"Affero {general}", 3): "AGPL-3.0", gnu(general, 4): None,
+        **{text: name for name, text in bsd.items()},
+        commons.format("Attribution"): "CC-BY-4.0", commons.format("Attribution-NonCommercial"): "CC-BY-NC-4.0",
+        commons.format("Attribution-ShareAlike"): "CC-BY-SA-4.0",
+        commons.format("Attribution-NonCommercial-NoDerivatives"): "CC-BY-NC-ND-4.0",
+        "Licensed under the Apache License, Version 1.1": "Apache-1.1", "Licensed under CC BY-SA 3.0": None,
+        "Licensed under the Apache License, Version 1.0": None,
+    }
+    for text, name in cases.items():
+        # The notice alone, over several lines, and within other words.
+        for form in (text, text.replace(", ", ",\n"), f"As we said before, {text} We hope you like it all the same"):
+            assert set(own.scan(form)) == ({name} if name else set()), form
+
+
 def test_notices_in_documents(docs_of):
     texts = [
         None, "", "prose\nReleased under the MIT License.\nmore prose",

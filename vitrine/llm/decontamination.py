@@ -7,14 +7,16 @@ divided by its score for its own text, so 1 means that a passage has all its ter
 block-max WAND, sums of the largest weights, first of each term over all items and then over
 blocks of items, rule out nearly all passages and blocks before any item is scored, and lose
 none above the threshold.  What is found is verified: the item's question (all but its last
-sentence) and its answer (the last) must each share four fifths of their runs of five words
-with the passage.
+sentence) and its answer (the last) must each share four fifths of their word pairs with the
+passage, so most copies with a changed word are found too.
 
-Passages are twice as long as the longest item and overlap by half, so each copy of an item
-lies whole in one of them.
+Items are grouped by length, each group within a factor of two.  A group's passages are twice as
+long as its longest item and overlap by half, so each copy of an item lies whole in one of them,
+and a long item doesn't change how short ones are found.
 
 Defined results for odd input: null, empty and blank texts hold nothing, and such items are
-found nowhere; repeated rows are judged alike; repeated items are reported each; an empty
+found nowhere; rows are judged by their own text, whether their ids are null or repeated; very long
+texts are read whole, passage by passage; repeated items are reported each; an empty
 table gives an empty result; other columns are ignored.
 """
 
@@ -27,9 +29,11 @@ from functools import reduce
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from vitrine.llm.text import texts
 
@@ -37,7 +41,7 @@ K1, B = 1.2, 0.75
 BLOCK = 16
 MAX_BLOCKS = 64
 MIN_SCORE = 0.6
-SHINGLE = 5
+SHINGLE = 2
 MIN_OVERLAP = 0.8
 MAX_INDEX_CHARS = 5_000_000
 WORDS = re.compile(r"\w+")
@@ -49,7 +53,7 @@ def words(text: str) -> list[str]:
 
 
 def shingles(found: list[str]) -> set[tuple[str, ...]]:
-    """Runs of five words; the whole of a shorter text."""
+    """Pairs of words; the whole of a shorter text."""
     size = min(SHINGLE, len(found))
     return set(zip(*(found[k:] for k in range(size)))) if size else set()
 
@@ -72,77 +76,99 @@ class ItemStatistics:
     and how many of them have each term."""
 
     def __init__(self, texts: Iterable[str | None]):
-        self.n = self.total = self.longest = 0
+        self.n = self.total = 0
         self.spread: Counter[str] = Counter()
         for text in texts:
             question, answer = question_and_answer(text)
             if length := len(question) + len(answer):
                 self.n += 1
                 self.total += length
-                self.longest = max(self.longest, length)
                 self.spread.update({*question, *answer})
 
 
-class ItemIndex:
-    """The inverted index of test items, with term bounds for all its items and for blocks.
-
-    ``whole`` has the statistics of all items if these are only a part of them."""
+class LengthGroup:
+    """The inverted index of items of similar length, with term bounds for all of them and for blocks."""
 
-    def __init__(self, items: list[tuple[int, str]], whole: ItemStatistics | None = None):
-        whole = whole or ItemStatistics(text for _, text in items)
-        parts = [(item_id, *question_and_answer(text)) for item_id, text in items]
-        parts = sorted((p for p in parts if p[1] or p[2]), key=lambda p: len(p[1]) + len(p[2]))
-        self.items = parts
-        counts = [Counter(question + answer) for _, question, answer in parts]
-        lengths = [c.total() for c in counts]
+    def __init__(self, parts: list[tuple], terms: dict[str, int], whole: ItemStatistics):
+        self.items = sorted(parts, key=lambda p: len(p[1]) + len(p[2]))
+        counts = [Counter(question + answer) for _, question, answer in self.items]
         mean, spread = whole.total / max(1, whole.n), whole.spread
-        self.terms = {term: i for i, term in enumerate(dict.fromkeys(term for c in counts for term in c))}
-        postings: list[list[tuple[int, float]]] = [[] for _ in self.terms]
-        for item, (count, length) in enumerate(zip(counts, lengths)):
+        self.postings: dict[int, tuple] = {}
+        for item, count in enumerate(counts):
             weights = {
                 term: np.log1p((whole.n - spread[term] + 0.5) / (spread[term] + 0.5))
-                * n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean)) for term, n in count.items()}
+                * n * (K1 + 1) / (n + K1 * (1 - B + B * count.total() / mean)) for term, n in count.items()}
             own = sum(weights.values())
             for term, weight in weights.items():
-                postings[self.terms[term]].append((item, float(weight / own)))
-        self.postings = [tuple(map(np.array, zip(*posting))) for posting in postings]
-        self.best = np.array([weights.max() for _, weights in self.postings] + [0.0])
+                self.postings.setdefault(terms[term], []).append((item, float(weight / own)))
+        self.postings = {term: tuple(map(np.array, zip(*own))) for term, own in self.postings.items()}
         self.block = max(BLOCK, -(-len(parts) // MAX_BLOCKS))
-        self.bounds = np.zeros((len(self.terms), -(-len(parts) // self.block)), np.float32)
-        for term, (own, weights) in enumerate(self.postings):
-            np.maximum.at(self.bounds[term], own // self.block, weights)
-        self.stride = max(1, whole.longest)
+        self.best = np.zeros(len(terms) + 1)
+        #: Bounds by term and block; terms that no item of the group has share the last row.
+        self.row = np.full(len(terms) + 1, len(self.postings))
+        self.bounds = np.zeros((len(self.postings) + 1, -(-len(parts) // self.block)), np.float32)
+        for row, (term, (own, weights)) in enumerate(self.postings.items()):
+            self.row[term], self.best[term] = row, weights.max()
+            np.maximum.at(self.bounds[row], own // self.block, weights)
+        self.stride = max(c.total() for c in counts)
 
     def candidates(self, terms: set[int], least: float) -> dict[int, float]:
         """All items whose score for a set of terms is at least ``least``."""
-        if not terms:
+        own = [term for term in terms if term in self.postings]
+        if not own:
             return {}
-        alive = self.bounds[list(terms)].sum(axis=0) >= least - 1e-5  # bounds are rounded
+        alive = self.bounds[self.row[own]].sum(axis=0) >= least - 1e-5  # bounds are rounded
         if not alive.any():
             return {}
-        items = np.concatenate([self.postings[term][0] for term in terms])
-        weights = np.concatenate([self.postings[term][1] for term in terms])
+        items = np.concatenate([self.postings[term][0] for term in own])
+        weights = np.concatenate([self.postings[term][1] for term in own])
         near = alive[items // self.block]
         scores = np.bincount(items[near], weights[near])
         return {int(item): float(scores[item]) for item in np.flatnonzero(scores >= least)}
 
-    def matches(self, text: str) -> dict[int, tuple[float, float, float]]:
-        """For each item that the text holds: score, question overlap and answer overlap."""
-        found = words(text)
-        ids = np.fromiter(map(self.terms.get, found, repeat(-1)), np.int64, len(found))
+    def matches(self, found: list[str], ids: np.ndarray) -> Iterator[tuple[int | None, int, tuple]]:
+        """``(item_id, item, (score, question overlap, answer overlap))`` for every match of a passage."""
         sums = np.concatenate([[0.0], np.cumsum(self.best[ids])])
         least = MIN_SCORE - 1e-9
         starts = np.arange(0, max(1, len(found) - self.stride), self.stride)
         stops = np.minimum(starts + 2 * self.stride, len(found))
-        hits: dict[int, tuple[float, float, float]] = {}
         for k in np.flatnonzero(sums[stops] - sums[starts] >= least).tolist():
             start, stop = int(starts[k]), int(stops[k])
-            for item, score in self.candidates(set(ids[start:stop].tolist()) - {-1}, least).items():
-                passage = found[start:stop]
-                shares = [overlap(part, passage) for part in self.items[item][1:]]
+            for item, score in self.candidates(set(ids[start:stop].tolist()), least).items():
+                item_id, question, answer = self.items[item]
+                shares = overlap(question, found[start:stop]), overlap(answer, found[start:stop])
                 if min(shares) >= MIN_OVERLAP:
-                    hits[item] = max(hits.get(item, (0.0,)), (score, *shares))
-        return hits
+                    yield item_id, item, (score, *shares)
+
+
+class ItemIndex:
+    """Test items in groups of similar length, so that a long item doesn't widen the passages in which
+    short ones are looked for.
+
+    ``whole`` has the statistics of all items if these are only a part of them."""
+
+    def __init__(self, items: list[tuple[int, str]], whole: ItemStatistics | None = None):
+        whole = whole or ItemStatistics(text for _, text in items)
+        groups: dict[int, list[tuple]] = {}
+        for item_id, text in items:
+            question, answer = question_and_answer(text)
+            if length := len(question) + len(answer):
+                groups.setdefault(length.bit_length(), []).append((item_id, question, answer))
+        parts = [part for group in groups.values() for part in group]
+        self.terms = {term: i for i, term in enumerate(
+            dict.fromkeys(term for _, question, answer in parts for term in question + answer))}
+        self.groups = [LengthGroup(group, self.terms, whole) for group in groups.values()]
+
+    def matches(self, text: str) -> list[tuple]:
+        """``(item_id, score, question overlap, answer overlap)`` of every item that the text holds, from
+        the passage that matches it best."""
+        found = words(text)
+        ids = np.fromiter(map(self.terms.get, found, repeat(-1)), np.int64, len(found))
+        hits: dict[tuple[int, int], tuple] = {}
+        for k, group in enumerate(self.groups):
+            for item_id, item, shares in group.matches(found, ids):
+                hits[k, item] = max(hits.get((k, item), (item_id, 0.0)), (item_id, *shares), key=lambda h: h[1:])
+        return list(hits.values())
 
 
 def item_indexes(benchmark: DataFrame, max_chars: int = MAX_INDEX_CHARS) -> Iterator[ItemIndex]:
@@ -179,9 +205,8 @@ def _matches(docs: DataFrame, index: Broadcast[ItemIndex]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = index.value
         for batch in batches:
-            rows = [(doc_id, own.items[item][0], *shares)
-                    for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1))
-                    for item, shares in own.matches(text.as_py()).items()]
+            rows = [(doc_id, *match) for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1))
+                    for match in own.matches(text.as_py())]
             columns = list(zip(*rows)) if rows else [()] * 5
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
@@ -190,6 +215,16 @@ def _matches(docs: DataFrame, index: Broadcast[ItemIndex]) -> DataFrame:
         run, "doc_id long, item_id long, score double, question_overlap double, answer_overlap double")
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no test item, with all their columns."""
-    return docs.join(leaked_items(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+def without_leaks(docs: DataFrame, benchmark: DataFrame, max_chars: int = MAX_INDEX_CHARS) -> DataFrame:
+    """The documents that hold no test item, with all their columns.
+
+    Each row is judged where it is read, by its own text alone."""
+    def clean(index: Broadcast[ItemIndex]) -> Column:
+        @F.pandas_udf("boolean")
+        def judged(found: pd.Series) -> pd.Series:
+            return pd.Series([not index.value.matches(text) for text in found], dtype="bool")
+        return judged(F.coalesce(docs["text"], F.lit("")))
+
+    context = docs.sparkSession.sparkContext
+    return reduce(DataFrame.filter, (
+        clean(context.broadcast(index)) for index in item_indexes(benchmark, max_chars)), docs)

@@ -8,8 +8,13 @@ leaves few templates, and at least ``least * (a + b) / 2`` words must be ones th
 use, which leaves few lines.  Sentences and runs are only looked at in texts that have enough
 word pairs of some template.  None of these bounds loses a match.
 
+Notices of related licences differ in a word or two, which similarity can't see.  So a match must
+also have its template's version numbers, and of the words that set it apart from each related
+template the share that ``least`` asks for, with as few of the words that only the other one has.
+
+
 Defined results for odd input: null, empty and blank texts hold no notices; repeated rows are
-judged alike; ties between templates go to the first name in alphabetical order; an empty
+judged alike; very long texts are read whole; ties between templates go to the first name in alphabetical order; an empty
 table gives an empty result; other columns are ignored.
 """
 
@@ -42,6 +47,39 @@ NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FO
 OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
 CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are
+permitted provided that the following conditions are met: 1. Redistributions of source code must retain the
+above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form
+must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+documentation and/or other materials provided with the distribution."""
+_BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS
+OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN
+ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+#: Names, titles and versions of the GNU licences.
+_GNU = (
+    ("GPL-2.0", "General Public License", "2"),
+    ("GPL-3.0", "General Public License", "3"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "Affero General Public License", "3"),
+)
+#: Abbreviations and titles of the Creative Commons licences.
+_CREATIVE_COMMONS = (
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+
 #: Public licence notices by SPDX name: short statements and the customary longer notices.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -53,6 +91,7 @@ TEMPLATES = (
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or
 without fee is hereby granted, provided that the above copyright notice and this permission notice appear
 in all copies."""),
+    ("Apache-1.1", "Licensed under the Apache License, Version 1.1."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
 file except in compliance with the License. You may obtain a copy of the License at
@@ -60,30 +99,26 @@ http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or
 software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS
 OF ANY KIND, either express or implied. See the License for the specific language governing permissions and
 limitations under the License."""),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms
-of the GNU General Public License as published by the Free Software Foundation, either version 3 of the
-License, or (at your option) any later version."""),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    *((name, f"This work is licensed under the GNU {title}, version {version}.") for name, title, version in _GNU),
+    *((name, f"""This program is free software: you can redistribute it and/or modify it under the terms of the
+GNU {title} as published by the Free Software Foundation, either version {version} of the License, or (at your
+option) any later version.""") for name, title, version in _GNU),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
+    ("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_NAMES} {_BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_NAMES}"),
     ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
-    ("BSD-2-Clause", """Redistribution and use in source and binary forms, with or without modification, are
-permitted provided that the following conditions are met:"""),
+    ("BSD-2-Clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
 copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
-    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    *((f"CC-{short}-4.0", f"Licensed under CC {short} 4.0.") for short, _ in _CREATIVE_COMMONS),
+    *((f"CC-{short}-4.0", f"This work is licensed under a Creative Commons {title} 4.0 International License.")
+      for short, title in _CREATIVE_COMMONS),
     ("CC0-1.0", "Released under CC0 1.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
+#: Templates of two licences that are at least so similar are told apart by the words only one of them has.
+RELATED = 0.5
 
 
 def words(text: str) -> list[str]:
@@ -96,11 +131,22 @@ def dice(left: list[str], right: list[str]) -> float:
     return 2 * (a & b).total() / max(1, a.total() + b.total())
 
 
+def apart(own: set[str], other: set[str], passage: set[str], least: float) -> bool:
+    """Whether a passage has the words of one template that another lacks, and not the reverse."""
+    mine, others = own - other, other - own
+    return len(mine & passage) >= least * len(mine) and len(others & passage) <= (1 - least) * len(others) + 1e-9
+
+
 class LicenceTemplates:
     def __init__(self, templates: tuple[tuple[str, str], ...], least: float):
         self.least = least
         self.templates = sorted((name, words(text)) for name, text in templates)
         self.vocabulary = {w for _, own in self.templates for w in own}
+        sets = [set(own) for _, own in self.templates]
+        self.numbers = [{w for w in own if w[0].isdigit() and len(w) < 4} for own in sets]
+        self.relatives = [
+            [(sets[k], sets[j]) for j, (other, text) in enumerate(self.templates)
+             if other != name and dice(own, text) >= RELATED] for k, (name, own) in enumerate(self.templates)]
         self.shortest = min(len(own) for _, own in self.templates)
         self.longest = max(len(own) for _, own in self.templates)
         self.word_ids = {w: i for i, w in enumerate(sorted(self.vocabulary))}
@@ -112,6 +158,12 @@ class LicenceTemplates:
         self.any_pair = self.has_pair.any(axis=2)
         self.sizes = np.array([len(own) - 1 for _, own in self.templates])
 
+    def names(self, k: int, passage: list[str]) -> bool:
+        """Whether a similar passage means template ``k``: its version, and no related licence."""
+        own = set(passage)
+        return self.numbers[k] <= own and all(
+            apart(mine, other, own, self.least) for mine, other in self.relatives[k])
+
     def best(self, found: list[str]) -> tuple[str, float] | None:
         """The most similar licence for a passage's words, if it is similar enough."""
         pairs, least = len(found) - 1, self.least
@@ -120,11 +172,11 @@ class LicenceTemplates:
             return None
         common = sum(map(self.vocabulary.__contains__, found))
         matches = []
-        for name, template in self.templates:
+        for k, (name, template) in enumerate(self.templates):
             own = len(template) - 1
             if own <= pairs * ratio and pairs <= own * ratio and common >= least * (own + pairs) / 2 - 1e-9:
                 similarity = dice(found, template)
-                if similarity >= least:
+                if similarity >= least and self.names(k, found):
                     matches.append((name, similarity))
         return max(matches, key=lambda m: m[1]) if matches else None
 
@@ -139,7 +191,8 @@ class LicenceTemplates:
             # A best run begins with a shared pair, unless the text ends before the run does.
             close = own[:len(own) - need + 1][own[need - 1:] - own[:len(own) - need + 1] < size]
             for start in np.unique(np.minimum(close, len(found) - 1 - size)).tolist():
-                if start >= 0 and (similarity := dice(found[start:start + size + 1], template)) >= self.least:
+                run = found[max(0, start):start + size + 1]
+                if start >= 0 and (similarity := dice(run, template)) >= self.least and self.names(k, run):
                     matches.append((similarity, start, start + size + 1, name))
         return sorted(matches, key=lambda m: (-m[0], m[1] - m[2], m[3], m[1]))
 
