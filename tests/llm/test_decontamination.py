@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from vitrine.llm.decontamination import ItemIndex, leaked_items, without_leaks
 
 #: Invented test items.
@@ -22,11 +24,12 @@ def test_candidates_equal_scoring_every_item():
         terms = set(rng.sample(range(-1, len(index.terms)), 15))
         for group in index.groups:
             scores = {}
-            for term in terms & group.postings.keys():
+            own = sorted(terms & group.postings.keys())
+            for term in own:
                 for item, weight in zip(*group.postings[term]):
                     scores[item] = scores.get(item, 0) + weight
             want = {i for i, s in scores.items() if s >= 0.5}
-            assert set(group.candidates(terms, 0.5)) == want
+            assert set(group.candidates(np.array(own, int), 0.5)) == want
 
 
 def test_a_long_item_changes_no_other_match():

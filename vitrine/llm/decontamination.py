@@ -104,37 +104,42 @@ class LengthGroup:
         self.postings = {term: tuple(map(np.array, zip(*own))) for term, own in self.postings.items()}
         self.block = max(BLOCK, -(-len(parts) // MAX_BLOCKS))
         self.best = np.zeros(len(terms) + 1)
-        #: Bounds by term and block; terms that no item of the group has share the last row.
-        self.row = np.full(len(terms) + 1, len(self.postings))
-        self.bounds = np.zeros((len(self.postings) + 1, -(-len(parts) // self.block)), np.float32)
+        #: Bounds by term and block; each term of the group has a row.
+        self.row = np.zeros(len(terms) + 1, np.int64)
+        self.bounds = np.zeros((len(self.postings), -(-len(parts) // self.block)), np.float32)
         for row, (term, (own, weights)) in enumerate(self.postings.items()):
             self.row[term], self.best[term] = row, weights.max()
             np.maximum.at(self.bounds[row], own // self.block, weights)
         self.stride = max(c.total() for c in counts)
 
-    def candidates(self, terms: set[int], least: float) -> dict[int, float]:
-        """All items whose score for a set of terms is at least ``least``."""
-        own = [term for term in terms if term in self.postings]
-        if not own:
-            return {}
-        alive = self.bounds[self.row[own]].sum(axis=0) >= least - 1e-5  # bounds are rounded
+    def candidates(self, terms: np.ndarray, least: float) -> dict[int, float]:
+        """All items whose score for distinct terms, each of which the group has, is at least ``least``."""
+        alive = self.bounds[self.row[terms]].sum(axis=0) >= least - 1e-5
         if not alive.any():
             return {}
-        items = np.concatenate([self.postings[term][0] for term in own])
-        weights = np.concatenate([self.postings[term][1] for term in own])
+        own = [self.postings[term] for term in terms.tolist()]
+        items = np.concatenate([posting[0] for posting in own])
+        weights = np.concatenate([posting[1] for posting in own])
         near = alive[items // self.block]
         scores = np.bincount(items[near], weights[near])
         return {int(item): float(scores[item]) for item in np.flatnonzero(scores >= least)}
 
     def matches(self, found: list[str], ids: np.ndarray) -> Iterator[tuple[int | None, int, tuple]]:
         """``(item_id, item, (score, question overlap, answer overlap))`` for every match of a passage."""
-        sums = np.concatenate([[0.0], np.cumsum(self.best[ids])])
+        # A passage is two stretches of words; bounds add up over the distinct terms of each.
+        known = np.flatnonzero(self.best[ids])
+        if not len(known):
+            return
+        keys = np.unique(known // self.stride * len(self.best) + ids[known])
+        stretch, terms = np.divmod(keys, len(self.best))
+        first = np.flatnonzero(np.diff(stretch, prepend=-1))
+        sums = np.zeros((len(found) // self.stride + 2, self.bounds.shape[1]), np.float32)
+        sums[stretch[first]] = np.add.reduceat(self.bounds[self.row[terms]], first)
         least = MIN_SCORE - 1e-9
-        starts = np.arange(0, max(1, len(found) - self.stride), self.stride)
-        stops = np.minimum(starts + 2 * self.stride, len(found))
-        for k in np.flatnonzero(sums[stops] - sums[starts] >= least).tolist():
-            start, stop = int(starts[k]), int(stops[k])
-            for item, score in self.candidates(set(ids[start:stop].tolist()), least).items():
+        for k in np.flatnonzero((sums[:-1] + sums[1:]).max(axis=1) >= least - 1e-5).tolist():  # they are rounded
+            start, stop = k * self.stride, (k + 2) * self.stride
+            own = np.unique(terms[slice(*np.searchsorted(stretch, (k, k + 2)))])
+            for item, score in self.candidates(own, least).items():
                 item_id, question, answer = self.items[item]
                 shares = overlap(question, found[start:stop]), overlap(answer, found[start:stop])
                 if min(shares) >= MIN_OVERLAP:
