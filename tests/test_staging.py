@@ -118,3 +118,16 @@ def test_raw_load_keeps_repeated_and_dotted_keys(spark):
     ingest_run(_lines(spark, [line]), dataset, "one", append=False, mode="raw", batch=1)
     (row,) = spark.read.parquet(dataset.path).collect()
     assert (row["id"], row["tag"], row["promo.code"], row["shard"]) == (7, "last", "X1", 0)
+
+
+def test_keys_that_differ_only_in_case_get_columns_of_their_own(spark):
+    configure(spark)
+    ds = ProductDataset(spark, work_dir(spark, "test-clashing-keys") + "/dataset")
+    # Made-up staged lines with keys that Spark can't tell apart.
+    own = {"id": 1, "name": "Item one", "description": "A description", "price": 10}
+    lines = [json.dumps(own | {"Price": 7.5, "color": "red", "Color": "blue"}), json.dumps(own | {"id": 2, "Shard": "x"})]
+    ingest_run(_lines(spark, lines), ds, "one", append=False, mode="raw", batch=1)
+    rows = {r.id: r.asDict() for r in spark.read.parquet(ds.path).collect()}
+    assert {k: rows[1][k] for k in ("price", "Price_2", "Color", "color_2", "Shard_2")} == {
+        "price": 10, "Price_2": "7.5", "Color": "blue", "color_2": "red", "Shard_2": None}
+    assert (rows[2]["Shard_2"], rows[2]["shard"]) == ("x", 1)

@@ -132,6 +132,20 @@ def discover_extra_keys(parsed_valid: DataFrame) -> list[str]:
     return sorted(r["k"] for r in keys)
 
 
+def raw_column_names(extra_keys: Sequence[str]) -> dict[str, str]:
+    """The column of each unknown key: the key itself, or with ``_2``, ``_3`` and so on after it if it
+    differs only in case from a column before it, since Parquet readers ignore case by default."""
+    used = {c.lower() for c in (*RECORD_COLUMNS, SHARD_KEY, "line_seq")}
+    names = {}
+    for key in sorted(extra_keys):
+        name, n = key, 2
+        while name.lower() in used:
+            name, n = f"{key}_{n}", n + 1
+        used.add(name.lower())
+        names[key] = name
+    return names
+
+
 def valid_rows(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("outcome") == "valid")
 
@@ -179,7 +193,8 @@ def project_lite(df: DataFrame, leading: Sequence[str] = ()) -> DataFrame:
 
 def project_raw(df: DataFrame, extra_keys: Sequence[str], leading: Sequence[str] = (),
                 trailing: Sequence[str] = ()) -> DataFrame:
-    """Every record column except the payloads, extra keys as text columns, then ``shard``.
+    """Every record column except the payloads, extra keys as text columns (see
+    ``raw_column_names``), then ``shard``.
 
     Extra values keep strings unchanged and render other values as JSON text; rows without
     the key get null, and a repeated key gives its last value.
@@ -191,5 +206,5 @@ def project_raw(df: DataFrame, extra_keys: Sequence[str], leading: Sequence[str]
         return F.try_element_at(F.filter(extras, lambda e: e["key"] == name), F.lit(-1))["value"]
 
     cols = [F.col(c) for c in leading] + [F.col(c) for c in RECORD_COLUMNS]
-    cols += [last_value(k).alias(k) for k in extra_keys]
+    cols += [last_value(key).alias(name) for key, name in raw_column_names(extra_keys).items()]
     return df.select(*cols, "shard", *trailing)

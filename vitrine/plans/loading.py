@@ -45,7 +45,7 @@ STEPS = ("data", "ledger", "rejects", "report", "done")
 
 def raw_schema(extra_keys: Sequence[str], partition_by: Sequence[str] = ()) -> T.StructType:
     fields = [T.StructField(c, S.RECORD_TYPES[c]) for c in S.RECORD_COLUMNS]
-    fields += [T.StructField(k, T.StringType()) for k in extra_keys]
+    fields += [T.StructField(name, T.StringType()) for name in S.raw_column_names(extra_keys).values()]
     fields.append(T.StructField("shard", T.IntegerType()))
     known = {f.name for f in fields}
     fields += [T.StructField(c, T.StringType()) for c in partition_by if c not in known]
