@@ -233,8 +233,8 @@ def validation_rejects_by_reason(spark: SparkSession, tables: str) -> DataFrame:
     The rejected lines themselves are kept in a quarantine table (file, position, text,
     outcome) in a fresh folder; the counts are computed from the same parsed lines.
     """
-    parsed = staged(spark, tables).checkpoint()
-    rejects = parsed.filter(F.col("outcome") != "valid").select(*REJECT_COLUMNS)
+    parsed = staged(spark, tables).select(*REJECT_COLUMNS).checkpoint()
+    rejects = parsed.filter(F.col("outcome") != "valid")
     rejects.write.mode("overwrite").parquet(work_dir(spark, "validation-rejects") + "/rejects")
     return parsed.groupBy("batch", "outcome").agg(F.count(F.lit(1)).alias("lines"))
 
@@ -493,7 +493,8 @@ def ingest_stream(spark: SparkSession, tables: str, dataset: ProductDataset, che
                   stop_run: int | None = None, stop_before: str = "ledger", **source_options: str) -> None:
     """Run the streaming load until the staged lines available now are loaded.
 
-    Micro-batches only land their lines, each in a folder of its own that a replay replaces.
+    Micro-batches only land their lines, each in a folder of its own that a replay replaces, with a
+    folder for every ``batch`` in it, so that a run reads only its own lines.
     Then every ``batch`` value with lines that no finished run has read is loaded as one run,
     in ascending order, however many files and micro-batches its lines came in.  Lines that
     land after their run was loaded form a further run of that ``batch`` at the next start.
@@ -503,7 +504,7 @@ def ingest_stream(spark: SparkSession, tables: str, dataset: ProductDataset, che
     landed = f"{dataset.state}/landed"
 
     def land(micro: DataFrame, epoch: int) -> None:
-        micro.write.mode("overwrite").parquet(f"{landed}/epoch={epoch}")
+        micro.write.partitionBy("batch").mode("overwrite").parquet(f"{landed}/epoch={epoch}")
 
     query = (read_stream_table(spark, tables, "staged_records", **source_options)
              .writeStream.foreachBatch(land)
