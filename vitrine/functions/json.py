@@ -12,6 +12,8 @@ The helpers here give the typing rules used throughout the catalog:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,13 @@ from vitrine.functions.text import parse_ascii_int, parse_decimal, trim_ws
 OBJECT, ARRAY, STRING, BOOLEAN, NULL = "OBJECT", "ARRAY", "STRING", "BOOLEAN", "VOID"
 NUMBER_KINDS = ("BIGINT", "DECIMAL", "DOUBLE", "FLOAT")
 
+# Levels of nesting that the VARIANT parser reads.
+VARIANT_DEPTH = 1000
+
+_NUMBER = "-?[0-9][0-9.eE+-]*"
+# A code point that Unicode keeps for internal use, so that texts don't hold it.
+_MARK = "\ufdd0"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -56,6 +65,53 @@ def strict_json(text: Column | str) -> Column:
     return F.when(first.isNotNull() & alone, first)
 
 
+def deep_json(text: Column | str) -> Column:
+    """Whether text is exactly one JSON value, however deeply nested.
+
+    The VARIANT parser stops at 1,000 levels.  Here ``from_json`` reads past the value at any depth
+    to a hash of the text that follows it.  The value stands once as a member and once in an array,
+    which together rule out text that closes its place early or holds a second value.
+    """
+    text = _col(text)
+    mark = F.xxhash64(text)
+
+    def followed(before: str, after: str) -> Column:
+        whole = F.concat(F.lit('{"v":' + before), text, F.lit(after + ',"mark":'), mark.cast("string"), F.lit("}"))
+        return F.from_json(whole, "mark long", {"maxNestingDepth": str(2**31 - 1)})["mark"] == mark
+
+    return F.coalesce(followed("", "") & followed("[", "]"), F.lit(False))
+
+
+def nests_deeply(text: Column | str) -> Column:
+    """Whether text holds enough opening brackets to go beyond the VARIANT parser's depth."""
+    text = _col(text)
+    return F.length(text) - F.length(F.translate(text, "[{", "")) >= F.lit(VARIANT_DEPTH)
+
+
+def numbers_as_text(text: Column | str, keys: Sequence[str]) -> Column:
+    """JSON text with the numbers under some keys put in quotes, so that parsing keeps their spelling.
+
+    Quotes within JSON strings are escaped, so a quoted key before a colon is always a key.
+    """
+    return F.regexp_replace(_col(text), rf'("(?:{"|".join(keys)})"\s*:\s*)({_NUMBER})', '$1"$2"')
+
+
+def members_as_written(text: Column | str) -> Column:
+    """Every member of a JSON object with its value as JSON text, numbers spelled as in the source.
+
+    Parsers respell numbers (``12.50`` as ``12.5``), so these are first put in marked quotes, which
+    come off again afterwards.  A repeated key has its last value.
+    """
+    text = _col(text)
+    marked = F.regexp_replace(
+        text, rf'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)({_NUMBER})', f'$1"{_MARK}$2{_MARK}"')
+    written = F.map_entries(F.from_json(marked, "map<string,string>"))
+    parsed = F.map_entries(F.from_json(text, "map<string,variant>"))
+    return F.map_from_entries(F.zip_with(written, parsed, lambda own, value: F.struct(
+        own["key"], F.when(kind(value["value"]).isin(STRING, NULL), F.to_json(value["value"])).otherwise(
+            F.regexp_replace(own["value"], f'"?{_MARK}"?', "")).alias("value"))))
+
+
 def opens_object(text: Column | str) -> Column:
     """Whether valid JSON text is an object: its first character after JSON white space is ``{``."""
     return F.ltrim(_col(text), F.lit(" \t\r\n")).startswith("{")

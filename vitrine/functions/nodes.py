@@ -15,6 +15,7 @@ the position of its first occurrence.
 from __future__ import annotations
 
 import json
+import re
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -40,8 +41,10 @@ NODE_FIELDS = [
 ]
 
 
-# Nodes held in memory before they are passed on, however many nodes a document has.
+# Nodes held in memory before they are passed on, however many nodes a document has, and the most
+# characters in their places, which are long in deeply nested documents.
 NODES_AT_ONCE = 50_000
+CHARACTERS_AT_ONCE = 50_000_000
 
 
 class _Number(str):
@@ -59,6 +62,31 @@ def load_json(text: str):
     )
 
 
+_TOKENS = re.compile(r'"(?:[^"\\]|\\.)*"|[^\s"\[\]{},:]+|[\[\]{}]')
+
+
+def load_deep(text: str):
+    """``load_json`` for valid JSON that is nested too deeply for calls within calls."""
+    root: list = []
+    holder, key, outer = root, None, []
+    for token in _TOKENS.findall(text):
+        if token in ("]", "}"):
+            holder = outer.pop()
+            continue
+        value = {"{": dict, "[": list}[token]() if token in ("{", "[") else load_json(token)
+        if isinstance(holder, list):
+            holder.append(value)
+        elif key is None:
+            key = value
+            continue
+        else:
+            holder[key], key = value, None
+        if token in ("{", "["):
+            outer.append(holder)
+            holder = value
+    return root[0]
+
+
 def _plain(value):
     """Text with half surrogate pairs replaced by ``?``, as the JVM writes them."""
     return value.encode("utf-8", "replace").decode("utf-8") if isinstance(value, str) else value
@@ -127,13 +155,16 @@ def explode_nodes(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows: list[tuple] = []
+            characters = 0
             key_values = [pdf[k].tolist() for k in keys]
             for i, text in enumerate(pdf[body].tolist()):
                 if text is None:
                     continue
                 try:
                     doc = load_json(text)
-                except (ValueError, RecursionError):
+                except RecursionError:
+                    doc = load_deep(text)
+                except ValueError:
                     continue
                 prefix = tuple(col[i] for col in key_values)
                 seen: set[tuple[str, str]] = set()
@@ -147,9 +178,10 @@ def explode_nodes(
                             continue
                         seen.add(sig)
                     rows.append(prefix + node)
-                    if len(rows) >= NODES_AT_ONCE:
+                    characters += len(node[4]) + len(node[5])
+                    if len(rows) >= NODES_AT_ONCE or characters >= CHARACTERS_AT_ONCE:
                         yield pd.DataFrame.from_records(rows, columns=keys + names)
-                        rows = []
+                        rows, characters = [], 0
             yield pd.DataFrame.from_records(rows, columns=keys + names)
 
     return df.select(*keys, body).mapInPandas(run, out_schema)

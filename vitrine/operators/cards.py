@@ -41,17 +41,27 @@ def primary_product(body: Column) -> Column:
 
 
 def with_product(df: DataFrame, body_col: str, out: str = "_product") -> DataFrame:
-    """Add the primary product variant of ``body_col``, computed once per row."""
-    return df.withColumn(out, J.evaluated_once(primary_product(F.col(body_col))))
+    """Add the primary product variant of ``body_col``, computed once per row.
 
+    ``<out>_texts`` is the same product with numbers in text fields as strings, which keeps their
+    spelling; it is null where there are none."""
+    body = F.col(body_col)
+    spelled = J.numbers_as_text(body, CARD_TEXT_FIELDS)
+    return df.withColumns({
+        out: J.evaluated_once(primary_product(body)),
+        f"{out}_texts": J.evaluated_once(F.when(spelled != body, primary_product(spelled)))})
 
-def card_fields(product: Column) -> dict[str, Column]:
-    """Typed card columns read from a primary product variant."""
+
+def card_fields(product: Column, texts: Column | None = None) -> dict[str, Column]:
+    """Typed card columns read from a primary product variant.
+
+    ``texts`` is the product to read text fields from, where it is not null."""
+    named = product if texts is None else F.coalesce(texts, product)
     cols: dict[str, Column] = {}
     for key, name in CARD_INT_FIELDS:
         cols[name] = J.loose_int(J.get(product, f"$.{key}"))
     for key in CARD_TEXT_FIELDS:
-        cols[key] = J.loose_text(J.get(product, f"$.{key}"))
+        cols[key] = J.loose_text(J.get(named, f"$.{key}"))
     for key, name in CARD_DOUBLE_FIELDS:
         cols[name] = J.loose_double(J.get(product, f"$.{key}"))
     return {c: cols[c] for c in CARD_COLUMNS}

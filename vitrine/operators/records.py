@@ -60,7 +60,7 @@ def record_columns(df: DataFrame, requested: str = "id") -> DataFrame:
     ``requested`` is the line's resolved id, kept as ``requested_id``.
     """
     p = F.col("_product")
-    f = C.card_fields(p)
+    f = C.card_fields(p, F.col("_product_texts"))
     sizes = C.size_prices(p)
     price, sale = C.resolved_prices(f["price_u"], f["sale_price_u"], sizes)
     content = F.when(F.col("info_description").isNotNull(), F.lit(EMPTY_OBJECT)) \

@@ -21,8 +21,8 @@ def succeeded(status: Column | str = "status", body: Column | str = "body") -> C
     status = F.col(status) if isinstance(status, str) else status
     body = F.col(body) if isinstance(body, str) else body
     parsed = J.strict_json(body)
-    ok = status.between(200, 299) & parsed.isNotNull() & ~F.is_variant_null(parsed)
-    return F.coalesce(ok, F.lit(False))
+    valid = F.when(parsed.isNotNull(), ~F.is_variant_null(parsed)).when(J.nests_deeply(body), J.deep_json(body))
+    return F.coalesce(status.between(200, 299) & valid, F.lit(False))
 
 
 def object_text(body: Column) -> Column:

@@ -54,9 +54,7 @@ OUTCOMES = ("blank", "bad_json", "not_object", "bad_id", "bad_price", "short_nam
             "short_description", "valid")
 
 
-def _field_text_schema(with_payloads: bool) -> str:
-    names = list(RECORD_COLUMNS) + ([PAYLOAD_KEY] if with_payloads else [])
-    return "struct<" + ", ".join(f"`{n}`: string" for n in names) + ">"
+FIELD_TEXTS = "struct<" + ", ".join(f"`{name}`: string" for name in RECORD_COLUMNS) + ">"
 
 
 def record_outcome() -> Column:
@@ -70,12 +68,11 @@ def record_outcome() -> Column:
     )
 
 
-def parse_staged(lines: DataFrame, line_col: str = "line", with_payloads: bool = False) -> DataFrame:
+def parse_staged(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Type every staged line and give it an outcome.
 
     Adds the typed record columns, ``_object`` (the trimmed object text, null for non-objects)
-    and ``outcome``.  ``with_payloads`` also adds ``sources``, the JSON text of the embedded
-    payloads; loads never read them, so by default they are not re-serialised.
+    and ``outcome``.
     """
     text = trim_ws(F.col(line_col))
     parsed = lines.withColumn("_text", J.evaluated_once(text))
@@ -83,7 +80,7 @@ def parse_staged(lines: DataFrame, line_col: str = "line", with_payloads: bool =
     is_obj = F.col("_v").isNotNull() & F.col("_text").startswith("{")
     parsed = parsed.withColumn("_object", F.when(is_obj, F.col("_text")))
     parsed = parsed.withColumn(
-        "_f", J.evaluated_once(F.from_json(F.col("_object"), _field_text_schema(with_payloads)))
+        "_f", J.evaluated_once(F.from_json(J.numbers_as_text("_object", TEXT_FIELDS), FIELD_TEXTS))
     )
     cols: dict[str, Column] = {}
     for c in INT_FIELDS:
@@ -92,8 +89,6 @@ def parse_staged(lines: DataFrame, line_col: str = "line", with_payloads: bool =
         k = J.kind(J.get("_v", f"$.{c}"))
         cols[c] = F.when(~k.isin(J.OBJECT, J.ARRAY), F.col(f"_f.{c}"))
     cols["rating"] = parse_decimal(F.col("_f.rating"))
-    if with_payloads:
-        cols[PAYLOAD_KEY] = F.col(f"_f.{PAYLOAD_KEY}")
     parsed = parsed.withColumns(cols)
     outcome = (
         F.when(F.col("_text") == F.lit(""), "blank")
@@ -104,19 +99,14 @@ def parse_staged(lines: DataFrame, line_col: str = "line", with_payloads: bool =
     return parsed.withColumn("outcome", outcome).drop("_text", "_v", "_f")
 
 
-def extra_values(df: DataFrame, known: Sequence[str], as_json: bool) -> Column:
-    """Map of every key outside ``known`` to its value.
+def extra_values(members: Column, known: Sequence[str]) -> Column:
+    """The entries of a map whose keys are not in ``known``."""
+    return F.map_filter(members, lambda key, value: ~key.isin(*known))
 
-    ``as_json`` renders every value as JSON text (strings quoted); otherwise strings are kept
-    unchanged and other values become JSON text.
-    """
-    known_arr = F.array(*[F.lit(k) for k in known])
-    if as_json:
-        m = F.from_json(F.col("_object"), "map<string,variant>")
-        m = F.transform_values(m, lambda k, v: F.to_json(v))
-    else:
-        m = F.from_json(F.col("_object"), "map<string,string>")
-    return F.map_filter(m, lambda k, v: ~F.array_contains(known_arr, k))
+
+def extra_texts(known: Sequence[str]) -> Column:
+    """The keys of ``_object`` outside ``known``, with strings unchanged and other values as JSON text."""
+    return extra_values(F.from_json("_object", "map<string,string>"), known)
 
 
 def discover_extra_keys(parsed_valid: DataFrame) -> list[str]:
@@ -127,7 +117,7 @@ def discover_extra_keys(parsed_valid: DataFrame) -> list[str]:
     """
     known = list(RECORD_COLUMNS) + [PAYLOAD_KEY, SHARD_KEY]
     keys = parsed_valid.select(
-        F.explode(F.map_keys(extra_values(parsed_valid, known, as_json=False))).alias("k")
+        F.explode(F.map_keys(extra_texts(known))).alias("k")
     ).distinct().collect()
     return sorted(r["k"] for r in keys)
 
@@ -200,7 +190,7 @@ def project_raw(df: DataFrame, extra_keys: Sequence[str], leading: Sequence[str]
     the key get null, and a repeated key gives its last value.
     """
     known = list(RECORD_COLUMNS) + [PAYLOAD_KEY, SHARD_KEY]
-    extras = F.map_entries(extra_values(df, known, as_json=False))
+    extras = F.map_entries(extra_texts(known))
 
     def last_value(name: str) -> Column:
         return F.try_element_at(F.filter(extras, lambda e: e["key"] == name), F.lit(-1))["value"]

@@ -128,7 +128,7 @@ def select_primary_product(spark: SparkSession, tables: str) -> DataFrame:
 def project_card_fields(spark: SparkSession, tables: str) -> DataFrame:
     """Typed, renamed card columns of each primary product."""
     w = _card_winners(spark, tables).filter(F.col("_product").isNotNull())
-    fields = C.card_fields(F.col("_product"))
+    fields = C.card_fields(F.col("_product"), F.col("_product_texts"))
     return w.select("request_seq", *[col.alias(name) for name, col in fields.items()])
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.functions import json as J
 from vitrine.functions.text import clean_text, trim_ws
 from vitrine.operators import catalog as K
 from vitrine.operators import staging as S
@@ -54,14 +55,13 @@ def raw_schema(extra_keys: Sequence[str], partition_by: Sequence[str] = ()) -> T
 
 # ---------------------------------------------------------------- building rows
 
-def staged(spark: SparkSession, tables: str, batch: int | None = None,
-           with_payloads: bool = False) -> DataFrame:
+def staged(spark: SparkSession, tables: str, batch: int | None = None) -> DataFrame:
     """Parsed staged lines, optionally of one batch (filtered before parsing)."""
     configure(spark)
     lines = read_table(spark, tables, "staged_records")
     if batch is not None:
         lines = lines.filter(F.col("batch") == batch)
-    return S.parse_staged(lines, with_payloads=with_payloads)
+    return S.parse_staged(lines)
 
 
 def run_rows(parsed: DataFrame, mode: str = "lite", extra_keys: Sequence[str] = (),
@@ -245,14 +245,19 @@ def jsonl_rejects(spark: SparkSession, tables: str) -> DataFrame:
     return p.select("line_seq", "file_name", "line", F.col("outcome").alias("reason"))
 
 
+def scanned_records(spark: SparkSession, tables: str) -> DataFrame:
+    """``scan_jsonl`` in any order."""
+    objects = staged(spark, tables).filter(F.col("_object").isNotNull())
+    members = objects.withColumn("_members", J.evaluated_once(J.members_as_written("_object")))
+    sources = F.col("_members")[S.PAYLOAD_KEY]
+    return members.select(
+        "line_seq", "batch", *S.RECORD_COLUMNS, F.when(sources != "null", sources).alias("sources"),
+        S.extra_values(F.col("_members"), [*S.RECORD_COLUMNS, S.PAYLOAD_KEY]).alias("extra"))
+
+
 def scan_jsonl(spark: SparkSession, tables: str) -> DataFrame:
     """Typed records of every staged JSON object line, unvalidated, with unknown keys."""
-    p = staged(spark, tables, with_payloads=True).filter(F.col("_object").isNotNull())
-    known = list(S.RECORD_COLUMNS) + [S.PAYLOAD_KEY]
-    return p.select(
-        "line_seq", "batch", *S.RECORD_COLUMNS, "sources",
-        S.extra_values(p, known, as_json=True).alias("extra"),
-    ).orderBy("line_seq")
+    return scanned_records(spark, tables).orderBy("line_seq")
 
 
 def valid_lines(spark: SparkSession, tables: str, keep_object: bool = False) -> DataFrame:

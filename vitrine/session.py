@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 # files come in encodings, such as windows-1251, that decode() takes only if all of Java's are allowed.
 REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.legacy.javaCharsets": "true",
 }
 
