@@ -245,9 +245,9 @@ def jsonl_rejects(spark: SparkSession, tables: str) -> DataFrame:
     return p.select("line_seq", "file_name", "line", F.col("outcome").alias("reason"))
 
 
-def scanned_records(spark: SparkSession, tables: str) -> DataFrame:
-    """``scan_jsonl`` in any order."""
-    objects = staged(spark, tables).filter(F.col("_object").isNotNull())
+def scan_lines(lines: DataFrame) -> DataFrame:
+    """Typed records of the lines that hold an object, with their payloads and other keys as JSON text."""
+    objects = S.parse_staged(lines).filter(F.col("_object").isNotNull())
     members = objects.withColumn("_members", J.evaluated_once(J.members_as_written("_object")))
     sources = F.col("_members")[S.PAYLOAD_KEY]
     return members.select(
@@ -257,7 +257,8 @@ def scanned_records(spark: SparkSession, tables: str) -> DataFrame:
 
 def scan_jsonl(spark: SparkSession, tables: str) -> DataFrame:
     """Typed records of every staged JSON object line, unvalidated, with unknown keys."""
-    return scanned_records(spark, tables).orderBy("line_seq")
+    configure(spark)
+    return scan_lines(read_table(spark, tables, "staged_records")).orderBy("line_seq")
 
 
 def valid_lines(spark: SparkSession, tables: str, keep_object: bool = False) -> DataFrame:
