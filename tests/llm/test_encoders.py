@@ -77,5 +77,7 @@ def test_token_files_round_trip(spark, docs_of, tmp_path):
 def test_elias_fano_round_trip(values):
     values = sorted(values)
     coded = elias_fano.EliasFano(elias_fano.encode(np.array(values, np.int64)))
-    assert coded.values().tolist() == values
-    assert [coded.select(i) for i in range(0, len(values), 7)] == values[::7]
+    assert coded.select(np.arange(len(values))).tolist() == values
+    assert coded.select(np.arange(len(values))[::-7]).tolist() == values[::-7]
+    with pytest.raises(IndexError):
+        coded.select([len(values)])

@@ -1,10 +1,14 @@
+import functools
+import operator
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from vitrine.llm.components import components
-from vitrine.llm.simhash import close_fingerprints, fingerprint, near_duplicates, without_near_duplicates
+from vitrine.llm.simhash import (
+    anchor_copies, close_fingerprints, fingerprint, near_duplicates, without_near_duplicates)
 
 
 def groups(values, linked):
@@ -47,6 +51,22 @@ def test_links_reach_exactly_the_fingerprints_within_two_bits(spark):
     assert {v: found.get(v, v) for v in values} == groups(values, near)
 
 
+def test_anchors_are_all_code_words_within_two_bits():
+    rng = random.Random(8)
+    words = [0, 1, 2**64 - 1, 2**63, *(rng.getrandbits(64) for _ in range(200))]
+    anchors, own = anchor_copies(np.array(words, np.uint64))
+    copies = {(int(w), int(a)) for a, w in zip(anchors, own)}
+    assert len(copies) == len(own) <= 33 * len(words)
+
+    def check(word):
+        """XOR of the places of the set bits, which is 0 for code words."""
+        return functools.reduce(operator.xor, (place for place in range(64) if word >> place & 1), 0)
+
+    for word in words:
+        near = [word, *(word ^ 1 << i for i in range(64)), *(word ^ 1 << i ^ 1 << j for i in range(64) for j in range(i))]
+        assert {a for w, a in copies if w == word} == {a for a in near if check(a) == 0}
+
+
 def test_components_of_long_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 180)] + [(5, 5), (300, 300)]
     found = {r.vertex: r.root for r in components(

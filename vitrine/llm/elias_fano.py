@@ -1,9 +1,9 @@
-"""Elias-Fano coding of non-decreasing integers, with selection of any one of them.
+"""Elias-Fano coding of non-decreasing integers, with selection of any of them.
 
 Each value is split: the low bits are packed side by side, the high bits are written in unary
 as one bit string.  With ``n`` values up to ``u`` that takes about ``2 + log2(u / n)`` bits a
-value.  ``select`` finds one value by counting bits from the nearest sample, with a 32-bit
-sample for every 512 bits, so no table of 64-bit offsets is kept.
+value.  ``select`` finds values by counting bits from the nearest sample; the samples, 32 bits for
+every 512 bits of the string, are stored with the values, so no table of 64-bit offsets is kept.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ import struct
 
 import numpy as np
 
-_HEAD = struct.Struct("<QBQ")  # count, low bits a value, bytes of the high bits
-_SAMPLE_BYTES = 64
+_HEAD = struct.Struct("<QBQ")  # count, low bits a value, blocks of the high bits
+_BLOCK = 64  # bytes of high bits between samples
 
 
 def encode(values: np.ndarray) -> bytes:
@@ -23,43 +23,37 @@ def encode(values: np.ndarray) -> bytes:
     width = max(0, int(values[-1] // n).bit_length() - 1) if n else 0
     shifts = np.arange(width, dtype=np.int64)
     low = np.packbits(((values[:, None] >> shifts) & 1).astype(np.uint8), bitorder="little")
-    high = np.zeros((int(values[-1] >> width) + n) if n else 0, np.uint8)
-    high[(values >> width) + np.arange(n)] = 1
-    high = np.packbits(high, bitorder="little")
-    return _HEAD.pack(n, width, len(high)) + high.tobytes() + low.tobytes()
+    blocks = -(-(int(values[-1] >> width) + n) // (8 * _BLOCK)) if n else 0
+    high = np.zeros((blocks, 8 * _BLOCK), np.uint8)
+    high.reshape(-1)[(values >> width) + np.arange(n)] = 1
+    before = np.cumsum(high.sum(axis=1, dtype=np.int64)) - high.sum(axis=1, dtype=np.int64)
+    return b"".join([_HEAD.pack(n, width, blocks), before.astype("<u4").tobytes(),
+                     np.packbits(high, axis=1, bitorder="little").tobytes(), low.tobytes()])
 
 
 class EliasFano:
-    """Reads coded integers, all at once or one by one."""
+    """Reads coded integers by their positions."""
 
     def __init__(self, data: bytes):
-        self.n, self.width, size = _HEAD.unpack_from(data)
-        body = np.frombuffer(data, np.uint8, offset=_HEAD.size)
-        self.high, self.low = body[:size], body[size:]
-        self._samples: np.ndarray | None = None
+        self.n, self.width, blocks = _HEAD.unpack_from(data)
+        self.samples = np.frombuffer(data, "<u4", blocks, _HEAD.size)
+        body = np.frombuffer(data, np.uint8, offset=_HEAD.size + 4 * blocks)
+        self.high, self.low = body[:blocks * _BLOCK].reshape(blocks, _BLOCK), body[blocks * _BLOCK:]
 
     def __len__(self) -> int:
         return self.n
 
-    def values(self) -> np.ndarray:
-        high = np.flatnonzero(np.unpackbits(self.high, bitorder="little")) - np.arange(self.n)
-        bits = np.unpackbits(self.low, bitorder="little", count=self.n * self.width)
-        low = bits.reshape(self.n, self.width).astype(np.int64) @ (1 << np.arange(self.width, dtype=np.int64))
-        return (high << self.width) | low
-
-    def select(self, i: int) -> int:
-        """The value at position ``i``."""
-        if not 0 <= i < self.n:
-            raise IndexError(i)
-        if self._samples is None:
-            starts = np.arange(0, len(self.high), _SAMPLE_BYTES)
-            ones = np.add.reduceat(np.bitwise_count(self.high), starts, dtype=np.uint32)
-            self._samples = np.concatenate([[0], np.cumsum(ones)[:-1]]).astype(np.uint32)
-        block = int(np.searchsorted(self._samples, i, side="right")) - 1
-        bits = np.unpackbits(
-            self.high[block * _SAMPLE_BYTES:(block + 1) * _SAMPLE_BYTES], bitorder="little")
-        at = block * _SAMPLE_BYTES * 8 + int(np.flatnonzero(bits)[i - int(self._samples[block])])
-        first, last = i * self.width, (i + 1) * self.width
-        bits = np.unpackbits(self.low[first // 8:(last + 7) // 8], bitorder="little")
-        low = bits[first % 8:first % 8 + self.width]
-        return ((at - i) << self.width) | sum(int(b) << k for k, b in enumerate(low))
+    def select(self, positions: np.ndarray) -> np.ndarray:
+        """The values at some positions."""
+        positions = np.asarray(positions, np.int64)
+        if len(positions) and not 0 <= positions.min() <= positions.max() < self.n:
+            raise IndexError("position outside the coded integers")
+        block = np.searchsorted(self.samples, positions, side="right") - 1
+        read, row = np.unique(block, return_inverse=True)
+        # The set bits of the blocks read, in order, and how many lie in the blocks before each.
+        ones = np.flatnonzero(np.unpackbits(self.high[read], axis=1, bitorder="little"))
+        first = np.searchsorted(ones, np.arange(len(read)) * 8 * _BLOCK)
+        at = ones[first[row] + positions - self.samples[block]] + (block - row) * 8 * _BLOCK
+        places = positions[:, None] * self.width + np.arange(self.width)
+        bits = (self.low[places >> 3] >> (places & 7).astype(np.uint8)) & 1
+        return ((at - positions) << self.width) | (bits.astype(np.int64) @ (1 << np.arange(self.width, dtype=np.int64)))

@@ -1,12 +1,12 @@
 """Near-duplicate documents by SimHash fingerprints and anchor points.
 
 A fingerprint has a bit set if over half of the text's shingle hashes have it.  To find all
-fingerprints that differ in at most two bits, each is copied to every anchor point within one
-bit of it.  The anchors are all 64-bit words, the covering code of radius 0: any two
-fingerprints within two bits then share an anchor (the word between them), and any two at one
-anchor are within two bits, so the comparison at an anchor is settled by being there.  An
-anchor has at most 65 fingerprints, held as a bit mask, and links them in a star, so neither
-groups of copies nor dense groups of near copies give rise to all their pairs.
+fingerprints that differ in at most two bits, each is copied to every anchor point within two
+bits of it and compared with the others there.  The anchors are a Hamming code on 63 bits with the
+last bit free: every 64-bit word has an anchor within one bit.  Take the word between two
+fingerprints, at most one bit from both; its anchor is within two bits of both, so they meet there.
+A fingerprint has 33 copies at most, and fingerprints at an anchor are linked in stars, so
+neither groups of copies nor dense groups of near copies give rise to all their pairs.
 
 Defined results for odd input: a null, empty or blank text has fingerprint 0 and is linked
 like any other; repeated rows and ties share a component; an empty table gives an empty
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -28,8 +28,8 @@ from vitrine.llm.components import components
 from vitrine.llm.text import saved, texts
 
 HASH_SEED = 42
-MAX_BITS = 2
 _CHUNK = 1 << 16
+_BIT = np.uint64(1) << np.arange(64, dtype=np.uint64)
 
 
 def shingle_hashes(text: bytes, size: int) -> np.ndarray:
@@ -66,27 +66,82 @@ def fingerprints(docs: DataFrame, size: int = 3) -> DataFrame:
     return texts(docs).mapInArrow(run, "doc_id long, fingerprint long")
 
 
-def _flip(word: Column, bit: Column) -> Column:
-    """``word`` with one bit changed; bit 64 changes nothing."""
-    return F.when(bit == 64, word).otherwise(
-        word.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit)))
+def _anchor_checks(words: np.ndarray) -> np.ndarray:
+    """The places of each word's set bits, combined by XOR: 0 for anchors, and otherwise the place of the
+    bit that makes the word an anchor."""
+    found = np.zeros(len(words), np.int64)
+    for k in range(6):
+        mask = np.uint64(sum(1 << place for place in range(64) if place >> k & 1))
+        found |= (np.bitwise_count(words & mask).astype(np.int64) & 1) << k
+    return found
+
+
+def anchor_copies(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(anchor, word)`` for all anchors within two bits of each word."""
+    check = _anchor_checks(words)
+    own, place = np.nonzero(np.arange(64) < (np.arange(64) ^ check[:, None]))
+    two = words[own] ^ _BIT[place] ^ _BIT[place ^ check[own]]
+    is_anchor = words[check == 0]
+    return np.concatenate([is_anchor, words ^ _BIT[check], two]), np.concatenate([is_anchor, words, words[own]])
+
+
+def links_at_anchors(anchors: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links ``(a, b)`` between the words at each anchor that differ in at most two bits.
+
+    Rows come in order of their anchor.  Two words at an anchor are that close if they differ from it in
+    a shared bit, or both in one bit at most, or if one of them is the anchor.  So every word is
+    linked to the first one with the same differing bit, and to the anchor where that is a word."""
+    if not len(words):
+        return words, words
+    starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
+    sizes = np.diff(np.append(starts, len(anchors)))
+    shared = np.repeat(sizes > 1, sizes)
+    anchors, words = anchors[shared], words[shared]
+    if not len(words):
+        return words, words
+    differing = anchors ^ words
+    lowest = differing & (~differing + np.uint64(1))
+    at, bit, word = np.tile(anchors, 2), np.concatenate([lowest, differing ^ lowest]), np.tile(words, 2)
+    order = np.lexsort((word, bit, at))
+    at, bit, word = at[order], bit[order], word[order]
+    first = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (bit[1:] != bit[:-1])]))
+    leader = np.repeat(word[first], np.diff(np.append(first, len(word))))
+    centre = np.isin(anchors, words[differing == 0])
+    a, b = np.concatenate([leader, anchors[centre]]), np.concatenate([word, words[centre]])
+    return a[a != b], b[a != b]
+
+
+def _words(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False).view(np.uint64)
+
+
+def _batch(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
 
 
 def close_fingerprints(distinct: DataFrame) -> DataFrame:
     """Links ``(a, b)`` that join all fingerprints within two bits, directly or by way of others."""
-    at_anchors = distinct.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(64))).alias("bit"))
-    anchors = at_anchors.select(
-        _flip(F.col("fingerprint"), F.col("bit")).alias("anchor"),
-        F.when(F.col("bit") < 64, F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit")))
-        .otherwise(F.lit(0).cast("long")).alias("side"),
-        (F.col("bit") == 64).cast("int").alias("middle"),
-    ).groupBy("anchor").agg(F.bit_or("side").alias("sides"), F.max("middle").alias("middle"))
-    shared = anchors.filter(F.bit_count("sides") + F.col("middle") > 1)
-    bits = F.filter(F.sequence(F.lit(0), F.lit(64)), lambda bit: F.when(
-        bit == 64, F.col("middle") == 1).otherwise(
-        F.call_function("shiftright", F.col("sides"), bit).bitwiseAND(F.lit(1).cast("long")) == 1))
-    members = shared.select(F.transform(bits, lambda bit: _flip(F.col("anchor"), bit)).alias("members"))
-    return members.select(F.array_min("members").alias("a"), F.explode("members").alias("b")).filter("a != b")
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _batch(*anchor_copies(_words(batch.column(0))))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last anchor of a batch may go on in the next one; it has 2,081 words at most.
+        anchors = words = np.empty(0, np.uint64)
+        for batch in batches:
+            anchors = np.concatenate([anchors, _words(batch.column(0))])
+            words = np.concatenate([words, _words(batch.column(1))])
+            if len(anchors):
+                done = int(np.argmax(anchors == anchors[-1]))
+                yield _batch(*links_at_anchors(anchors[:done], words[:done]))
+                anchors, words = anchors[done:], words[done:]
+        yield _batch(*links_at_anchors(anchors, words))
+
+    # The copies take many times the room of the fingerprints, so these are spread over all tasks first.
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = distinct.select("fingerprint").repartition(tasks, "fingerprint").mapInArrow(copy, "a long, b long")
+    return copies.repartition("a").sortWithinPartitions("a").mapInArrow(compare, "a long, b long")
 
 
 def _rooted(first: DataFrame) -> DataFrame:

@@ -127,14 +127,15 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             for row in range(batch.num_rows):
                 block = batch.slice(row, 1).to_pylist()[0]
                 ids = np.frombuffer(block["ids"], f"<u{block['width']}").astype("<u4")
-                ends = EliasFano(block["ends"]).values()
-                starts = np.concatenate([[0], ends[:-1]])
-                for k in range(0, len(ends), 1024):
+                coded, start = EliasFano(block["ends"]), 0
+                for k in range(0, len(coded), 1024):
+                    ends = coded.select(np.arange(k, min(k + 1024, len(coded))))
+                    starts = np.concatenate([[start], ends[:-1]])
+                    start = ends[-1]
                     yield pa.RecordBatch.from_arrays([
                         pa.array(block["doc_ids"][k:k + 1024], pa.int64()),
-                        pa.array(starts[k:k + 1024] + block["start"], pa.int64()),
-                        pa.array([ids[a:b].tobytes() for a, b in zip(
-                            starts[k:k + 1024], ends[k:k + 1024])], pa.binary()),
+                        pa.array(starts + block["start"], pa.int64()),
+                        pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
                     ], ["doc_id", "start", "ids"])
 
     blocks = spark.read.schema(BLOCKS).parquet(path)
