@@ -140,7 +140,7 @@ def close_fingerprints(distinct: DataFrame) -> DataFrame:
 
     # The copies take many times the room of the fingerprints, so these are spread over all tasks first.
     tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = distinct.select("fingerprint").repartition(tasks, "fingerprint").mapInArrow(copy, "a long, b long")
+    copies = distinct.select("fingerprint").repartition(tasks).mapInArrow(copy, "a long, b long")
     return copies.repartition("a").sortWithinPartitions("a").mapInArrow(compare, "a long, b long")
 
 
