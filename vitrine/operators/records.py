@@ -14,6 +14,7 @@ from vitrine.operators import cards as C
 from vitrine.operators.descriptions import with_descriptions
 from vitrine.operators.refs import resolve_id
 from vitrine.operators.responses import EMPTY_OBJECT, winners_by_request
+from vitrine.session import checkpoint_root
 
 SOURCES_TYPE = T.StructType([
     T.StructField("card_api", T.StringType()),
@@ -122,7 +123,11 @@ def empty_record(seq_col: str = "seq") -> list:
 
 
 def records_from_refs(ref_lines: DataFrame, responses: DataFrame) -> DataFrame:
-    """One record per reference line, blank or unresolvable ones included, in ``seq`` order."""
+    """One record per reference line, blank or unresolvable ones included, in ``seq`` order.
+
+    Sorting reads its input twice, first to find the ranges, so the records are saved before it.
+    """
+    checkpoint_root(ref_lines.sparkSession)
     lines = resolved_lines(ref_lines)
     joined = lines.join(payload_table(responses), lines["seq"] == F.col("request_seq"), "left")
     built = record_columns(joined)
@@ -131,4 +136,4 @@ def records_from_refs(ref_lines: DataFrame, responses: DataFrame) -> DataFrame:
         F.when(F.col("requested_id").isNotNull(), F.col(c)).otherwise(empty[c]).alias(c)
         for c in RECORD_COLUMNS[1:]
     ]
-    return built.select(*cols).orderBy("seq")
+    return built.select(*cols).checkpoint().orderBy("seq")
