@@ -46,3 +46,31 @@ def test_mean_of_repeated_vectors(spark):
     rows = {r.id: r.vec for r in SIM.unit_vectors(df).collect()}
     assert list(rows) == [1]
     assert np.allclose(rows[1], [2 ** -0.5, 2 ** -0.5])
+
+
+def _spread(spark, n, dims=8):
+    rng = np.random.default_rng(5)
+    m = rng.standard_normal((n, dims))
+    m /= np.linalg.norm(m, axis=1, keepdims=True)
+    # Made up for the test: some vectors repeat, so that similarities tie.
+    m[n // 2:n // 2 + 40] = m[:40]
+    m[n - 30:] = m[0]
+    return spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "id long, vec array<double>"), m
+
+
+def test_large_tables_are_cut_into_few_blocks():
+    assert 2_000_000 / SIM.tile_size(2_000_000) < 32
+    assert SIM.tile_size(100_000_000) == SIM.tile_size(2_000_000)
+
+
+def test_default_tiles_rank_ties_by_id(spark):
+    configure(spark)
+    vecs, m = _spread(spark, 9000)
+    got = {}
+    for r in SIM.exact_neighbours(vecs, k=5).orderBy("id", "rank").collect():
+        got.setdefault(r.id, []).append(r.neighbor_id)
+    assert len(got) == 9000
+    for a in [0, 1, 39, 4500, 4539, 8970, 8999, *range(100, 9000, 97)]:
+        sims = np.round(m @ m[a], 12)
+        sims[a] = -2
+        assert got[a] == np.lexsort((np.arange(9000), -sims))[:5].tolist()
