@@ -74,3 +74,20 @@ def test_default_tiles_rank_ties_by_id(spark):
         sims = np.round(m @ m[a], 12)
         sims[a] = -2
         assert got[a] == np.lexsort((np.arange(9000), -sims))[:5].tolist()
+
+
+def test_default_search_probes_a_bounded_number_of_clusters(spark, monkeypatch):
+    configure(spark)
+    vecs, _ = _spread(spark, 9000)
+    seen = []
+    assign = SIM._assign_clusters
+
+    def watch(vectors, centres, homes, probes):
+        seen.append((len(centres), probes))
+        return assign(vectors, centres, homes, probes)
+
+    monkeypatch.setattr(SIM, "_assign_clusters", watch)
+    approx = {(r.id, r.neighbor_id) for r in SIM.approximate_neighbours(vecs).collect()}
+    exact = {(r.id, r.neighbor_id) for r in SIM.exact_neighbours(vecs).collect()}
+    assert seen[0][0] <= 50 and seen[0][1] <= 22
+    assert len(approx & exact) >= 0.9 * len(exact)

@@ -33,6 +33,8 @@ NEIGHBOUR_SCHEMA = T.StructType([
 
 # Most queries, and most candidates, of a tile: some 20 MB of vectors with 32 dimensions.
 LARGEST_TILE = 65_536
+# Clusters of the approximate search, unless asked for otherwise.
+MOST_CLUSTERS = 50
 # Rows and columns of the similarity matrix computed at once, which fit a processor's cache, and the
 # pairs measured exactly at once.
 PIECE = (512, 2048)
@@ -206,12 +208,13 @@ def approximate_neighbours(vectors: DataFrame, k: int = 5, clusters: int | None
 
     Each candidate is stored in its ``homes`` nearest clusters and each query probes its
     ``probes`` nearest ones.  Similarities are exact for the pairs returned.  By default there
-    are ``c = sqrt(n)`` clusters and ``3 * sqrt(c)`` are probed, so a vector is compared with
-    about ``3 * n ** 0.75`` others.
+    are ``c = sqrt(n)`` clusters, but at most 50, and ``3 * sqrt(c)`` are probed.  A query is copied
+    to each cluster it probes, so with that limit the rows moved grow no faster than the table, and
+    the share of the table searched does not shrink until near vectors are missed.
     """
     spark = vectors.sparkSession
     n = vectors.count()
-    c = clusters or max(1, math.isqrt(n))
+    c = clusters or min(MOST_CLUSTERS, max(1, math.isqrt(n)))
     p = min(c, probes or math.ceil(3 * math.sqrt(c)))
     hcount = min(c, homes)
     data = vectors.withColumn("features", array_to_vector("vec"))
