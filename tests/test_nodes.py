@@ -2,6 +2,7 @@
 
 import duckdb
 
+from vitrine.functions.nodes import explode_nodes
 from vitrine.plans import fetching, search_index
 from vitrine.plans.fetching import RESPONSE_WINNERS_SQL
 from vitrine.session import configure
@@ -40,3 +41,11 @@ def test_text_embeddings_are_unit_or_zero(spark, tables):
     for r in rows:
         norm = sum(x * x for x in r.embedding) ** 0.5
         assert abs(norm - 1.0) < 1e-4 or norm == 0.0
+
+
+def test_only_wanted_node_fields_are_passed_on(spark):
+    docs = spark.createDataFrame([("a", '{"x": [1, 2, "y"]}')], "k string, body string")
+    found = explode_nodes(docs, ["k"], distinct_paths=True, fields=("path", "json_type"))
+    assert found.columns == ["k", "path", "json_type"]
+    assert {tuple(r) for r in found.collect()} == {
+        ("a", "$", "object"), ("a", "$.x", "array"), ("a", "$.x[]", "number"), ("a", "$.x[]", "string")}
