@@ -1,8 +1,11 @@
 """Physical plans stay JVM-side and avoid single-task steps over whole tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from vitrine.plans import discovery, fetching, loading
+from vitrine.functions import json as J
+from vitrine.operators import cards, descriptions
+from vitrine.plans import discovery, fetching, loading, search_index
 
 QUERIES = [
     fetching.assemble_products, fetching.resolve_responses, fetching.project_card_fields,
@@ -51,3 +54,20 @@ def test_hot_id_keep_last_is_exact(spark):
     df = spark.createDataFrame(rows, "batch int, id long, line_seq long, v string").repartition(8)
     got = {(r.id, r.line_seq, r.v) for r in keep_last(df).collect()}
     assert got == {(100, 2999, "v2999")} | {(i, 5000 + i, "x") for i in range(20)}
+
+
+@pytest.mark.parametrize("query", [fetching.records_from_refs, search_index.embed_index_text],
+                         ids=["records_from_refs", "embed_index_text"])
+def test_records_read_twice_are_saved_first(spark, tables, query):
+    """Sorting and fitting read their input twice; it must not be built from the payloads each time."""
+    plan = _plan(query(spark, tables))
+    assert "FileScan" not in plan and "ExistingRDD" in plan
+
+
+@pytest.mark.parametrize("read", [
+    J.strict_json, descriptions.top_description, lambda body: cards.photo_count(body, J.strict_json(F.lit(None)))],
+    ids=["value", "description", "photo count"])
+def test_a_payload_is_parsed_once(spark, read):
+    rows = spark.range(3).select(F.concat(F.lit('{"a":'), F.col("id").cast("string"), F.lit("}")).alias("body"))
+    plan = rows.select(read(F.col("body")).alias("v"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.replace("_", "").lower().count("parsejson(") == 1

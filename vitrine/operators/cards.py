@@ -129,9 +129,8 @@ def size_labels(product: Column) -> Column:
 
 def photo_count(info_body: Column, product: Column) -> Column:
     """Image count: the info payload's ``media.photo_count``, else the card's ``pics``, else 0."""
-    info = J.strict_json(info_body)
     return F.coalesce(
-        J.loose_int(J.get(info, "$.media.photo_count")),
+        J.with_value(J.get(J.strict_json(info_body), "$.media.photo_count"), J.loose_int),
         J.loose_int(J.get(product, "$.pics")),
         F.lit(0),
     )

@@ -56,8 +56,8 @@ def search_first(docs: DataFrame, key: str, keys: Sequence[str], body: str = "bo
 
 def top_description(body: Column) -> Column:
     """An object's own ``description`` if it is text that isn't blank, else null."""
-    text = J.as_string(J.get(J.strict_json(body), "$.description"))
-    return J.evaluated_once(F.when(has_text(text), text))
+    text = J.with_value(J.get(J.strict_json(body), "$.description"), J.as_string)
+    return J.evaluated_once(J.with_value(text, lambda t: F.when(has_text(t), t)))
 
 
 def info_description(resolved: DataFrame) -> DataFrame:
